@@ -24,6 +24,13 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+RELAYED_SCHEMA = T.StructType([
+    T.StructField("feed_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -41,12 +48,14 @@ def _stream_path(path: str) -> str:
 
 def read_topic(spark: SparkSession, source: str, streaming: bool = False,
                fmt: str = "parquet", options: dict | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               schema: T.StructType | None = None) -> DataFrame:
     """Read topic records from the earliest available offset.
 
     ``fmt="kafka"``: ``source`` is the topic name, ``options`` carries
     ``kafka.bootstrap.servers``; ``startingOffsets`` defaults to earliest.
-    Otherwise ``source`` is a folder (or file) of landed records.
+    Otherwise ``source`` is a folder (or file) of landed records, read with
+    ``schema`` (the topic schema unless landed records carry extra labels).
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -55,7 +64,7 @@ def read_topic(spark: SparkSession, source: str, streaming: bool = False,
         reader = (spark.readStream if streaming else spark.read).format("kafka").options(**opts)
         return reader.load()
     if streaming:
-        reader = spark.readStream.schema(TOPIC_SCHEMA).options(**opts)
+        reader = spark.readStream.schema(schema or TOPIC_SCHEMA).options(**opts)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.format(fmt).load(_stream_path(source))
