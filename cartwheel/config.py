@@ -56,3 +56,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared work folder for one run of ``job``."""
     stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/cartwheel/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The stable output folder of ``job`` below the shared work folder;
+    reruns write into it and replace only their own partitions."""
+    return f"{shared_dir(spark)}/cartwheel/{job}"
+
+
+def warehouse_table_dir(spark: SparkSession, table: str) -> str:
+    """Storage folder of a warehouse table created by the jobs."""
+    return f"{shared_dir(spark)}/cartwheel/warehouse/{table}"

@@ -68,10 +68,6 @@ def build_flat_events(spark: SparkSession, tables_dir: str, events: DataFrame,
                             id_columns=id_columns, run_columns=run_columns)
 
 
-def _with_run_date(df: DataFrame, run_date) -> DataFrame:
-    return df.withColumn("run_date", F.lit(run_date))
-
-
 def flat_customer_events(spark: SparkSession, tables_dir: str,
                          as_of: datetime = config.DEFAULT_AS_OF,
                          lookback: timedelta = config.DEFAULT_LOOKBACK,
@@ -80,18 +76,18 @@ def flat_customer_events(spark: SparkSession, tables_dir: str,
     """Daily flat table for the run at ``as_of``.
 
     Writes ``<out_dir>/cust_data/run_date=<date>`` (replacing an earlier run
-    of that date) and appends the same rows to the warehouse table, then
-    returns the table's rows (without the folder's ``run_date``).
+    of that date) and appends the same rows, read back from that folder, to
+    the warehouse table, so the joins run once for both sinks.  Returns the
+    written rows.
     """
-    out_dir = out_dir or config.new_run_dir(spark, "flat_customer_events")
+    out_dir = out_dir or config.job_dir(spark, "flat_customer_events")
     run_date = config.utc(as_of).date()
     events = flat.within_lookback(tables.customer_events(spark, tables_dir), as_of, lookback)
-    result = _with_run_date(build_flat_events(spark, tables_dir, events), run_date)
-    sinks.write_flat_parquet(result, f"{out_dir}/cust_data")
-    written = (spark.read.parquet(f"{out_dir}/cust_data")
-               .where(F.col("run_date") == F.lit(run_date)))
+    result = build_flat_events(spark, tables_dir, events)
+    folder = sinks.write_run_folder(result, f"{out_dir}/cust_data", run_date)
+    written = spark.read.parquet(folder)
     if table:
-        sinks.append_table(written, table, path=f"{out_dir}/warehouse/{table}")
+        sinks.append_table(written, table, path=config.warehouse_table_dir(spark, table))
     return written.select("event_id", *flat.FLAT_COLUMNS)
 
 
@@ -101,15 +97,13 @@ def flat_customer_events_with_region(spark: SparkSession, tables_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
     """The daily flat table with the user's country, state, city and postal
     code, written to its own run-date folder."""
-    out_dir = out_dir or config.new_run_dir(spark, "flat_customer_events_with_region")
+    out_dir = out_dir or config.job_dir(spark, "flat_customer_events_with_region")
     run_date = config.utc(as_of).date()
     events = flat.within_lookback(tables.customer_events(spark, tables_dir), as_of, lookback)
     result = flat.with_region(build_flat_events(spark, tables_dir, events),
                               tables.dim(spark, tables_dir, "region"))
-    sinks.write_flat_parquet(_with_run_date(result, run_date), f"{out_dir}/cust_data")
-    written = (spark.read.parquet(f"{out_dir}/cust_data")
-               .where(F.col("run_date") == F.lit(run_date)))
-    return written.select("event_id", *flat.FLAT_COLUMNS, *flat.REGION_EXTRA)
+    folder = sinks.write_run_folder(result, f"{out_dir}/cust_data", run_date)
+    return spark.read.parquet(folder).select("event_id", *flat.FLAT_COLUMNS, *flat.REGION_EXTRA)
 
 
 def run_date_of(ts) -> F.Column:

@@ -94,9 +94,8 @@ def topic_to_flat_events(spark: SparkSession, tables_dir: str,
         points.points_to_events(stored), as_of, lookback)
     run_date = config.utc(as_of).date()
     result = daily.build_flat_events(spark, tables_dir, events, id_columns=points.RECORD_ID)
-    sinks.write_flat_parquet(result.withColumn("run_date", F.lit(run_date)), f"{run}/cust_data")
-    written = spark.read.parquet(f"{run}/cust_data").where(F.col("run_date") == F.lit(run_date))
-    return written.select(*points.RECORD_ID, *flat.FLAT_COLUMNS)
+    folder = sinks.write_run_folder(result, f"{run}/cust_data", run_date)
+    return spark.read.parquet(folder).select(*points.RECORD_ID, *flat.FLAT_COLUMNS)
 
 
 def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,14 @@ def write_flat_parquet(df: DataFrame, path: str) -> None:
     write_partitioned(df, path, ["run_date"])
 
 
+def write_run_folder(df: DataFrame, path: str, run_date) -> str:
+    """Write one run's rows to ``<path>/run_date=<date>``, replacing that
+    folder whole (also when the run has no rows); other dates stay."""
+    folder = f"{path}/run_date={run_date.isoformat()}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
 def append_table(df: DataFrame, table: str, fmt: str = "parquet",
                  options: dict | None = None, path: str | None = None) -> None:
     """Append rows to a warehouse table.
@@ -39,7 +47,7 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet",
     if fmt == "jdbc":
         writer.option("dbtable", table).save()
         return
-    if path:
+    if path and not df.sparkSession.catalog.tableExists(table):
         writer = writer.option("path", path)
     writer.saveAsTable(table)
 
