@@ -43,11 +43,14 @@ def live_activity(events: DataFrame, size: str = "1 hour", slide: str | None = N
                     "event_type", "events", "active_users", "revenue"))
 
 
-def active_users_approx(events: DataFrame, size: str = "1 hour", rsd: float = 0.02) -> DataFrame:
+def active_users_approx(events: DataFrame, size: str = "1 hour", rsd: float = 0.005) -> DataFrame:
     """Row count and HyperLogLog++ estimate of distinct users per window.
 
-    Each group keeps a fixed-size sketch, so memory does not grow with the
-    number of users; ``rsd`` is the target relative standard deviation.
+    Each group keeps a fixed-size sketch (about 50 KB at the default
+    ``rsd``), so memory does not grow with the number of users, and sketches
+    merge map-side before the shuffle.  ``rsd`` is the target relative
+    standard deviation; coarser settings collide on windows with only a few
+    users, where one collision is already a large relative error.
     """
     return (events.groupBy(F.window("event_timestamp", size).alias("w"))
             .agg(F.count(F.lit(1)).alias("events"),
