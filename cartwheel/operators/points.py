@@ -31,10 +31,16 @@ RECORD_ID = ["partition", "offset"]
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
-    """Records with their text (``_text``) and parsed JSON (``_doc``) added,
-    each computed once per record."""
-    return (records.withColumn("_text", wire.record_text(F.col("value")))
-            .withColumn("_doc", wire.parse_record(F.col("_text"))))
+    """Records with their text (``_text``) and parsed JSON (``_doc``) added.
+
+    The parse is produced by a generator (``inline`` of a one-row array), so
+    it runs exactly once per record: Catalyst may otherwise push filters on
+    derived columns through the projection and inline the parse into every
+    key lookup, parsing the same record many times.
+    """
+    text = wire.record_text(F.col("value"))
+    parsed = F.struct(text.alias("_text"), wire.parse_record(text).alias("_doc"))
+    return records.select("*", F.inline(F.array(parsed)))
 
 
 def judged_records(records: DataFrame) -> DataFrame:
