@@ -43,18 +43,19 @@ def live_activity(events: DataFrame, size: str = "1 hour", slide: str | None = N
                     "event_type", "events", "active_users", "revenue"))
 
 
-def active_users_approx(events: DataFrame, size: str = "1 hour", rsd: float = 0.005) -> DataFrame:
-    """Row count and HyperLogLog++ estimate of distinct users per window.
-
-    Each group keeps a fixed-size sketch (about 50 KB at the default
-    ``rsd``), so memory does not grow with the number of users, and sketches
-    merge map-side before the shuffle.  ``rsd`` is the target relative
-    standard deviation; coarser settings collide on windows with only a few
-    users, where one collision is already a large relative error.
+def active_users_approx(events: DataFrame, size: str = "1 hour", lg_config_k: int = 12) -> DataFrame:
+    """Row count and a HyperLogLog sketch estimate of distinct users per window.
+
+    Sketches (DataSketches HLL, ``2**lg_config_k`` buckets, about 1.6% relative
+    error at the default) are built in each map task and merged after the
+    shuffle, so memory per window stays a few kilobytes whatever the number of
+    users.  Small windows stay in the sketch's exact list mode, so hours with
+    only a handful of users are not distorted by bucket collisions.
     """
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
     return (events.groupBy(F.window("event_timestamp", size).alias("w"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+                 F.hll_sketch_estimate(sketch).alias("approx_users"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "events", "approx_users"))
 
