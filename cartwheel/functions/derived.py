@@ -71,3 +71,15 @@ def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
 def priced_sum(c: Column | str = "total_price") -> Column:
     """Sum of a money column; null when no row carries a value."""
     return F.sum(_col(c))
+
+
+def format_user_id(user_no: Column | str, width: int = 6) -> Column:
+    """Zero-padded user id: ``u`` + the number on ``width`` digits (longer
+    numbers keep all their digits)."""
+    return F.format_string(f"u%0{width}d", _col(user_no).cast("long"))
+
+
+def format_session_id(user_no: Column | str, suffix: Column | str, width: int = 6) -> Column:
+    """Session id ``session_<zero-padded user number>_<4-digit suffix>``."""
+    return F.format_string(f"session_%0{width}d_%04d", _col(user_no).cast("long"),
+                           _col(suffix).cast("int"))

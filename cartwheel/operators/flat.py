@@ -74,6 +74,13 @@ def session_totals(events: DataFrame, run_columns: list[str] | None = None) -> D
                  F.sum(cart_qty.cast("bigint")).alias("total_cart_items")))
 
 
+def cluster_by_session(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by ``session_id`` so that a session's rows share
+    one partition (and one output file when written)."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "session_id")
+
+
 def flat_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
                 products: DataFrame, id_columns: list[str] | None = None,
                 partitions: int | None = None,
@@ -91,8 +98,6 @@ def flat_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
     """
     id_columns = id_columns or ["event_id"]
     run_columns = run_columns or []
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ev = events.select(*run_columns, *id_columns, "user_id", "session_id", "product_id", "event_type",
                        "event_timestamp", "campaign_code", "payment_method_id", "quantity",
                        "total_price")
@@ -103,7 +108,7 @@ def flat_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
     s = sessions.select("session_id", "start_time", "device_type")
     joined = (ev.join(u, "user_id", "left")
                 .join(p, "product_id", "left")
-                .repartition(n, "session_id")
+                .transform(lambda df: cluster_by_session(df, partitions))
                 .join(s, "session_id", "left")
                 .join(totals, [*run_columns, "session_id"], "left"))
     return joined.select(

@@ -65,3 +65,17 @@ def publish_records(df: DataFrame, sink: str, fmt: str = "parquet",
            .option("topic", sink).save())
         return
     df.write.mode("append").format(fmt).options(**(options or {})).save(sink)
+
+
+def write_all(df: DataFrame, first_path: str, then) -> DataFrame:
+    """Send one result to several sinks while computing it once.
+
+    The result is written to Parquet at ``first_path``; each callable in
+    ``then`` receives the written rows read back from there.  Unlike caching,
+    the stored copy survives lost executors and is not recomputed.
+    """
+    df.write.mode("overwrite").parquet(first_path)
+    written = df.sparkSession.read.parquet(first_path)
+    for sink in then:
+        sink(written)
+    return written

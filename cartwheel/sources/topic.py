@@ -81,3 +81,13 @@ def read_feed_lines(spark: SparkSession, source: str, streaming: bool = False,
     if streaming:
         return spark.readStream.schema(FEED_SCHEMA).format(fmt).load(_stream_path(source))
     return spark.read.format(fmt).load(source)
+
+
+def read_event_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Read raw newline-delimited event feed files as text: one row per line
+    with its file (``feed_file``) and text (``value``).  Streaming reads
+    pick up new files as they land."""
+    from pyspark.sql import functions as F
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(_stream_path(path) if streaming else path)
+    return lines.select(F.col("_metadata.file_path").alias("feed_file"), "value")

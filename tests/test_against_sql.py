@@ -48,12 +48,19 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(tables_dir):
-    return duck(tables_dir)
+_CONNECTIONS = {}
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables_and_con(request):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return folder, _CONNECTIONS[folder]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, tables_dir, con, name, job, sql):
-    df = job(spark, tables_dir)
-    assert_same(df, con, sql)
+def test_matches_sql(spark, tables_and_con, name, job, sql):
+    folder, con = tables_and_con
+    assert_same(job(spark, folder), con, sql)

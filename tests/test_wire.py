@@ -161,3 +161,24 @@ def test_rejection_summary_counts(spark, tables_dir, reason):
     summary = {r.reason: r for r in wire.rejection_summary(spark, tables_dir).collect()}
     judged = wire.validate_topic_records(spark, tables_dir)
     assert summary[reason].records == judged.where(F.col("reason") == reason).count()
+
+
+def test_id_formats(spark):
+    from cartwheel.functions.derived import format_session_id, format_user_id
+    row = spark.range(1).select(format_user_id(F.lit(7)).alias("u"),
+                                format_session_id(F.lit(7), F.lit(1234)).alias("s"),
+                                format_user_id(F.lit(1234567)).alias("long")).collect()[0]
+    assert (row.u, row.s, row.long) == ("u000007", "session_000007_1234", "u1234567")
+
+
+def test_read_event_lines(spark, scratch):
+    import os
+    # Made-up landed feed file with a blank separator line.
+    path = os.path.join(scratch, "app-00.jsonl")
+    with open(path, "w") as fh:
+        fh.write('{"a": 1}\n\n{"b": 2}\n')
+    from cartwheel.sources.topic import read_event_lines
+    from cartwheel.streaming.relay import drop_blank_lines
+    lines = read_event_lines(spark, scratch)
+    assert drop_blank_lines(lines).count() == 2
+    assert lines.where(F.col("feed_file").endswith("app-00.jsonl")).count() == 3
