@@ -83,15 +83,22 @@ def payment_method_mix(events: DataFrame) -> DataFrame:
 
 def category_daily_revenue(events: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Daily purchases, units and revenue per category and parent category of
-    the current product (both null without a current product row)."""
+    the current product (both null without a current product row).
+
+    Purchases are first summed per (day, product) - map-side, so a
+    flash-sale product is one row per task - and only those sums are joined
+    to the hierarchy; a product with two category rows adds its sums to both.
+    """
     cats = hierarchy.select("product_id", "category_name", "parent_category_name")
-    return (purchases(events).select("product_id", "event_timestamp", "quantity", "total_price")
-            .join(cats, "product_id", "left")
-            .groupBy(utc_date(F.col("event_timestamp")).alias("day"), "category_name",
-                     "parent_category_name")
-            .agg(F.count(F.lit(1)).alias("purchases"),
-                 F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("total_price").alias("revenue")))
+    per_product = (purchases(events)
+                   .groupBy(utc_date(F.col("event_timestamp")).alias("day"), "product_id")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"),
+                        F.sum("total_price").alias("_v")))
+    return (per_product.join(cats, "product_id", "left")
+            .groupBy("day", "category_name", "parent_category_name")
+            .agg(F.sum("_n").alias("purchases"),
+                 F.sum("_q").cast("bigint").alias("units"),
+                 F.sum("_v").cast("decimal(22,2)").alias("revenue")))
 
 
 def region_revenue(events: DataFrame, users: DataFrame, region: DataFrame) -> DataFrame:

@@ -4,10 +4,14 @@ Order within a session is ``event_timestamp`` then ``event_id`` (the store's
 arrival sequence breaks ties).  Rows with a null ``session_id`` belong to no
 session and are left out.  Event types compare as exact text.
 
-Running state (what was viewed or carted earlier) needs the session's rows in
-order, so those operators use windows partitioned by session.  Everything
-that only needs per-session totals is written as a grouped aggregation,
-which reduces hot sessions map-side before the shuffle.
+Running state (what was viewed or carted earlier, step numbers, gaps) needs a
+session's rows in order.  A single window partitioned by session would hold
+a hot session (a crawler that browses all month) in one task, so these
+operators split each session into time chunks (an hour by default):
+windows run per (session, chunk), and a small per-chunk summary - row
+counts, last time, products first seen in the chunk - carries state across
+chunk boundaries.  Everything that only needs per-session totals is a
+grouped aggregation, which reduces hot sessions map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -37,29 +41,72 @@ def position() -> F.Column:
     return F.struct(F.col("event_timestamp").alias("ts"), F.col("event_id").alias("id"))
 
 
-def with_journey_state(events: DataFrame) -> DataFrame:
+CHUNK_SECONDS = 3600
+
+
+def _chunked(events: DataFrame, chunk_seconds: int) -> DataFrame:
+    return in_sessions(events).withColumn(
+        "_chunk", F.floor(F.unix_seconds("event_timestamp") / chunk_seconds))
+
+
+def _chunk_order() -> Window:
+    return Window.partitionBy("session_id", "_chunk").orderBy("event_timestamp", "event_id")
+
+
+def _products_before_chunk(rows: DataFrame, event_type: str, name: str) -> DataFrame:
+    """Per (session, chunk): sorted products whose first ``event_type`` row
+    lies in an earlier chunk of the session.
+
+    Each product enters at its first chunk; a range window over the session's
+    chunk markers and first appearances (at most chunks + distinct products
+    rows per session) accumulates them.
+    """
+    firsts = (rows.where(is_type("event_type", event_type) & F.col("product_id").isNotNull())
+              .groupBy("session_id", "product_id").agg(F.min("_chunk").alias("_chunk")))
+    markers = rows.select("session_id", "_chunk").distinct()
+    stacked = (firsts.select("session_id", "_chunk", "product_id", F.lit(False).alias("_marker"))
+               .unionByName(markers.select("session_id", "_chunk",
+                                           F.lit(None).cast("string").alias("product_id"),
+                                           F.lit(True).alias("_marker"))))
+    earlier = (Window.partitionBy("session_id").orderBy("_chunk")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    return (stacked.withColumn(name, F.collect_set("product_id").over(earlier))
+            .where("_marker").select("session_id", "_chunk", name))
+
+
+def with_journey_state(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Session rows with ``viewed_before`` and ``carted_before`` added."""
-    before = session_order().rowsBetween(Window.unboundedPreceding, -1)
+    rows = _chunked(events, chunk_seconds)
+    before = _chunk_order().rowsBetween(Window.unboundedPreceding, -1)
     pid = F.col("product_id")
+    local = (rows
+             .withColumn("_lv", F.collect_set(F.when(is_type("event_type", "view"), pid)).over(before))
+             .withColumn("_lc", F.collect_set(F.when(is_type("event_type", "add_to_cart"), pid))
+                         .over(before)))
     empty = F.array().cast("array<string>")
-    viewed = F.collect_set(F.when(is_type("event_type", "view"), pid)).over(before)
-    carted = F.collect_set(F.when(is_type("event_type", "add_to_cart"), pid)).over(before)
-    return (in_sessions(events)
-            .withColumn("viewed_before", F.array_sort(F.coalesce(viewed, empty)))
-            .withColumn("carted_before", F.array_sort(F.coalesce(carted, empty))))
+    joined = (local.join(_products_before_chunk(rows, "view", "_pv"), ["session_id", "_chunk"], "left")
+              .join(_products_before_chunk(rows, "add_to_cart", "_pc"), ["session_id", "_chunk"], "left"))
+
+    def merged(prefix: str, running: str):
+        return F.array_sort(F.array_union(F.coalesce(F.col(prefix), empty),
+                                          F.coalesce(F.col(running), empty)))
 
+    return (joined.withColumn("viewed_before", merged("_pv", "_lv"))
+            .withColumn("carted_before", merged("_pc", "_lc"))
+            .drop("_lv", "_lc", "_pv", "_pc", "_chunk"))
 
-def journey_state(events: DataFrame) -> DataFrame:
+
+def journey_state(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Products viewed and carted strictly earlier in the session, as sorted
     distinct arrays (empty, never null, on a session's first row).  A
     purchase empties neither list; null product ids are left out.
 
-    The running sets need the session's rows in order, so this is a window
-    over the session; its state is bounded by the distinct products a
-    session touches, not by the session's length.
+    Windows run per (session, time chunk); products first seen in earlier
+    chunks come from a per-chunk summary, so no task holds a whole session
+    and the state is bounded by the distinct products a session touches.
     """
-    return with_journey_state(events).select("event_id", "session_id", "viewed_before",
-                                             "carted_before")
+    return with_journey_state(events, chunk_seconds).select("event_id", "session_id",
+                                                            "viewed_before", "carted_before")
 
 
 def purchase_path(events: DataFrame) -> DataFrame:
@@ -91,15 +138,31 @@ def purchase_path_counts(paths: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_price").alias("revenue")))
 
 
-def event_gaps(events: DataFrame) -> DataFrame:
+def event_gaps(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Step number (1-based) and whole seconds since the previous event of
-    the session (null on step 1)."""
-    w = session_order()
-    prev = F.lag("event_timestamp").over(w)
-    return (in_sessions(events)
-            .select("event_id", "session_id",
-                    F.row_number().over(w).alias("step"),
-                    seconds_between(F.col("event_timestamp"), prev).alias("gap_seconds")))
+    the session (null on step 1).
+
+    Steps and gaps are computed per (session, time chunk); each chunk's row
+    offset and the last time of the chunk before it come from per-chunk
+    counts, so a long session is spread over many tasks.
+    """
+    rows = _chunked(events, chunk_seconds).select("event_id", "session_id", "event_timestamp",
+                                                  "_chunk")
+    w = _chunk_order()
+    local = (rows.withColumn("_rn", F.row_number().over(w))
+             .withColumn("_prev", F.lag("event_timestamp").over(w)))
+    chunk_order = Window.partitionBy("session_id").orderBy("_chunk")
+    stats = (rows.groupBy("session_id", "_chunk")
+             .agg(F.count(F.lit(1)).alias("_n"), F.max("event_timestamp").alias("_last"))
+             .withColumn("_offset", F.coalesce(
+                 F.sum("_n").over(chunk_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("_prev_chunk_last", F.lag("_last").over(chunk_order)))
+    joined = local.join(stats.select("session_id", "_chunk", "_offset", "_prev_chunk_last"),
+                        ["session_id", "_chunk"])
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_chunk_last")).otherwise(F.col("_prev"))
+    return joined.select("event_id", "session_id",
+                         (F.col("_offset") + F.col("_rn")).cast("int").alias("step"),
+                         seconds_between(F.col("event_timestamp"), prev).alias("gap_seconds"))
 
 
 def session_facts(events: DataFrame, current_sessions: DataFrame) -> DataFrame:
@@ -122,7 +185,7 @@ def session_facts(events: DataFrame, current_sessions: DataFrame) -> DataFrame:
                     "events", "views", "carts", "purchases", "revenue", "device_type"))
 
 
-def audit_sessions(events: DataFrame) -> DataFrame:
+def audit_sessions(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Per-session counts of journeys that break the shop's session rules.
 
     * ``first_not_view``: the first row is not a view (null counts as not);
@@ -134,7 +197,7 @@ def audit_sessions(events: DataFrame) -> DataFrame:
     """
     rows = with_journey_state(
         events.select("event_id", "session_id", "user_id", "event_type", "product_id",
-                      "campaign_code", "event_timestamp"))
+                      "campaign_code", "event_timestamp"), chunk_seconds)
     pid = F.col("product_id")
     viewed = F.coalesce(F.array_contains("viewed_before", pid), F.lit(False))
     carted = F.coalesce(F.array_contains("carted_before", pid), F.lit(False))
