@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.operators import points
@@ -13,13 +14,23 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_topic(spark, tables.table_path(tables_dir, "topic_records"))
 
 
-def validate_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_topic_records(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
     """Every record with the first reason it would break the consumer (null
-    when valid); rejected records are also kept in a quarantine folder."""
+    when valid).
+
+    Records are parsed once: the verdicts are written below ``out_dir`` in
+    two folders, ``outcome=valid`` and ``outcome=quarantine`` (the latter
+    keeps the raw value for inspection), and the result is read back.
+    """
+    out_dir = out_dir or config.new_run_dir(spark, "validate_topic_records")
     judged = points.judged_records(topic_records(spark, tables_dir))
-    out = config.new_run_dir(spark, "validate_topic_records")
-    points.quarantine(judged).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return judged.select("partition", "offset", "reason")
+    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    verdicts = judged.select("partition", "offset", "reason",
+                             F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+                             outcome.alias("outcome"))
+    sinks.write_partitioned(verdicts, f"{out_dir}/records", ["outcome"])
+    return spark.read.parquet(f"{out_dir}/records").select("partition", "offset", "reason")
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
