@@ -53,25 +53,33 @@ def _chunk_order() -> Window:
     return Window.partitionBy("session_id", "_chunk").orderBy("event_timestamp", "event_id")
 
 
-def _products_before_chunk(rows: DataFrame, event_type: str, name: str) -> DataFrame:
-    """Per (session, chunk): sorted products whose first ``event_type`` row
-    lies in an earlier chunk of the session.
+def _products_before_chunk(rows: DataFrame) -> DataFrame:
+    """Per (session, chunk): products whose first view (``_pv``) and first
+    cart row (``_pc``) lie in an earlier chunk of the session.
 
-    Each product enters at its first chunk; a range window over the session's
-    chunk markers and first appearances (at most chunks + distinct products
-    rows per session) accumulates them.
+    Each product enters at its first chunk; one range window over the
+    session's chunk markers and first appearances (at most chunks + distinct
+    products rows per session) accumulates both sets.
     """
-    firsts = (rows.where(is_type("event_type", event_type) & F.col("product_id").isNotNull())
-              .groupBy("session_id", "product_id").agg(F.min("_chunk").alias("_chunk")))
-    markers = rows.select("session_id", "_chunk").distinct()
-    stacked = (firsts.select("session_id", "_chunk", "product_id", F.lit(False).alias("_marker"))
-               .unionByName(markers.select("session_id", "_chunk",
-                                           F.lit(None).cast("string").alias("product_id"),
-                                           F.lit(True).alias("_marker"))))
+    viewed, carted = is_type("event_type", "view"), is_type("event_type", "add_to_cart")
+    firsts = (rows.where((viewed | carted) & F.col("product_id").isNotNull())
+              .groupBy("session_id", "product_id")
+              .agg(F.min(F.when(viewed, F.col("_chunk"))).alias("_fv"),
+                   F.min(F.when(carted, F.col("_chunk"))).alias("_fc")))
+    none = F.lit(None).cast("string")
+    entries = firsts.select("session_id", F.explode(F.array(
+        F.struct(F.col("_fv").alias("_chunk"), F.col("product_id").alias("_v"), none.alias("_c")),
+        F.struct(F.col("_fc").alias("_chunk"), none.alias("_v"), F.col("product_id").alias("_c"))
+    )).alias("e")).select("session_id", "e.*").where(F.col("_chunk").isNotNull())
+    markers = (rows.select("session_id", "_chunk").distinct()
+               .select("session_id", "_chunk", none.alias("_v"), none.alias("_c")))
+    stacked = entries.withColumn("_marker", F.lit(False)).unionByName(
+        markers.withColumn("_marker", F.lit(True)))
     earlier = (Window.partitionBy("session_id").orderBy("_chunk")
                .rangeBetween(Window.unboundedPreceding, -1))
-    return (stacked.withColumn(name, F.collect_set("product_id").over(earlier))
-            .where("_marker").select("session_id", "_chunk", name))
+    return (stacked.withColumn("_pv", F.collect_set("_v").over(earlier))
+            .withColumn("_pc", F.collect_set("_c").over(earlier))
+            .where("_marker").select("session_id", "_chunk", "_pv", "_pc"))
 
 
 def with_journey_state(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
@@ -84,8 +92,7 @@ def with_journey_state(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) ->
              .withColumn("_lc", F.collect_set(F.when(is_type("event_type", "add_to_cart"), pid))
                          .over(before)))
     empty = F.array().cast("array<string>")
-    joined = (local.join(_products_before_chunk(rows, "view", "_pv"), ["session_id", "_chunk"], "left")
-              .join(_products_before_chunk(rows, "add_to_cart", "_pc"), ["session_id", "_chunk"], "left"))
+    joined = local.join(_products_before_chunk(rows), ["session_id", "_chunk"], "left")
 
     def merged(prefix: str, running: str):
         return F.array_sort(F.array_union(F.coalesce(F.col(prefix), empty),
