@@ -19,17 +19,17 @@ def validate_topic_records(spark: SparkSession, tables_dir: str,
     """Every record with the first reason it would break the consumer (null
     when valid).
 
-    Records are parsed once: the verdicts are written below ``out_dir`` in
+    Records are parsed once: the outcomes are written below ``out_dir`` in
     two folders, ``outcome=valid`` and ``outcome=quarantine`` (the latter
     keeps the raw value for inspection), and the result is read back.
     """
     out_dir = out_dir or config.new_run_dir(spark, "validate_topic_records")
     judged = points.judged_records(topic_records(spark, tables_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    verdicts = judged.select("partition", "offset", "reason",
+    outcomes = judged.select("partition", "offset", "reason",
                              F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                              outcome.alias("outcome"))
-    sinks.write_partitioned(verdicts, f"{out_dir}/records", ["outcome"])
+    sinks.write_partitioned(outcomes, f"{out_dir}/records", ["outcome"])
     return spark.read.parquet(f"{out_dir}/records").select("partition", "offset", "reason")
 
 
