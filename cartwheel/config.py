@@ -67,3 +67,26 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def warehouse_table_dir(spark: SparkSession, table: str) -> str:
     """Storage folder of a warehouse table created by the jobs."""
     return f"{shared_dir(spark)}/cartwheel/warehouse/{table}"
+
+
+def scale_settings(shuffle_partitions: int) -> dict[str, str]:
+    """Session settings the jobs are planned for on a large cluster.
+
+    Adaptive execution re-plans joins at runtime (broadcasting a side it
+    measures as small, splitting skewed partitions such as a flash-sale
+    product's) and coalesces small shuffle partitions; ``shuffle_partitions``
+    should give partitions of a few hundred MB at the job's input size.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int) -> None:
+    for key, value in scale_settings(shuffle_partitions).items():
+        spark.conf.set(key, value)

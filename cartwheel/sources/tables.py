@@ -31,8 +31,8 @@ def customer_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A warehouse dimension (``user``, ``product``, ``session``, ``category``
-    or ``region``)."""
-    return load_table(spark, tables_dir, f"dim_{name}")
+    or ``region``), read like any warehouse table: column names lower-cased."""
+    return lowercase_columns(load_table(spark, tables_dir, f"dim_{name}"))
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
