@@ -61,3 +61,12 @@ def test_live_activity_law(spark, tables_dir):
     assert hourly.agg(F.sum("events")).collect()[0][0] == events.count()
     sliding = activity.live_activity(events, "1 hour", "15 minutes")
     assert sliding.agg(F.sum("events")).collect()[0][0] == 4 * events.count()
+
+
+def test_churn_auc_on_later_week(spark):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    report = {r.metric: r.value for r in reports.churn_model_evaluation(spark, folder).collect()}
+    assert report["scored_users"] >= 5000
+    assert report["auc_roc"] >= 0.58
+    assert 0.0 <= report["brier_score"] <= 0.25
