@@ -22,8 +22,13 @@ def _col(c: Column | str) -> Column:
 
 
 def is_type(event_type: Column | str, name: str) -> Column:
-    """Exact, case-sensitive event-type test; null compares as false."""
-    return F.coalesce(_col(event_type) == F.lit(name), F.lit(False))
+    """Exact, case-sensitive event-type test.
+
+    A null type gives null, which filters, ``when`` and ``count_if`` treat as
+    false; keeping the plain equality lets Parquet scans push it down.
+    Negate it only after ``coalesce``.
+    """
+    return _col(event_type) == F.lit(name)
 
 
 def discounted_price(price: Column | str = "price", campaign: Column | str = "campaign_code",
