@@ -25,11 +25,12 @@ def _topic_path(tables_dir: str) -> str:
 
 
 def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming ingest with a 60-second flush, stopped once everything read
-    is written; returns the stored points."""
+    """Streaming ingest with a 60-second flush, shut down after writing
+    every pending record; returns the stored points."""
     paths = ingest.IngestPaths(config.new_run_dir(spark, "ingest_events"))
-    query = ingest.start_ingest(spark, _topic_path(tables_dir), paths)
-    ingest.stop_ingest(query)
+    source = _topic_path(tables_dir)
+    query = ingest.start_ingest(spark, source, paths)
+    ingest.finish_ingest(spark, query, source, paths)
     return ingest.stored_points(spark, paths)
 
 

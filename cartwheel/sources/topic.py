@@ -49,9 +49,15 @@ def _stream_path(path: str) -> str:
 def read_topic(spark: SparkSession, source: str, streaming: bool = False,
                fmt: str = "parquet", options: dict | None = None,
                max_files_per_trigger: int | None = None,
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None,
+               max_records_per_trigger: int | None = None) -> DataFrame:
     """Read topic records from the earliest available offset.
 
+    On a stream, ``max_records_per_trigger`` (Kafka) or
+    ``max_files_per_trigger`` (landed files) bounds each micro-batch, so a
+    first start over a large backlog works through it in bounded flushes
+    instead of one batch holding the whole topic.
+
     ``fmt="kafka"``: ``source`` is the topic name, ``options`` carries
     ``kafka.bootstrap.servers``; ``startingOffsets`` defaults to earliest.
     Otherwise ``source`` is a folder (or file) of landed records, read with
@@ -61,6 +67,8 @@ def read_topic(spark: SparkSession, source: str, streaming: bool = False,
     if fmt == "kafka":
         opts.setdefault("subscribe", source)
         opts.setdefault("startingOffsets", "earliest")
+        if streaming and max_records_per_trigger:
+            opts.setdefault("maxOffsetsPerTrigger", str(max_records_per_trigger))
         reader = (spark.readStream if streaming else spark.read).format("kafka").options(**opts)
         return reader.load()
     if streaming:

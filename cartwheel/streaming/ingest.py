@@ -31,6 +31,9 @@ from cartwheel.operators import points
 from cartwheel.sources import sinks, topic
 
 FLUSH_INTERVAL = "60 seconds"
+# Upper bounds of one flush when a start finds a backlog.
+MAX_RECORDS_PER_FLUSH = 20_000_000
+MAX_FILES_PER_FLUSH = 1_000
 POINT_OUTPUT = ["measurement", "tags", "fields", "time"]
 
 
@@ -94,18 +97,23 @@ def start_ingest(spark: SparkSession, source: str, paths: IngestPaths,
                  fmt: str = "parquet", options: dict | None = None,
                  trigger: str | None = FLUSH_INTERVAL, available_now: bool = False,
                  labels: list[str] | None = None,
-                 max_files_per_trigger: int | None = None,
-                 schema=None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_FLUSH,
+                 schema=None,
+                 max_records_per_trigger: int | None = MAX_RECORDS_PER_FLUSH) -> StreamingQuery:
     """Start the ingest on its checkpoint.
 
     The first start reads the topic from the earliest offset; later starts on
-    the same checkpoint continue after the last committed flush.  Flushes run
+    the same checkpoint continue after the last committed flush.  Each flush
+    takes at most ``max_records_per_trigger`` records (Kafka) or
+    ``max_files_per_trigger`` landed files, so a backlog is worked off in
+    bounded batches.  Flushes run
     every ``trigger`` of processing time, or once over everything available
     at start when ``available_now``.
     """
     labels = labels or points.RECORD_ID
     stream = topic.read_topic(spark, source, streaming=True, fmt=fmt, options=options,
-                              max_files_per_trigger=max_files_per_trigger, schema=schema)
+                              max_files_per_trigger=max_files_per_trigger, schema=schema,
+                              max_records_per_trigger=max_records_per_trigger)
     writer = (stream.writeStream
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(batch_writer(paths, labels)))
@@ -123,6 +131,15 @@ def stop_ingest(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
         raise query.exception()
 
 
+def finish_ingest(spark: SparkSession, query: StreamingQuery, source: str, paths: IngestPaths,
+                  **kwargs) -> None:
+    """Shut the ingest down without leaving records behind: stop after the
+    flush in progress, then drain every record still pending on the same
+    checkpoint (in bounded flushes) and stop."""
+    stop_ingest(query)
+    run_until_drained(spark, source, paths, **kwargs)
+
+
 def run_until_drained(spark: SparkSession, source: str, paths: IngestPaths, **kwargs) -> None:
     """Run-once ingest: write every record available at start, commit the
     checkpoint and stop."""
