@@ -104,3 +104,16 @@ def test_live_activity_stream_closed_windows_match_batch(spark, small_tables_dir
     # Windows closed in the stream hold no more rows than the batch form.
     joined = got.alias("s").join(batch.alias("b"), ["window_start", "event_type"])
     assert joined.where(F.col("s.events") > F.col("b.events")).count() == 0
+
+
+def test_bounded_flushes_keep_the_log_laws(spark, small_tables_dir, scratch):
+    records = spark.read.parquet(tables.table_path(small_tables_dir, "topic_records"))
+    records.repartition(4).write.parquet(f"{scratch}/topic")
+    paths = ingest.IngestPaths(f"{scratch}/ingest")
+    ingest.run_until_drained(spark, f"{scratch}/topic", paths, max_files_per_trigger=1)
+    log = ingest.flush_log(spark, paths).collect()
+    assert sorted(r.batch_no for r in log) == list(range(1, len(log) + 1))
+    assert len(log) >= 2
+    accepted = wire.validate_topic_records(spark, small_tables_dir).where("reason IS NULL").count()
+    assert sum(r.points for r in log) == accepted
+    assert ingest.stored_points(spark, paths).count() == accepted
