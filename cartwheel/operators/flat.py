@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.derived import (discounted_price, engagement_score, is_type,
                                          payment_method)
+from cartwheel.config import utc
 from cartwheel.functions.times import ts_lit
 
 SCAN_COLUMNS = ["event_id", "user_id", "session_id", "product_id", "event_type",
@@ -44,11 +45,18 @@ def within_lookback(events: DataFrame, as_of: datetime, lookback: timedelta,
     """Events with ``event_timestamp > as_of - lookback``.
 
     The lower bound is strict.  Without ``upper_bound`` later (even future)
-    events stay; with it, events after ``as_of`` are left out.
+    events stay; with it, events after ``as_of`` are left out.  The bounds
+    compare the bare column with literals so they reach the Parquet reader;
+    on a store partitioned by ``event_date`` a date predicate prunes folders.
     """
     df = events.where(F.col("event_timestamp") > ts_lit(as_of - lookback))
     if upper_bound:
         df = df.where(F.col("event_timestamp") <= ts_lit(as_of))
+    if "event_date" in events.columns:
+        # A store partitioned by UTC event date: prune whole date folders too.
+        df = df.where(F.col("event_date") >= F.lit(utc(as_of - lookback).date()))
+        if upper_bound:
+            df = df.where(F.col("event_date") <= F.lit(utc(as_of).date()))
     return df
 
 

@@ -127,9 +127,11 @@ def backfill_flat_events(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or config.new_run_dir(spark, "backfill_flat_events")
     lo = config.utc(first_run) - timedelta(days=1)
     hi = config.utc(last_run)
-    events = (tables.customer_events(spark, tables_dir)
-              .where((F.col("event_timestamp") > ts_lit(lo)) & (F.col("event_timestamp") <= ts_lit(hi)))
-              .withColumn("run_date", run_date_of(F.col("event_timestamp"))))
+    stored = tables.customer_events(spark, tables_dir)
+    events = stored.where((F.col("event_timestamp") > ts_lit(lo)) & (F.col("event_timestamp") <= ts_lit(hi)))
+    if "event_date" in stored.columns:
+        events = events.where(F.col("event_date").between(F.lit(lo.date()), F.lit(hi.date())))
+    events = events.withColumn("run_date", run_date_of(F.col("event_timestamp")))
     result = build_flat_events(spark, tables_dir, events, run_columns=["run_date"])
     sinks.write_flat_parquet(result, f"{out_dir}/cust_data")
     written = spark.read.parquet(f"{out_dir}/cust_data")

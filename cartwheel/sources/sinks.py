@@ -79,3 +79,14 @@ def write_all(df: DataFrame, first_path: str, then) -> DataFrame:
     for sink in then:
         sink(written)
     return written
+
+
+def store_events(events: DataFrame, path: str) -> None:
+    """Store events partitioned by UTC ``event_date``, rows of a date sorted
+    by time so row-group statistics prune the time filter too; a rerun
+    replaces only the dates it writes."""
+    from pyspark.sql import functions as F
+    from cartwheel.functions.times import utc_date
+    dated = events.withColumn("event_date", utc_date(F.col("event_timestamp")))
+    write_partitioned(dated.repartition("event_date").sortWithinPartitions("event_timestamp"),
+                      path, ["event_date"])

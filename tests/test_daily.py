@@ -140,3 +140,16 @@ def test_warehouse_read_lowercases_and_refuses_collisions(spark, scratch):
     clash = spark.createDataFrame([(1, 2)], "a int, B int").toDF("a", "A")
     with pytest.raises(ValueError):
         tables.lowercase_columns(clash)
+
+
+def test_date_partitioned_store_prunes_and_agrees(spark, small_tables_dir, scratch):
+    from cartwheel.sources import sinks
+    events = tables.customer_events(spark, small_tables_dir)
+    sinks.store_events(events, f"{scratch}/events")
+    stored = spark.read.parquet(f"{scratch}/events")
+    as_of = datetime(2024, 10, 31, tzinfo=UTC)
+    got = flat.scan_recent_events(stored, as_of, timedelta(days=1))
+    want = flat.scan_recent_events(events, as_of, timedelta(days=1))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
