@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.derived import engagement_score, is_type
@@ -57,7 +57,8 @@ def retention(events: DataFrame, event_type: str, period: str = "day") -> DataFr
     share of each cohort active again at each later period offset.
 
     Activity is first reduced to distinct (user, period) pairs; the cohort of
-    each user is the minimum of those, joined back by user.
+    each user is the minimum over their pairs, and the cohort size is the
+    number of members active at offset 0.
     """
     ts = F.col("event_timestamp")
     if period == "day":
@@ -72,12 +73,16 @@ def retention(events: DataFrame, event_type: str, period: str = "day") -> DataFr
         raise ValueError(f"unknown period {period!r}")
     active = (events.where(is_type("event_type", event_type) & F.col("user_id").isNotNull())
               .select("user_id", bucket.alias("period")).distinct())
-    cohorts = active.groupBy("user_id").agg(F.min("period").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
-    offsets = (active.join(cohorts, "user_id")
-               .select("cohort", (F.date_diff("period", "cohort") / step).cast("int").alias("offset"))
-               .groupBy("cohort", "offset").agg(F.count(F.lit(1)).alias("active_users")))
-    return (offsets.join(sizes, "cohort")
+    # A user's rows here are their distinct active periods (bounded by the
+    # days or weeks the table spans), so a window per user stays small even
+    # for a hot user.
+    first = F.min("period").over(Window.partitionBy("user_id"))
+    per_offset = (active.withColumn("cohort", first)
+                  .select("cohort", (F.date_diff("period", "cohort") / step).cast("int").alias("offset"))
+                  .groupBy("cohort", "offset").agg(F.count(F.lit(1)).alias("active_users")))
+    # Every member is active at offset 0, so that row holds the cohort size.
+    size = F.max(F.when(F.col("offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return (per_offset.withColumn("cohort_users", size)
             .select(F.col("cohort").alias(names[0]), F.col("offset").alias(names[1]),
                     "cohort_users", "active_users",
                     (F.col("active_users") / F.col("cohort_users")).alias("retention")))
