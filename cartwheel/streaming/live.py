@@ -4,7 +4,6 @@ per-window activity."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.derived import discounted_price, engagement_score, payment_method
@@ -40,7 +39,7 @@ def enrich(events: DataFrame, users: DataFrame, sessions: DataFrame,
     joined = (events.join(u, "user_id", "left").join(s, "session_id", "left")
               .join(p, "product_id", "left"))
     return joined.select(
-        *[c for c in ENRICHED_COLUMNS[:-3]],
+        *ENRICHED_COLUMNS[:-3],
         discounted_price("price", "campaign_code").alias("discounted_price"),
         engagement_score("event_type").alias("engagement_score"),
         payment_method("payment_method_id").alias("payment_method"))
