@@ -97,3 +97,26 @@ def stamp_event_categories(events: DataFrame, current_products: DataFrame,
     matches = F.coalesce(F.col("category") == F.col("stamped_category"), F.lit(False))
     return stamped.select("event_id", "product_id", "category", "stamped_category",
                           matches.alias("category_matches"))
+
+
+def late_arrivals_by_run(events: DataFrame, run_delay_seconds: int = 3600) -> DataFrame:
+    """What each daily run misses because events arrive after it ran.
+
+    ``events`` are decoded events with their arrival time (``arrival``).  A
+    run for date ``d`` takes events with ``d - 1 day < event_timestamp <= d``
+    and runs ``run_delay_seconds`` after midnight; an event of that window
+    that arrives later is missing from the run's flat table.  Per run date:
+    records in its window, late records, distinct sessions with a late
+    record, and the purchase value that arrived late.
+    """
+    from cartwheel.plans.daily import run_date_of
+    runs_at = F.unix_date(F.col("run_date")).cast("bigint") * 86400 + run_delay_seconds
+    late = F.unix_micros("arrival") > runs_at * 1_000_000
+    dated = events.withColumn("run_date", run_date_of(F.col("event_timestamp")))
+    return (dated.groupBy("run_date")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(late).alias("late_records"),
+                 F.countDistinct(F.when(late, F.col("session_id"))).alias("late_sessions"),
+                 F.sum(F.when(late & is_type("event_type", "purchase"), F.col("total_price")))
+                 .cast("decimal(22,2)").alias("late_revenue"))
+            .withColumn("late_share", F.col("late_records") / F.col("records")))

@@ -92,3 +92,12 @@ SELECT user_id, campaign_code, event_type, category, payment_method_id, event_ti
   arg_max(total_price, event_id) FILTER (WHERE total_price IS NOT NULL) AS total_price
 FROM e GROUP BY user_id, campaign_code, event_type, category, payment_method_id, event_timestamp
 """
+
+
+def late_arrivals_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily run date, the valid topic records (and their sessions and
+    purchase value) that arrive after the run, one hour past midnight."""
+    from cartwheel.operators import quality
+    judged = points.judged_records(topic_records(spark, tables_dir))
+    events = points.decode_valid(judged, keep=["timestamp"]).withColumnRenamed("timestamp", "arrival")
+    return quality.late_arrivals_by_run(events)

@@ -182,3 +182,32 @@ def test_read_event_lines(spark, scratch):
     lines = read_event_lines(spark, scratch)
     assert drop_blank_lines(lines).count() == 2
     assert lines.where(F.col("feed_file").endswith("app-00.jsonl")).count() == 3
+
+
+def test_late_arrivals_by_run_brute_force(spark, tables_dir):
+    from collections import defaultdict
+    from datetime import datetime, timedelta, timezone
+    got = {r.run_date: r for r in wire.late_arrivals_by_run(spark, tables_dir).collect()}
+    want = defaultdict(lambda: [0, 0, set(), None])
+    for r in wire.topic_records(spark, tables_dir).collect():
+        if wire_model.reason(r.value) is not None:
+            continue
+        ev = wire_model.decode(r.value)
+        ts = ev["event_timestamp"].replace(tzinfo=timezone.utc)
+        day = ts.date() if ts.time() == datetime.min.time() else ts.date() + timedelta(days=1)
+        runs_at = datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(hours=1)
+        arrival = r.timestamp.replace(tzinfo=timezone.utc)
+        w = want[day]
+        w[0] += 1
+        if arrival > runs_at:
+            w[1] += 1
+            if ev["session_id"] is not None:
+                w[2].add(ev["session_id"])
+            if ev["event_type"] == "purchase" and ev["total_price"] is not None:
+                w[3] = (w[3] or 0) + ev["total_price"]
+    assert set(got) == set(want)
+    assert sum(w[1] for w in want.values()) > 0
+    for day, (records, late, sessions, revenue) in want.items():
+        row = got[day]
+        assert (row.records, row.late_records, row.late_sessions) == (records, late, len(sessions))
+        assert row.late_revenue == revenue
