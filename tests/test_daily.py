@@ -153,3 +153,15 @@ def test_date_partitioned_store_prunes_and_agrees(spark, small_tables_dir, scrat
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_backfill_rerun_of_one_date_leaves_others(spark, small_tables_dir, scratch):
+    from datetime import date
+    full = daily.backfill_flat_events(spark, small_tables_dir, out_dir=scratch)
+    before = {r.run_date: r["count"] for r in full.groupBy("run_date").count().collect()}
+    again = daily.backfill_flat_events(spark, small_tables_dir, first_run=date(2024, 10, 15),
+                                       last_run=date(2024, 10, 15), out_dir=scratch)
+    after = {r.run_date: r["count"] for r in again.groupBy("run_date").count().collect()}
+    assert after == before
+    total = spark.read.parquet(f"{scratch}/cust_data").count()
+    assert total == sum(before.values())

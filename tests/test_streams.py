@@ -117,3 +117,9 @@ def test_bounded_flushes_keep_the_log_laws(spark, small_tables_dir, scratch):
     accepted = wire.validate_topic_records(spark, small_tables_dir).where("reason IS NULL").count()
     assert sum(r.points for r in log) == accepted
     assert ingest.stored_points(spark, paths).count() == accepted
+
+
+def test_backfill_points_rerun_replaces_dates(spark, small_tables_dir, scratch):
+    first = streams.backfill_points(spark, small_tables_dir, out_dir=scratch).count()
+    again = streams.backfill_points(spark, small_tables_dir, out_dir=scratch).count()
+    assert first == again
