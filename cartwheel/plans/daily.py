@@ -210,9 +210,11 @@ FROM ({FLAT_CUSTOMER_EVENTS_SQL}) f LEFT JOIN dim_region r ON r.region_id = f.re
 """
 
 BACKFILL_FLAT_EVENTS_SQL = _flat_sql(
-    """SELECT *, CAST(CASE WHEN event_timestamp = date_trunc('day', event_timestamp)
-                       THEN date_trunc('day', event_timestamp)
-                       ELSE date_trunc('day', event_timestamp) + INTERVAL 1 DAY END AS DATE) AS run_date
+    """SELECT *, CAST(CASE WHEN event_timestamp AT TIME ZONE 'UTC'
+                                 = date_trunc('day', event_timestamp AT TIME ZONE 'UTC')
+                       THEN date_trunc('day', event_timestamp AT TIME ZONE 'UTC')
+                       ELSE date_trunc('day', event_timestamp AT TIME ZONE 'UTC') + INTERVAL 1 DAY
+                  END AS DATE) AS run_date
        FROM customer_events
        WHERE event_timestamp > TIMESTAMPTZ '2024-10-01 00:00:00+00'
          AND event_timestamp <= TIMESTAMPTZ '2024-11-02 00:00:00+00'""",

@@ -28,8 +28,8 @@ def live_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LIVE_ACTIVITY_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, event_timestamp) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, event_timestamp) + INTERVAL 1 HOUR AS window_end,
+SELECT time_bucket(INTERVAL 1 HOUR, event_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (time_bucket(INTERVAL 1 HOUR, event_timestamp AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
        event_type, count(*) AS events, count(DISTINCT user_id) AS active_users,
        sum(total_price) AS revenue
 FROM customer_events GROUP BY 1, 2, 3
@@ -43,7 +43,8 @@ def live_activity_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LIVE_ACTIVITY_SLIDING_SQL = """
 WITH w AS (
-  SELECT e.*, time_bucket(INTERVAL 15 MINUTE, event_timestamp) - INTERVAL 15 MINUTE * k AS window_start
+  SELECT e.*, (time_bucket(INTERVAL 15 MINUTE, event_timestamp AT TIME ZONE 'UTC')
+               - INTERVAL 15 MINUTE * k) AT TIME ZONE 'UTC' AS window_start
   FROM customer_events e, range(4) t(k))
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, event_type,
        count(*) AS events, count(DISTINCT user_id) AS active_users, sum(total_price) AS revenue
@@ -104,7 +105,7 @@ def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CATEGORY_DAILY_REVENUE_SQL = f"""
 WITH {_LATEST}
-SELECT CAST(e.event_timestamp AS DATE) AS day, h.category_name, h.parent_category_name,
+SELECT CAST(e.event_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, h.category_name, h.parent_category_name,
        count(*) AS purchases, CAST(sum(e.quantity) AS BIGINT) AS units,
        sum(e.total_price) AS revenue
 FROM customer_events e LEFT JOIN product_hierarchy h ON h.product_id = e.product_id
@@ -353,7 +354,7 @@ def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RETENTION_COHORTS_SQL = """
-WITH a AS (SELECT DISTINCT user_id, CAST(event_timestamp AS DATE) AS d FROM customer_events
+WITH a AS (SELECT DISTINCT user_id, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS d FROM customer_events
            WHERE event_type = 'purchase' AND user_id IS NOT NULL),
 c AS (SELECT user_id, min(d) AS cohort FROM a GROUP BY 1),
 n AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY 1)
@@ -369,7 +370,7 @@ def retention_weekly_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RETENTION_WEEKLY_VISITS_SQL = """
-WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS d
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_timestamp AT TIME ZONE 'UTC') AS DATE) AS d
            FROM customer_events WHERE event_type = 'view' AND user_id IS NOT NULL),
 c AS (SELECT user_id, min(d) AS cohort FROM a GROUP BY 1),
 n AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY 1)

@@ -11,9 +11,9 @@ from collections import Counter
 import duckdb
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(tables_dir: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{time_zone}'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[:-len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -51,13 +51,15 @@ CASES = [
 _CONNECTIONS = {}
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=[("sf0.01", "UTC"), ("odd", "UTC"), ("sf0.001", "America/New_York")],
+                ids=["sf0.01", "odd", "sf0.001-new-york"])
 def tables_and_con(request):
     import os
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    if folder not in _CONNECTIONS:
-        _CONNECTIONS[folder] = duck(folder)
-    return folder, _CONNECTIONS[folder]
+    name, zone = request.param
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if (folder, zone) not in _CONNECTIONS:
+        _CONNECTIONS[(folder, zone)] = duck(folder, zone)
+    return folder, _CONNECTIONS[(folder, zone)]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
