@@ -2,6 +2,7 @@
 wire times are all UTC."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.operators import points
 from cartwheel.plans import daily, reports, wire
@@ -32,7 +33,7 @@ def test_jobs_ignore_session_zone(new_york, small_tables_dir, job, sql):
 def test_wire_times_ignore_session_zone(new_york, small_tables_dir):
     events = new_york.read.parquet(f"{small_tables_dir}/customer_events.parquet")
     recs = points.encode_records(events).withColumnRenamed("event_id", "offset")
-    recs = recs.withColumn("partition", recs.offset * 0)
+    recs = recs.withColumn("partition", F.lit(0))
     back = points.decode_events(recs).select("offset", "event_timestamp")
     want = events.select(events.event_id.alias("offset"), "event_timestamp")
     assert back.exceptAll(want).count() == 0
