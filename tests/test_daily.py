@@ -165,3 +165,9 @@ def test_backfill_rerun_of_one_date_leaves_others(spark, small_tables_dir, scrat
     assert after == before
     total = spark.read.parquet(f"{scratch}/cust_data").count()
     assert total == sum(before.values())
+
+
+def test_command_line_runner_knows_every_job():
+    from cartwheel.__main__ import JOBS
+    assert len(JOBS) == 59
+    assert all(callable(job) for job in JOBS.values())
