@@ -67,6 +67,10 @@ def read_topic(spark: SparkSession, source: str, streaming: bool = False,
     if fmt == "kafka":
         opts.setdefault("subscribe", source)
         opts.setdefault("startingOffsets", "earliest")
+        # Split large offset ranges over several tasks: a hot key (or a
+        # producer with a constant key) can put most records in one topic
+        # partition, which would otherwise be read by a single task.
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         if streaming and max_records_per_trigger:
             opts.setdefault("maxOffsetsPerTrigger", str(max_records_per_trigger))
         reader = (spark.readStream if streaming else spark.read).format("kafka").options(**opts)
