@@ -50,6 +50,12 @@ def latest_session(dim_session: DataFrame) -> DataFrame:
     return latest_by_key(dim_session.select(*SESSION_COLUMNS), ["session_id"])
 
 
+def static_dimension(df: DataFrame, columns: list[str]) -> DataFrame:
+    """A dimension without versions (category tree, regions), taken as it is:
+    no filter and no de-duplication, so a repeated id repeats joined rows."""
+    return df.select(*columns)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
@@ -68,7 +74,7 @@ def category_parent(category: DataFrame) -> DataFrame:
     a null ``parent_category_name``; a parent id with several rows repeats the
     child row once per parent row.
     """
-    child = category.select(*CATEGORY_COLUMNS)
+    child = static_dimension(category, CATEGORY_COLUMNS)
     parent = category.select(F.col("category_id").alias("_parent_id"),
                              F.col("category_name").alias("parent_category_name"))
     return child.join(bounded_broadcast(parent),

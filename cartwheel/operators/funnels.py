@@ -1,8 +1,9 @@
-"""The view -> cart -> purchase funnel.
+"""Ordered event funnels over sessions.
 
-A session reaches step 1 with any view, step 2 with a cart row after its
-first view, and step 3 with a purchase after that first qualifying cart row
-(any product counts; order is event time, then event id).
+A session reaches step 1 with any row of the first event type, and step k
+with a row of the k-th type strictly after the first row that reached step
+k - 1 (session order: event time, then event id).  Any product counts.  The
+default steps are the shop's view -> cart -> purchase.
 
 Each step is a grouped minimum per session joined to the next step's rows,
 so a long session is reduced map-side instead of being held in one window.
@@ -16,40 +17,37 @@ from pyspark.sql import functions as F
 from cartwheel.functions.derived import is_type
 from cartwheel.operators.sessions import in_sessions, position
 
-STEPS = [(1, "view"), (2, "add_to_cart"), (3, "purchase")]
-
-
-def session_steps(events: DataFrame) -> DataFrame:
-    """One row per session with flags ``reached_1`` .. ``reached_3``."""
-    ev = in_sessions(events).select("session_id", "event_type",
-                                    position().alias("pos"))
-    sessions = ev.select("session_id").distinct()
-    first_view = (ev.where(is_type("event_type", "view"))
-                  .groupBy("session_id").agg(F.min("pos").alias("fv")))
-    first_cart = (ev.where(is_type("event_type", "add_to_cart"))
-                  .join(first_view, "session_id")
-                  .where(F.col("pos") > F.col("fv"))
-                  .groupBy("session_id").agg(F.min("pos").alias("fc")))
-    bought = (ev.where(is_type("event_type", "purchase"))
-              .join(first_cart, "session_id")
-              .where(F.col("pos") > F.col("fc"))
-              .select("session_id").distinct()
-              .withColumn("reached_3", F.lit(True)))
-    return (sessions
-            .join(first_view.select("session_id", F.lit(True).alias("reached_1")), "session_id", "left")
-            .join(first_cart.select("session_id", F.lit(True).alias("reached_2")), "session_id", "left")
-            .join(bought, "session_id", "left")
-            .select("session_id",
-                    *[F.coalesce(F.col(f"reached_{i}"), F.lit(False)).alias(f"reached_{i}")
-                      for i, _ in STEPS]))
-
-
-def funnel_rows(steps: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Three rows per group: sessions reaching each step, conversion from the
-    previous step (1.0 on step 1 when any session reached it) and drop-off."""
+DEFAULT_STEPS = ["view", "add_to_cart", "purchase"]
+
+
+def session_steps(events: DataFrame, steps: list[str] | None = None) -> DataFrame:
+    """One row per session with flags ``reached_1`` .. ``reached_n``."""
+    steps = steps or DEFAULT_STEPS
+    ev = in_sessions(events).select("session_id", "event_type", position().alias("pos"))
+    result = ev.select("session_id").distinct()
+    previous = None
+    for i, step in enumerate(steps, start=1):
+        rows = ev.where(is_type("event_type", step))
+        if previous is not None:
+            rows = rows.join(previous, "session_id").where(F.col("pos") > F.col("_prev"))
+        first = rows.groupBy("session_id").agg(F.min("pos").alias("_prev"))
+        result = result.join(first.select("session_id", F.lit(True).alias(f"reached_{i}")),
+                             "session_id", "left")
+        previous = first
+    return result.select("session_id",
+                         *[F.coalesce(F.col(f"reached_{i}"), F.lit(False)).alias(f"reached_{i}")
+                           for i in range(1, len(steps) + 1)])
+
+
+def funnel_rows(steps_df: DataFrame, group: list[str] | None = None,
+                steps: list[str] | None = None) -> DataFrame:
+    """One row per group and step: sessions reaching the step, conversion
+    from the previous step (1.0 on step 1 when any session reached it) and
+    drop-off."""
     group = group or []
-    counts = steps.groupBy(*group).agg(
-        *[F.count_if(F.col(f"reached_{i}")).alias(f"s{i}") for i, _ in STEPS])
+    steps = steps or DEFAULT_STEPS
+    counts = steps_df.groupBy(*group).agg(
+        *[F.count_if(F.col(f"reached_{i}")).alias(f"s{i}") for i in range(1, len(steps) + 1)])
 
     def conversion(i: int) -> Column:
         if i == 1:
@@ -58,18 +56,18 @@ def funnel_rows(steps: DataFrame, group: list[str] | None = None) -> DataFrame:
         return F.when(prev > 0, F.col(f"s{i}") / prev)
 
     def drop_off(i: int) -> Column:
-        return F.lit(0).cast("bigint") if i == 1 else F.col(f"s{i - 1}") - F.col(f"s{i}")
+        return F.lit(0) if i == 1 else F.col(f"s{i - 1}") - F.col(f"s{i}")
 
     rows = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(name).alias("step_name"),
                               F.col(f"s{i}").alias("sessions"),
                               conversion(i).cast("double").alias("conversion"),
                               drop_off(i).cast("bigint").alias("drop_off"))
-                     for i, name in STEPS])
+                     for i, name in enumerate(steps, start=1)])
     return counts.select(*group, F.inline(rows))
 
 
-def funnel(events: DataFrame) -> DataFrame:
-    return funnel_rows(session_steps(events))
+def funnel(events: DataFrame, steps: list[str] | None = None) -> DataFrame:
+    return funnel_rows(session_steps(events, steps), steps=steps)
 
 
 def first_campaign(events: DataFrame) -> DataFrame:
@@ -78,9 +76,10 @@ def first_campaign(events: DataFrame) -> DataFrame:
             .agg(F.min_by("campaign_code", position()).alias("campaign_code")))
 
 
-def funnel_by(events: DataFrame, session_groups: DataFrame, column: str) -> DataFrame:
+def funnel_by(events: DataFrame, session_groups: DataFrame, column: str,
+              steps: list[str] | None = None) -> DataFrame:
     """The funnel within each group; ``session_groups`` maps ``session_id``
     to ``column`` (sessions without a row fall in the null group)."""
-    steps = session_steps(events).join(session_groups.select("session_id", column),
-                                       "session_id", "left")
-    return funnel_rows(steps, [column])
+    steps_df = session_steps(events, steps).join(session_groups.select("session_id", column),
+                                                 "session_id", "left")
+    return funnel_rows(steps_df, [column], steps)

@@ -70,3 +70,14 @@ def test_churn_auc_on_later_week(spark):
     assert report["scored_users"] >= 5000
     assert report["auc_roc"] >= 0.58
     assert 0.0 <= report["brier_score"] <= 0.25
+
+
+def test_funnel_steps_never_rise(spark, tables_dir):
+    from cartwheel.operators import funnels
+    events = tables.customer_events(spark, tables_dir)
+    rows = funnels.funnel(events, ["view", "add_to_cart", "add_to_cart", "purchase"]).orderBy("step").collect()
+    assert [r.step for r in rows] == [1, 2, 3, 4]
+    counts = [r.sessions for r in rows]
+    assert counts == sorted(counts, reverse=True)
+    default = {r.step: r.sessions for r in funnels.funnel(events).collect()}
+    assert rows[0].sessions == default[1] and rows[1].sessions == default[2]
