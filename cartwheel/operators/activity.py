@@ -28,8 +28,8 @@ def live_activity(events: DataFrame, size: str = "1 hour", slide: str | None = N
     Windows are aligned to the epoch (so to the UTC hour); a sliding window
     counts a row in every window that holds it.  On a stream pass
     ``watermark`` so old windows are finalised and dropped; a stream then
-    counts users with an approximate distinct count, as exact distinct
-    counts are not supported there.
+    counts users with a HyperLogLog sketch (exact distinct counts are not
+    supported on streams; the sketch is exact on small windows).
     """
     ts = F.col("event_timestamp")
     window = F.window(ts, size, slide) if slide else F.window(ts, size)
@@ -37,7 +37,7 @@ def live_activity(events: DataFrame, size: str = "1 hour", slide: str | None = N
     aggs = _activity_aggs()
     if watermark:
         df = df.withWatermark("event_timestamp", watermark)
-        aggs[1] = F.approx_count_distinct("user_id", 0.01).alias("active_users")
+        aggs[1] = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 12)).alias("active_users")
     return (df.groupBy(window.alias("w"), "event_type").agg(*aggs)
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "event_type", "events", "active_users", "revenue"))
