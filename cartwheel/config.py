@@ -7,6 +7,7 @@ job gives the same answer whatever ``spark.sql.session.timeZone`` is.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
@@ -58,10 +59,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cartwheel/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """The stable output folder of ``job`` below the shared work folder;
-    reruns write into it and replace only their own partitions."""
-    return f"{shared_dir(spark)}/cartwheel/{job}"
+    reruns write into it and replace only their own partitions.  With a
+    ``source`` (the input tables' folder) each source gets its own folder, so
+    runs over different inputs never replace each other's dates."""
+    base = f"{shared_dir(spark)}/cartwheel/{job}"
+    if source is None:
+        return base
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base}/source={digest}"
 
 
 def warehouse_table_dir(spark: SparkSession, table: str) -> str:

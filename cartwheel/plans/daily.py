@@ -80,7 +80,7 @@ def flat_customer_events(spark: SparkSession, tables_dir: str,
     the warehouse table, so the joins run once for both sinks.  Returns the
     written rows.
     """
-    out_dir = out_dir or config.job_dir(spark, "flat_customer_events")
+    out_dir = out_dir or config.job_dir(spark, "flat_customer_events", tables_dir)
     run_date = config.utc(as_of).date()
     events = flat.within_lookback(tables.customer_events(spark, tables_dir), as_of, lookback)
     result = build_flat_events(spark, tables_dir, events)
@@ -97,7 +97,7 @@ def flat_customer_events_with_region(spark: SparkSession, tables_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
     """The daily flat table with the user's country, state, city and postal
     code, written to its own run-date folder."""
-    out_dir = out_dir or config.job_dir(spark, "flat_customer_events_with_region")
+    out_dir = out_dir or config.job_dir(spark, "flat_customer_events_with_region", tables_dir)
     run_date = config.utc(as_of).date()
     events = flat.within_lookback(tables.customer_events(spark, tables_dir), as_of, lookback)
     result = flat.with_region(build_flat_events(spark, tables_dir, events),
