@@ -171,3 +171,14 @@ def test_command_line_runner_knows_every_job():
     from cartwheel.__main__ import JOBS
     assert len(JOBS) == 57
     assert all(callable(job) for job in JOBS.values())
+
+
+def test_warehouse_append_gets_the_same_rows(spark, small_tables_dir, scratch):
+    import uuid
+    table = f"flat_events_append_check_{uuid.uuid4().hex[:8]}"
+    out = daily.flat_customer_events(spark, small_tables_dir, out_dir=scratch, table=table)
+    n = out.count()
+    assert spark.table(table).count() == n
+    daily.flat_customer_events(spark, small_tables_dir, out_dir=scratch, table=table)
+    assert spark.table(table).count() == 2 * n
+    assert spark.read.parquet(f"{scratch}/cust_data").count() == n
