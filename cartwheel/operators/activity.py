@@ -143,3 +143,18 @@ def profile_events(events: DataFrame) -> DataFrame:
                     (F.col("events") / F.col("_all")).alias("share"),
                     (F.col("_with_campaign") / F.col("events")).alias("campaign_share"),
                     "min_quantity", "max_quantity", "min_unit_price", "max_unit_price"))
+
+
+def session_conversion_by_hour(events: DataFrame) -> DataFrame:
+    """Sessions by the UTC hour of day of their first event, and the share
+    that contain a purchase - the expected conversion per hour that a live
+    dashboard compares against.  One aggregation per session (partial
+    aggregates map-side), then 24 groups."""
+    per_session = (events.where(F.col("session_id").isNotNull())
+                   .groupBy("session_id")
+                   .agg(F.min("event_timestamp").alias("_start"),
+                        (F.count_if(is_type("event_type", "purchase")) > 0).alias("_converted")))
+    hour = (F.pmod(F.unix_seconds("_start"), F.lit(86400)) / 3600).cast("int")
+    return (per_session.groupBy(hour.alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if("_converted").alias("converted"))
+            .withColumn("conversion", F.col("converted") / F.col("sessions")))

@@ -148,6 +148,21 @@ FROM customer_events GROUP BY event_type
 """
 
 
+def session_conversion_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and purchase conversion by UTC hour of day of session start."""
+    return activity.session_conversion_by_hour(_events(spark, tables_dir))
+
+
+SESSION_CONVERSION_BY_HOUR_SQL = """
+WITH s AS (SELECT session_id, min(event_timestamp) AS st, bool_or(event_type = 'purchase') AS conv
+           FROM customer_events WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT CAST(hour(st AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day, count(*) AS sessions,
+       count(*) FILTER (WHERE conv) AS converted,
+       count(*) FILTER (WHERE conv) / count(*) AS conversion
+FROM s GROUP BY 1
+"""
+
+
 # --- sessions -------------------------------------------------------------
 
 def session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

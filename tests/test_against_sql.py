@@ -25,6 +25,8 @@ CASES = [
     ("category_daily_revenue", reports.category_daily_revenue, reports.CATEGORY_DAILY_REVENUE_SQL),
     ("region_revenue", reports.region_revenue, reports.REGION_REVENUE_SQL),
     ("profile_events", reports.profile_events, reports.PROFILE_EVENTS_SQL),
+    ("session_conversion_by_hour", reports.session_conversion_by_hour,
+     reports.SESSION_CONVERSION_BY_HOUR_SQL),
     ("session_facts", reports.session_facts, reports.SESSION_FACTS_SQL),
     ("journey_state", reports.journey_state, reports.JOURNEY_STATE_SQL),
     ("purchase_path", reports.purchase_path, reports.PURCHASE_PATH_SQL),

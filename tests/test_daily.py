@@ -169,7 +169,7 @@ def test_backfill_rerun_of_one_date_leaves_others(spark, small_tables_dir, scrat
 
 def test_command_line_runner_knows_every_job():
     from cartwheel.__main__ import JOBS
-    assert len(JOBS) == 57
+    assert len(JOBS) == 58
     assert all(callable(job) for job in JOBS.values())
 
 
