@@ -46,6 +46,18 @@ def _stream_path(path: str) -> str:
     return path
 
 
+def spread_for_parsing(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread records over the cluster before CPU-heavy parsing when they
+    arrive in fewer partitions than the cluster runs tasks (a few large
+    landed files, or one hot topic partition).  Inputs that are already
+    split that finely are returned unchanged, so large landings pay no
+    extra shuffle."""
+    target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < target:
+        return records.repartition(target)
+    return records
+
+
 def read_topic(spark: SparkSession, source: str, streaming: bool = False,
                fmt: str = "parquet", options: dict | None = None,
                max_files_per_trigger: int | None = None,
@@ -74,13 +86,13 @@ def read_topic(spark: SparkSession, source: str, streaming: bool = False,
         if streaming and max_records_per_trigger:
             opts.setdefault("maxOffsetsPerTrigger", str(max_records_per_trigger))
         reader = (spark.readStream if streaming else spark.read).format("kafka").options(**opts)
-        return reader.load()
+        return reader.load() if streaming else spread_for_parsing(reader.load())
     if streaming:
         reader = spark.readStream.schema(schema or TOPIC_SCHEMA).options(**opts)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.format(fmt).load(_stream_path(source))
-    return spark.read.format(fmt).options(**opts).load(source)
+    return spread_for_parsing(spark.read.format(fmt).options(**opts).load(source))
 
 
 def read_feed_lines(spark: SparkSession, source: str, streaming: bool = False,

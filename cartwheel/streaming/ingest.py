@@ -76,7 +76,8 @@ def batch_writer(paths: IngestPaths, labels: list[str]):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = points.judged_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        spread = topic.spread_for_parsing(batch)
+        judged = points.judged_records(spread).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             pts, bad = shape_judged(judged, labels)
             written = pts.count()
