@@ -4,10 +4,12 @@ per-window activity."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.derived import discounted_price, engagement_score, payment_method
 from cartwheel.operators import activity, points
+from cartwheel.sources import sinks, topic
 
 ENRICHED_COLUMNS = ["partition", "offset", "user_id", "session_id", "product_id", "event_type",
                     "event_timestamp", "campaign_code", "payment_method_id", "quantity",
@@ -48,11 +50,21 @@ def enrich(events: DataFrame, users: DataFrame, sessions: DataFrame,
 def start_enrich(spark: SparkSession, records: DataFrame, users: DataFrame,
                  sessions: DataFrame, products: DataFrame, sink: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Enrich a stream of topic records into a Parquet sink."""
-    decoded = points.decode_events(records)
-    out = enrich(decoded, users, sessions, products)
-    writer = (out.writeStream.format("parquet").option("path", sink)
-              .option("checkpointLocation", checkpoint))
+    """Enrich a stream of topic records into a Parquet sink.
+
+    Each micro-batch is spread over the cluster when it arrives coarse,
+    decoded, joined to the dimension snapshots and written to its own
+    ``batch_id`` folder (dynamic overwrite), so a replayed batch replaces
+    its own output.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = points.decode_events(topic.spread_for_parsing(batch))
+        out = enrich(decoded, users, sessions, products).withColumn("batch_id", F.lit(batch_id))
+        sinks.write_partitioned(out, sink, ["batch_id"])
+
+    writer = (records.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
 
