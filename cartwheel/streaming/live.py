@@ -30,10 +30,10 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
 
 def enrich(events: DataFrame, users: DataFrame, sessions: DataFrame,
            products: DataFrame) -> DataFrame:
-    """Decoded events (batch or stream) with the flat table's dimension
-    columns and derived columns, no time filter and no session totals.
-    Stream-static left joins: the static side is hashed or broadcast per
-    micro-batch; the stream keeps no state."""
+    """Decoded events with the flat table's dimension columns and derived
+    columns, no time filter and no session totals.  Left joins to the
+    dimension snapshots; applied to each micro-batch of the live stream (or
+    to a stream directly as stream-static joins), it keeps no state."""
     u = users.select("user_id", "user_name", "email", "region_id")
     s = sessions.select("session_id", "start_time", "device_type")
     p = products.select("product_id", "product_name", "category_name", "parent_category_name",
