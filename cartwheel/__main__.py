@@ -20,7 +20,7 @@ JOBS = {
     name: getattr(module, name)
     for module, names in [
         (daily, ["flat_customer_events", "flat_customer_events_with_region",
-                 "backfill_flat_events", "recent_events", "recent_session_totals",
+                 "backfill_flat_events", "flat_customer_events_as_of", "recent_events", "recent_session_totals",
                  "current_users", "current_products", "current_sessions", "product_hierarchy",
                  "warehouse_products"]),
         (reports, ["live_activity", "live_activity_sliding", "active_users_approx",

@@ -92,3 +92,23 @@ def product_hierarchy(current_products: DataFrame, category: DataFrame) -> DataF
     return (current_products.join(cats, "category_id", "left")
             .select("product_id", "product_name", "category_id", "category_name",
                     "parent_category_id", "parent_category_name", "price", "brand"))
+
+
+def versions_as_of(events: DataFrame, dimension: DataFrame, key: str, columns: list[str],
+                   ids: list[str] | None = None, at: str = "event_timestamp",
+                   order: str = "updated_at", tie_break: str = "version_id") -> DataFrame:
+    """For each event, the dimension version that was current at the event's
+    time: the newest ``order`` not after ``at`` (a null ``order`` ranks below
+    every time), ties to the larger ``tie_break``.  Returns ``ids`` plus
+    ``columns`` for events with such a version.
+
+    Each event meets only the versions of its own key (a handful per key),
+    and the choice is a per-event ``max_by`` with map-side partial
+    aggregation, so no window has to hold a hot key's events.
+    """
+    ids = ids or ["event_id"]
+    versions = dimension.select(key, order, tie_break, *columns)
+    candidates = (events.select(*ids, key, at).join(versions, key)
+                  .where(F.col(order).isNull() | (F.col(order) <= F.col(at))))
+    chosen = F.max_by(F.struct(*columns), F.struct(order, tie_break)).alias("_v")
+    return candidates.groupBy(*ids).agg(chosen).select(*ids, "_v.*")

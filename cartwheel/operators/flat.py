@@ -137,3 +137,36 @@ def with_region(flat: DataFrame, region: DataFrame) -> DataFrame:
     r = bounded_broadcast(region.select("region_id", *REGION_EXTRA))
     cols = flat.columns
     return flat.join(r, "region_id", "left").select(*cols, *REGION_EXTRA)
+
+
+def flat_events_as_of(events: DataFrame, users: DataFrame, sessions: DataFrame,
+                      products: DataFrame, category: DataFrame) -> DataFrame:
+    """The flat table with each event joined to the user, session and
+    product versions that were current at the event's time (instead of
+    today's rows), so a restated day shows the names, devices and prices
+    its shoppers saw.  ``users``, ``sessions`` and ``products`` are the
+    versioned dimensions; totals and derived columns follow the daily table.
+    """
+    from cartwheel.operators.dimensions import category_parent, versions_as_of, bounded_broadcast
+    ev = events.select("event_id", "user_id", "session_id", "product_id", "event_type",
+                       "event_timestamp", "campaign_code", "payment_method_id", "quantity",
+                       "total_price")
+    u = versions_as_of(ev, users, "user_id", ["user_name", "email", "region_id"])
+    s = versions_as_of(ev, sessions, "session_id", ["start_time", "device_type"])
+    p = versions_as_of(ev, products, "product_id", ["product_name", "category_id", "price", "brand"])
+    cats = bounded_broadcast(category_parent(category).select(
+        "category_id", "category_name", "parent_category_name"))
+    p = p.join(cats, "category_id", "left").drop("category_id")
+    joined = (ev.join(u, "event_id", "left").join(p, "event_id", "left")
+                .join(s, "event_id", "left")
+                .transform(cluster_by_session)
+                .join(session_totals(ev), "session_id", "left"))
+    return joined.select(
+        "event_id", "session_id", "user_id", "user_name", "email", "region_id",
+        "product_id", "product_name", "category_name", "parent_category_name", "price",
+        "brand", "start_time", "device_type", "campaign_code", "payment_method_id",
+        discounted_price("price", "campaign_code").alias("discounted_price"),
+        engagement_score("event_type").alias("engagement_score"),
+        payment_method("payment_method_id").alias("payment_method"),
+        "total_session_value", "total_cart_items", "event_type", "event_timestamp",
+        "quantity", "total_price")

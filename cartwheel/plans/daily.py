@@ -106,6 +106,23 @@ def flat_customer_events_with_region(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(folder).select("event_id", *flat.FLAT_COLUMNS, *flat.REGION_EXTRA)
 
 
+def flat_customer_events_as_of(spark: SparkSession, tables_dir: str,
+                               as_of: datetime = config.DEFAULT_AS_OF,
+                               lookback: timedelta = config.DEFAULT_LOOKBACK,
+                               out_dir: str | None = None) -> DataFrame:
+    """The daily flat table with the dimension versions valid at each
+    event's time, written to its own run-date folder."""
+    out_dir = out_dir or config.job_dir(spark, "flat_customer_events_as_of", tables_dir)
+    run_date = config.utc(as_of).date()
+    events = flat.within_lookback(tables.customer_events(spark, tables_dir), as_of, lookback)
+    result = flat.flat_events_as_of(events, tables.dim(spark, tables_dir, "user"),
+                                    tables.dim(spark, tables_dir, "session"),
+                                    tables.dim(spark, tables_dir, "product"),
+                                    tables.dim(spark, tables_dir, "category"))
+    folder = sinks.write_run_folder(result, f"{out_dir}/cust_data", run_date)
+    return spark.read.parquet(folder).select("event_id", *flat.FLAT_COLUMNS)
+
+
 def run_date_of(ts) -> F.Column:
     """The daily run that takes an event: the first midnight at or after it
     (a run at ``d`` takes ``d - 1 day < event_timestamp <= d``)."""

@@ -169,7 +169,7 @@ def test_backfill_rerun_of_one_date_leaves_others(spark, small_tables_dir, scrat
 
 def test_command_line_runner_knows_every_job():
     from cartwheel.__main__ import JOBS
-    assert len(JOBS) == 58
+    assert len(JOBS) == 59
     assert all(callable(job) for job in JOBS.values())
 
 
@@ -182,3 +182,33 @@ def test_warehouse_append_gets_the_same_rows(spark, small_tables_dir, scratch):
     daily.flat_customer_events(spark, small_tables_dir, out_dir=scratch, table=table)
     assert spark.table(table).count() == 2 * n
     assert spark.read.parquet(f"{scratch}/cust_data").count() == n
+
+
+def test_as_of_versions_brute_force(spark, tables_dir):
+    out = daily.flat_customer_events_as_of(spark, tables_dir)
+    got = {(r.event_id, r.user_name, r.device_type, r.price, r.product_name)
+           for r in out.select("event_id", "user_name", "device_type", "price", "product_name").collect()}
+    events = daily.recent_events(spark, tables_dir).collect()
+
+    def versions(name, key):
+        by_key = {}
+        for r in tables.dim(spark, tables_dir, name).collect():
+            by_key.setdefault(r[key], []).append(r)
+        return by_key
+
+    def pick(by_key, key_value, at):
+        valid = [v for v in by_key.get(key_value, []) if v.updated_at is None or v.updated_at <= at]
+        if not valid:
+            return None
+        return max(valid, key=lambda v: (v.updated_at is not None, v.updated_at or at, v.version_id))
+
+    users, sessions, products = versions("user", "user_id"), versions("session", "session_id"), \
+        versions("product", "product_id")
+    want = set()
+    for e in events:
+        u = pick(users, e.user_id, e.event_timestamp)
+        s = pick(sessions, e.session_id, e.event_timestamp)
+        p = pick(products, e.product_id, e.event_timestamp)
+        want.add((e.event_id, u.user_name if u else None, s.device_type if s else None,
+                  p.price if p else None, p.product_name if p else None))
+    assert got == want
