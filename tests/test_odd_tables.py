@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.plans import reports, streams, wire
+from cartwheel.plans import daily, reports, streams, wire
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ JOBS = [wire.validate_topic_records, wire.rejection_summary, wire.decode_events,
         reports.churn_scores, reports.churn_model_evaluation, streams.drain_ingest,
         streams.ingest_batch_log, streams.backfill_points, streams.relay_events,
         streams.feed_to_points, streams.topic_to_flat_events, streams.enrich_stream,
-        streams.live_activity_stream]
+        streams.live_activity_stream, daily.flat_customer_events_as_of]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])

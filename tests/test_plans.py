@@ -7,6 +7,7 @@ from cartwheel.plans import daily, reports, wire
 
 JOBS = {
     "flat_table": lambda s, d: daily.build_flat_events(s, d, daily.recent_events(s, d)),
+    "flat_table_as_of": daily.flat_customer_events_as_of,
     "product_hierarchy": daily.product_hierarchy,
     "live_activity": reports.live_activity,
     "live_activity_sliding": reports.live_activity_sliding,
