@@ -73,10 +73,6 @@ def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
     return F.round(_col(quantity).cast("decimal(10,0)") * _col(unit_price).cast("decimal(12,2)"), 2)
 
 
-def priced_sum(c: Column | str = "total_price") -> Column:
-    """Sum of a money column; null when no row carries a value."""
-    return F.sum(_col(c))
-
 
 def format_user_id(user_no: Column | str, width: int = 6) -> Column:
     """Zero-padded user id: ``u`` + the number on ``width`` digits (longer

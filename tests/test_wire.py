@@ -211,3 +211,14 @@ def test_late_arrivals_by_run_brute_force(spark, tables_dir):
         row = got[day]
         assert (row.records, row.late_records, row.late_sessions) == (records, late, len(sessions))
         assert row.late_revenue == revenue
+
+
+def test_line_total_and_write_all(spark, scratch):
+    from cartwheel.functions.derived import line_total
+    from cartwheel.sources.sinks import write_all
+    row = spark.range(1).select(line_total(F.lit(3), F.lit(Decimal("19.99"))).alias("t")).collect()[0]
+    assert row.t == Decimal("59.97")
+    seen = []
+    df = spark.range(5).withColumnRenamed("id", "n")
+    written = write_all(df, f"{scratch}/first", [lambda w: seen.append(w.count())])
+    assert seen == [5] and written.count() == 5
