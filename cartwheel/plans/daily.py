@@ -238,3 +238,41 @@ BACKFILL_FLAT_EVENTS_SQL = _flat_sql(
     "e.event_id", "run_date")
 
 WAREHOUSE_PRODUCTS_SQL = "SELECT * FROM dim_product"
+
+
+def _as_of_sql(table: str, key: str, columns: str) -> str:
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT e.event_id, {columns},
+         row_number() OVER (PARTITION BY e.event_id
+                            ORDER BY d.updated_at DESC NULLS LAST, d.version_id DESC) AS rn
+  FROM e JOIN {table} d ON d.{key} = e.{key}
+  WHERE d.updated_at IS NULL OR d.updated_at <= e.event_timestamp) WHERE rn = 1
+"""
+
+
+FLAT_CUSTOMER_EVENTS_AS_OF_SQL = f"""
+WITH e AS (SELECT * FROM customer_events
+           WHERE event_timestamp > TIMESTAMPTZ '2024-10-30 00:00:00+00'),
+u AS ({_as_of_sql("dim_user", "user_id", "d.user_name, d.email, d.region_id")}),
+s AS ({_as_of_sql("dim_session", "session_id", "d.start_time, d.device_type")}),
+p AS ({_as_of_sql("dim_product", "product_id", "d.product_name, d.category_id, d.price, d.brand")}),
+cp AS (SELECT c.category_id, c.category_name, pc.category_name AS parent_category_name
+       FROM dim_category c LEFT JOIN dim_category pc ON pc.category_id = c.parent_category_id),
+st AS (SELECT session_id, sum(total_price) AS total_session_value,
+         CAST(sum(CASE WHEN event_type = 'add_to_cart' THEN quantity ELSE 0 END) AS BIGINT) AS total_cart_items
+       FROM e WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT e.event_id, e.session_id, e.user_id, u.user_name, u.email, u.region_id, e.product_id,
+  p.product_name, cp.category_name, cp.parent_category_name, p.price, p.brand,
+  s.start_time, s.device_type, e.campaign_code, e.payment_method_id,
+  CAST(CASE WHEN e.campaign_code IS NOT NULL THEN p.price * 0.9 ELSE p.price END AS DECIMAL(15,3)) AS discounted_price,
+  CASE e.event_type WHEN 'view' THEN 1 WHEN 'add_to_cart' THEN 2 WHEN 'purchase' THEN 3 ELSE 0 END AS engagement_score,
+  CASE e.payment_method_id WHEN '1' THEN 'Credit Card' WHEN '2' THEN 'PayPal'
+       WHEN '3' THEN 'Bank Transfer' ELSE 'Unknown' END AS payment_method,
+  st.total_session_value, st.total_cart_items, e.event_type, e.event_timestamp, e.quantity, e.total_price
+FROM e LEFT JOIN u ON u.event_id = e.event_id
+LEFT JOIN s ON s.event_id = e.event_id
+LEFT JOIN p ON p.event_id = e.event_id
+LEFT JOIN cp ON cp.category_id = p.category_id
+LEFT JOIN st ON st.session_id = e.session_id
+"""

@@ -11,6 +11,8 @@ CASES = [
     ("flat_customer_events_with_region", daily.flat_customer_events_with_region,
      daily.FLAT_CUSTOMER_EVENTS_WITH_REGION_SQL),
     ("backfill_flat_events", daily.backfill_flat_events, daily.BACKFILL_FLAT_EVENTS_SQL),
+    ("flat_customer_events_as_of", daily.flat_customer_events_as_of,
+     daily.FLAT_CUSTOMER_EVENTS_AS_OF_SQL),
     ("scan_recent_events", daily.recent_events, daily.SCAN_RECENT_EVENTS_SQL),
     ("session_totals", daily.recent_session_totals, daily.SESSION_TOTALS_SQL),
     ("latest_user", daily.current_users, daily.LATEST_USER_SQL),
