@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, html_extraction
+from cartwheel.llm import decontamination, html_extraction, mixing, sentence_dedup
 from cartwheel.sources.tables import load_table
 
 
@@ -22,3 +22,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     hit = decontamination.hit_words()
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier document, or the same one, already has."""
+    return sentence_dedup.remove_repeated_passages(load_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training order, each source at its smoothed weight."""
+    return mixing.mix_sources(load_table(spark, tables_dir, "documents"))

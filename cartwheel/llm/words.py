@@ -95,10 +95,11 @@ _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB866
 
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of the bytes from each start to its end; equal strings have equal hashes."""
+    """Hash of the bytes, or of the 64-bit hashes, from each start to its end; equal ranges have equal hashes."""
     powers, inverse = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+    np.cumsum(values * powers[: len(data)], out=sums[1:])
     return mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
