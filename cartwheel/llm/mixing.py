@@ -85,21 +85,21 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     slots = one_period(parts)
     full = min((-(-counts[name] // block) // n * period + own[-(-counts[name] // block) % n]
                 for name, n, own in zip(names, parts, slots)), default=0)
-    schedule = spark.createDataFrame(
-        [(name, own) for name, own in zip(names, slots)],
-        f"source {documents.schema[source].dataType.simpleString()}, slots array<int>")
+    numbers = spark.createDataFrame([(name, i) for i, name in enumerate(names)],
+                                    f"name {documents.schema[source].dataType.simpleString()}, number int")
+    schedule = spark.createDataFrame(list(enumerate(slots)), "number int, slots array<int>")
 
     # Rank of each document in its source: its rank in one of many parts, and the sizes of the parts before.
-    dealt = documents.select(F.struct("*").alias("document"), F.col(source).alias("source"), F.col(key).alias("key"),
-                             F.pmod(F.xxhash64(key), F.lit(RANK_PARTS)).alias("part"))
-    sizes = dealt.groupBy("source", "part").agg(F.count("*").alias("size"))
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("source", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    # One row for each source, as many numbers as the period has slots.
-    starts = starts.alias("s").join(F.broadcast(schedule.alias("p")), F.expr("s.source <=> p.source")).select("s.*", "slots")
-    within = Window.partitionBy("source", "part").orderBy(F.xxhash64("key", F.lit(1)), "key")
-    placed = (dealt.withColumn("row", F.row_number().over(within) - 1).alias("d")
-              .join(starts.alias("s"), F.expr("d.source <=> s.source and d.part = s.part")))
+    # Ranking and the join share one shuffle of the documents. Both broadcast tables have at most `period` numbers.
+    dealt = (documents.select(F.struct("*").alias("document"), F.col(source).alias("source"), F.col(key).alias("key"),
+                              F.pmod(F.xxhash64(key), F.lit(RANK_PARTS)).alias("part"))
+             .join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name"))))
+    sizes = dealt.groupBy("number", "part").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sizes.select("number", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+              .join(F.broadcast(schedule), "number"))
+    within = Window.partitionBy("number", "part").orderBy(F.xxhash64("key", F.lit(1)), "key")
+    placed = dealt.withColumn("row", F.row_number().over(within) - 1).join(starts, ["number", "part"])
     rank, n = F.col("start") + F.col("row"), F.size("slots")
     turn = F.floor(rank / block)
     slot = F.floor(turn / n) * period + F.element_at("slots", (turn % n + 1).cast("int"))
