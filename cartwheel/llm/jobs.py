@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, html_extraction, mixing, sentence_dedup
+from cartwheel.llm import decontamination, html_extraction, jaccard_join, mixing, sentence_dedup
 from cartwheel.sources.tables import load_table
 
 
@@ -32,3 +32,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in training order, each source at its smoothed weight."""
     return mixing.mix_sources(load_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group of near duplicates that it belongs to."""
+    return jaccard_join.similar_documents(load_table(spark, tables_dir, "documents"))
