@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, html_extraction, jaccard_join, mixing, sentence_dedup
+from cartwheel.llm import decontamination, embedding_dedup, html_extraction, jaccard_join, mixing, sentence_dedup
 from cartwheel.sources.tables import load_table
 
 
@@ -37,3 +37,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the group of near duplicates that it belongs to."""
     return jaccard_join.similar_documents(load_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, its links to near duplicates of the same label; the first of each group is kept."""
+    found = embedding_dedup.linked_embeddings(load_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
