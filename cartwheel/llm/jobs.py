@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, embedding_dedup, html_extraction, jaccard_join, mixing, sentence_dedup
+from cartwheel.llm import (
+    decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, mixing, sentence_dedup)
 from cartwheel.sources.tables import load_table
 
 
+def _remainder(divisor: int) -> Column:
+    """Of a document's id, for splits into training and held-out documents."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_extraction.extract_main_text(load_table(spark, tables_dir, "pages"))
@@ -43,3 +49,10 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per embedding, its links to near duplicates of the same label; the first of each group is kept."""
     found = embedding_dedup.linked_embeddings(load_table(spark, tables_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model of three quarters of them."""
+    documents = load_table(spark, tables_dir, "documents").withColumn("held_out", _remainder(4) == 2)
+    model = language_id.train(documents.where(~F.col("held_out")))
+    return language_id.identify(documents, model, ["doc_id", "held_out"])
