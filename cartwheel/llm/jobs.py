@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import (
-    decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, mixing, sentence_dedup)
+    decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, mixing, quality, sentence_dedup)
 from cartwheel.sources.tables import load_table
 
 
@@ -56,3 +56,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = load_table(spark, tables_dir, "documents").withColumn("held_out", _remainder(4) == 2)
     model = language_id.train(documents.where(~F.col("held_out")))
     return language_id.identify(documents, model, ["doc_id", "held_out"])
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a network fitted to four fifths of the labels."""
+    documents = load_table(spark, tables_dir, "documents").withColumn("held_out", _remainder(5) == 0)
+    labels = load_table(spark, tables_dir, "labels").where(_remainder(5) != 0)
+    return (quality.score_quality(documents, labels, ["doc_id", "held_out"])
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

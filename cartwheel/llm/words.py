@@ -103,16 +103,19 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def words_of(texts: Texts, letters: np.ndarray = SPACED) -> Words:
-    """The words of each text with A-Z lower-cased; `letters` says which bytes form words."""
-    data = LOWER[texts.data]
-    inside = letters[data]
+def words_of(texts: Texts, kinds: np.ndarray = SPACED, lower: np.ndarray = LOWER) -> Words:
+    """The words of each text: runs of bytes of one kind, where kind 0 (or False) separates words.
+
+    A-Z are lower-cased first, unless another table of bytes is given.
+    """
+    data = lower[texts.data]
+    kind = kinds[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[texts.offsets] = True
-    before = np.concatenate(([False], inside))
-    after = np.concatenate((inside, [False]))
-    start = np.flatnonzero(after & (~before | edge))
-    end = np.flatnonzero(before & (~after | edge))
+    none = np.zeros(1, kind.dtype)
+    before, after = np.concatenate((none, kind)), np.concatenate((kind, none))
+    edge |= before != after
+    start, end = np.flatnonzero(edge & (after != 0)), np.flatnonzero(edge & (before != 0))
     bounds = np.searchsorted(start, texts.offsets)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     return Words(start, end, range_hashes(data, start, end), text, bounds)
