@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
     return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct())
+
+
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n places, the smallest place that pairs a[i], b[i] reach."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        for side in (a, b, root[a], root[b]):
+            np.minimum.at(new, side, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import map_column
-from cartwheel.llm.components import connected_components
+from cartwheel.llm.components import connected_components, local_roots
 
 COSINE = 0.93
 
@@ -75,20 +75,6 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of n places, the smallest place that pairs a[i], b[i] reach."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        for side in (a, b, root[a], root[b]):
-            np.minimum.at(new, side, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _linker(cosine: float, probes: int, hashes: int):
     def link(group: pa.Table) -> pa.Table:
         """Links within one block: how many other vectors each one is first met by here, and whom it hangs together with."""
@@ -122,7 +108,7 @@ def _linker(cosine: float, probes: int, hashes: int):
         _, same = np.unique(node, return_inverse=True)
         first = np.full(same.max() + 1, len(node))
         np.minimum.at(first, same, np.arange(len(node)))
-        root = _roots(len(node), np.concatenate((a, np.arange(len(node)))), np.concatenate((b, first[same])))
+        root = local_roots(len(node), np.concatenate((a, np.arange(len(node)))), np.concatenate((b, first[same])))
         kept = (links > 0) | (root != np.arange(len(node)))
         return pa.table({"node": node[kept], "links": links[kept], "root": node[root][kept]})
     return link

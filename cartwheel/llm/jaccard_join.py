@@ -9,8 +9,8 @@ shingles are dealt into classes, and a class of which one document has e in its
 prefix shares a pair unless e - 1 of them are missing.
 
 Documents that share an index entry are compared by their whole sets. In a
-group around one entry, all are first compared with one of them; only what
-this leaves unlinked is compared pair by pair.
+group around one entry, all are first compared with one of them. Groups that
+this leaves in several parts are then compared in full.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import lists, map_column, stacked
-from cartwheel.llm.components import connected_components
+from cartwheel.llm.components import connected_components, local_roots
 from cartwheel.llm.words import SPACED, Texts, blocks, mixed, shingles, words_of
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
@@ -45,6 +45,9 @@ PAIR_LEVEL = 6
 #: Times that groups are compared with one of their documents before all pairs are.
 ROUNDS = 2
 
+#: Largest groups of a document that are then compared as a whole, and documents in a block of them.
+WHOLE_GROUPS, BLOCK = 8, 1024
+
 #: Shingles that a task gathers before it passes their counts on.
 GATHERED = 8_000_000
 
@@ -173,21 +176,81 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _met_at_centre(groups: DataFrame, turn: int) -> DataFrame:
-    """Each set of a group with one chosen set of that group."""
-    order = F.xxhash64("component", F.lit(turn)).alias("order")
+    """Each set of a group with one chosen set of that group: first one that many groups share, then any."""
+    order = F.xxhash64("set", *(["entry", F.lit(turn)] if turn else [])).alias("order")
     centre = groups.groupBy("entry").agg(F.min(F.struct(order, "set", "n_shingles", "component")).alias("centre"))
     return groups.join(centre, "entry").select(
         "set", "n_shingles", "component", F.col("centre.set").alias("other"),
         F.col("centre.n_shingles").alias("other_n"), F.col("centre.component").alias("other_component"))
 
 
-def _met_apart(groups: DataFrame) -> DataFrame:
-    """The pairs of each group that still holds several components."""
-    several = groups.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    left = groups.join(several.select("entry"), "entry", "left_semi")
-    right = left.select("entry", F.col("set").alias("other"), F.col("n_shingles").alias("other_n"),
-                        F.col("component").alias("other_component"))
-    return left.join(right, "entry").where("set < other")
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    n = len(sets)
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    values = values[counts > 1]
+    owner = np.repeat(np.arange(n), [len(x) for x in sets])
+    all_values = np.concatenate(sets)
+    place = np.searchsorted(values, all_values)
+    known = place < len(values)
+    known[known] = values[place[known]] == all_values[known]
+    owner, place = owner[known], place[known]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, len(values), 1024):
+        a, b = np.searchsorted(place, (start, start + 1024))
+        rows, inverse = np.unique(owner[a:b], return_inverse=True)
+        held = np.zeros((len(rows), 1024), np.float32)
+        held[inverse, place[a:b] - start] = 1
+        common[np.ix_(rows, rows)] += held @ held.T
+    return common
+
+
+def _compare_all(percent: int):
+    def link(group: pa.Table) -> pa.Table:
+        """Ties each set of the group to the first one that similar pairs reach."""
+        node = group["set"].to_numpy()
+        sets = [x.values.to_numpy() for x in group["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        common = _common(sets)
+        a, b = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common))
+        root = node[local_roots(len(node), a, b)]
+        return pa.table({"a": node[root != node], "b": root[root != node]})
+    return link
+
+
+def _compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compares the pairs of all groups that still hold several components.
+
+    Each set's largest groups are compared as a whole, within tasks. That leaves
+    pairs of sets without such a group in common, which are few. Returns the
+    links found in groups, and those pairs.
+    """
+    sizes = groups.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    apart = groups.join(sizes.where("x < y").select("entry", "size"), "entry").checkpoint()
+    largest = Window.partitionBy("set").orderBy(F.desc("size"), "entry")
+    chosen = apart.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= WHOLE_GROUPS).select("set", "entry", "size").checkpoint()
+
+    # A group is split into blocks, and each task compares two of them.
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    own, other = F.pmod(F.xxhash64("set"), parts).cast("int"), F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = (chosen.select("set", "entry", own.alias("own"), other.alias("other"))
+             .select("set", "entry", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
+    found = (dealt.join(sets.select("set", "shingles"), "set").groupBy("entry", "row", "column")
+             .applyInArrow(_compare_all(percent), "a bigint, b bigint"))
+
+    # In every group, most sets have been compared within one of the chosen groups. The others still meet everyone.
+    compared = chosen.groupBy("set").agg(F.collect_set("entry").alias("compared"))
+    members = apart.drop("size").join(compared, "set")
+    usual = (members.select("entry", F.explode("compared").alias("usual")).groupBy("entry", "usual").count()
+             .groupBy("entry").agg(F.max_by("usual", F.struct("count", "usual")).alias("usual")))
+    strangers = members.join(usual, "entry").where(~F.array_contains("compared", F.col("usual"))).drop("usual")
+    strangers = strangers.toDF(*(f"other_{name}" for name in strangers.columns))
+    size = F.col("n_shingles"), F.col("other_n_shingles")
+    pairs = members.join(strangers, (F.col("entry") == F.col("other_entry")) & (F.col("component") != F.col("other_component"))
+                         & (100 * F.least(*size) >= percent * F.greatest(*size)) & ~F.arrays_overlap("compared", "other_compared"))
+    return found, pairs.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b")).distinct()
 
 
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -196,8 +259,8 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     several = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
     entries = entries.join(several, "entry", "left_semi").checkpoint()
     groups, links = entries.withColumn("component", F.col("set")), None
-    for turn in range(ROUNDS + 1):
-        met = _met_at_centre(groups, turn) if turn < ROUNDS else _met_apart(groups)
+    for turn in range(ROUNDS):
+        met = _met_at_centre(groups, turn)
         near = 100 * F.least("other_n", "n_shingles") >= percent * F.greatest("other_n", "n_shingles")
         pairs = (met.where((F.col("component") != F.col("other_component")) & near)
                  .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct())
@@ -206,7 +269,8 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         components = connected_components(links)
         groups = (entries.join(components, entries["set"] == components["id"], "left")
                   .select(entries["*"], F.coalesce("component", "set").alias("component")))
-    return components
+    found, pairs = _compare_groups(groups, sets, percent)
+    return connected_components(links.unionByName(found).unionByName(_similar(pairs, sets, percent)))
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "text",
