@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import (
-    decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, mixing, quality, sentence_dedup)
+    decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, language_model, mixing,
+    quality, sentence_dedup)
 from cartwheel.sources.tables import load_table
 
 
@@ -64,3 +65,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = load_table(spark, tables_dir, "labels").where(_remainder(5) != 0)
     return (quality.score_quality(documents, labels, ["doc_id", "held_out"])
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, by a language model of nine tenths of them."""
+    documents = load_table(spark, tables_dir, "documents").withColumn("held_out", _remainder(10) == 0)
+    return language_model.score_texts(documents, documents.where(~F.col("held_out")), ["doc_id", "held_out"])

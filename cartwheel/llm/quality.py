@@ -17,15 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import map_column
+from cartwheel.llm.batches import map_column, sum_over_tasks
 from cartwheel.llm.words import ALPHANUMERIC, Words, blocks, mixed, words_of
 
 #: Components of a vector, neighbours on each side, and slots that tokens share by their hashes.
 SIZE, REACH, SLOTS = 32, 2, 1 << 15
 
-#: Parts in which word vectors are summed up.
-PARTS = 64
-
 #: Labelled documents that the network is fitted to, at most.
 SAMPLE = 20_000
 
@@ -53,9 +50,7 @@ def _slots(words: Words) -> np.ndarray:
 
 def word_vectors(documents: DataFrame, column: str = "text") -> np.ndarray:
     """Word vectors of length 1 for all slots, from the neighbours of every token of every document."""
-    rows = SLOTS // PARTS
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         index, total = _index_vectors(), np.zeros((SLOTS, SIZE))
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -70,22 +65,9 @@ def word_vectors(documents: DataFrame, column: str = "text") -> np.ndarray:
                 used, first = np.unique(slots[order], return_index=True)
                 if len(used):
                     total[used] += np.add.reduceat(around[order], first, 0)
-        parts = [total[i * rows : (i + 1) * rows].astype(np.float32).tobytes() for i in range(PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "sums"])
+        return total.ravel()
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(float)
-        sums = [x.tobytes() for x in totals.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(sums, pa.binary())], names=["part", "sums"])
-
-    table = np.zeros((SLOTS, SIZE))
-    summed = (documents.select(column).mapInArrow(gather, "part int, sums binary")
-              .repartition(PARTS, "part").mapInArrow(add, "part int, sums binary"))
-    for row in summed.toLocalIterator():  # a table of fixed size
-        table[row.part * rows : (row.part + 1) * rows] = np.frombuffer(row.sums).reshape(rows, SIZE)
+    table = sum_over_tasks(documents.select(column), gather, SLOTS * SIZE).reshape(SLOTS, SIZE)
     table -= table.sum(0) / max(np.abs(table).sum(), 1) * np.abs(table).sum(1, keepdims=True)
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
