@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import lists, map_column, stacked
+from cartwheel.llm.bits import bit_table, is_set
 from cartwheel.llm.words import ALPHANUMERIC, Words, blocks, mixed, shingles, winnowed, words_of
 
 WINDOW = 10
 GRAM = 5
 
-#: Bits of the filter that documents' fingerprints pass before the join; its size doesn't depend on the benchmark.
-FILTER_BITS = 1 << 22
+#: Bits of a slot number in the filter that documents' fingerprints pass before the join; its size doesn't depend on the benchmark.
+FILTER_BITS = 22
 
 _MARKS = "array<struct<print: bigint, at: int, words: array<bigint>>>"
 
@@ -42,7 +43,7 @@ def _marks(words: Words, window: int, gram: int, short: list[int], keep: np.ndar
     padded = np.concatenate((words.hash, np.zeros(2 * window, np.uint64)))
     for values, at, left, size in found:
         if keep is not None:
-            at = at[keep[(values[at] % np.uint64(len(keep))).astype(np.int64)]]
+            at = at[is_set(keep, values[at])]
         index = at[:, None] + np.arange(-left, size - left)
         text = words.text[at][:, None]
         outside = (index < words.bounds[text]) | (index >= words.bounds[text + 1])
@@ -79,19 +80,6 @@ def fingerprints(texts: DataFrame, key: str, column: str, window: int = WINDOW,
     return map_column(texts, [key], column, mark, f"n_words bigint, marks {_MARKS}")
 
 
-def _filter_bits(prints: DataFrame, bits: int) -> np.ndarray:
-    """A table with the bits set that the hashes in column `print` fall on. At most `bits` / 8 bytes reach the driver."""
-    slot = F.expr("cast(print as decimal(20, 0)) + if(print < 0, 18446744073709551616BD, 0BD)") % bits
-    slots = prints.select((slot.cast("bigint") + 1).alias("slot"))
-    maps = slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    table = np.zeros(bits, bool)
-    for row in maps:
-        part = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        table[(row.bucket - 1) * len(part) : row.bucket * len(part)] = part
-    return table
-
-
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", column: str = "text",
                        item_key: str = "item_id", item_column: str = "text",
                        window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -108,7 +96,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "d
     items = (fingerprints(benchmark, item_key, item_column, window, gram, short, whole_items=True)
              .select(F.col(item_key).alias("item"), F.explode("marks").alias("mark"))
              .select("item", "mark.print", F.col("mark.words").alias("item_words")).distinct())
-    keep = _filter_bits(items, FILTER_BITS)
+    keep = bit_table(items, "print", FILTER_BITS)
     marked = fingerprints(documents, key, column, window, gram, short, keep)
     # Documents without fingerprints get a key of their own in the join, so they spread over all tasks.
     rows = (marked.select(F.col(key).alias("key"), "n_words", F.explode_outer("marks").alias("mark"))

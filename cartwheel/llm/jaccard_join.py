@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import lists, map_column, stacked
+from cartwheel.llm.bits import TABLE_BITS, is_set
 from cartwheel.llm.components import connected_components, local_roots
 from cartwheel.llm.words import SPACED, Texts, blocks, mixed, shingles, words_of
 
@@ -32,10 +33,6 @@ SHINGLE, PERCENT = 5, 75
 #: Documents that have a shingle from which on it counts as frequent.
 FREQUENT = 64
 
-#: Bits of the two tables that mark shared and frequent shingles. Their size is fixed; when they
-#: fill up, more shingles are indexed than need be, and results stay the same.
-TABLE_BITS = 26
-
 #: Bits of the number of parts in which shingles are counted.
 PART_BITS = 14
 
@@ -122,11 +119,6 @@ def _count_shingles(documents: DataFrame, column: str, size: int) -> tuple[np.nd
     return shared, frequent
 
 
-def _is_set(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    slots = (values >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    return (table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
-
-
 def _pairs(values: np.ndarray, level: int, need: int) -> np.ndarray:
     """Index entries for pairs of a class from the shortest prefix of `values` that can't lose them all to `need` - 1 misses."""
     classes = (mixed(values + np.uint64(level)) % np.uint64(1 << (level - 3))).astype(np.int64)
@@ -290,7 +282,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "
         counts, names, entries, sets = [], [], [], []
         for block in blocks(column):
             values, bounds = shingle_sets(block, size)
-            shared, frequent = (_is_set(table, values) for table in tables.value)
+            shared, frequent = (is_set(table, values) for table in tables.value)
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(values))))
             n = np.diff(bounds)
             found = [index_entries(values[a:b], shared[a:b], frequent[a:b], percent) for a, b in zip(bounds[:-1], bounds[1:])]

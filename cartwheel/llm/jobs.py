@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import (
     decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, language_model, mixing,
-    quality, sentence_dedup)
+    quality, sentence_dedup, substring_dedup)
 from cartwheel.sources.tables import load_table
 
 
@@ -71,3 +71,9 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, by a language model of nine tenths of them."""
     documents = load_table(spark, tables_dir, "documents").withColumn("held_out", _remainder(10) == 0)
     return language_model.score_texts(documents, documents.where(~F.col("held_out")), ["doc_id", "held_out"])
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much of it repeated strings cover, and the hash of the rest."""
+    found = substring_dedup.remove_repeated_strings(load_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -135,7 +135,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values, whole
 
 
-def _extreme(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     """Minimum or maximum of the `width` values from each place on; the last width - 1 places are left out."""
     have = 1
     while have < width:
@@ -154,9 +154,9 @@ def winnowed(values: np.ndarray, whole: np.ndarray, width: int, ends: np.ndarray
     n = len(values)
     if n < width:
         return np.zeros(0, np.int64)
-    least = _extreme(np.where(whole, values, _NONE), width, np.minimum)
+    least = sliding(np.where(whole, values, _NONE), width, np.minimum)
     at = np.arange(len(least))
     least[at + width > ends[: len(least)]] = 0
     padded = np.zeros(n + width - 1, np.uint64)
     padded[width - 1 : width - 1 + len(least)] = least
-    return np.flatnonzero(whole & (_extreme(padded, width, np.maximum) == values) & (values != 0))
+    return np.flatnonzero(whole & (sliding(padded, width, np.maximum) == values) & (values != 0))

@@ -14,7 +14,7 @@ def test_what_each_stage_drops(spark, tmp_path):
     spark.createDataFrame([(1, "which of these ten words of the test are secret ones now")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     body = " ".join(f"word{i}" for i in range(80))
     passage = "A passage that comes again and again. It has more than two sentences. This is the third of them. "
-    rows = [(1, body + " end."), (2, body + " end!"), (3, passage + "Own text of three."), (4, passage + "Own text of four."), (5, passage),
+    rows = [(1, body + " end."), (2, body + " end!"), (3, passage + "Own text of three" + " goes on here" * 9), (4, passage + "Own text of four" + " has other words" * 9), (5, passage),
             (6, "So which of these ten words of the test are secret ones now?"), (7, " 12 | 34"), (8, None), (9, ""), (10, "A short clean text.")]
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     documents = spark.createDataFrame([(i, t, "en", "a" if i % 2 else None, len(t or "")) for i, t in rows], schema)
@@ -23,7 +23,7 @@ def test_what_each_stage_drops(spark, tmp_path):
         documents = stage(spark, documents, str(tmp_path)).cache()
         left.append(sorted(r.doc_id for r in documents.collect()))
     assert left == [[1, 2, 3, 4, 5, 6, 10], [1, 3, 4, 5, 6, 10], [1, 3, 4, 6, 10], [1, 3, 4, 10], [1, 3, 4, 10]]
-    assert {r.doc_id: (r.text, r.n_chars) for r in documents.collect()}[4] == ("Own text of four.", 17)
+    assert {r.doc_id: (r.text, r.n_chars) for r in documents.collect()}[4] == ("Own text of four" + " has other words" * 9, 160)
 
 
 def test_no_documents(spark, small_tables_dir):
