@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,15 +73,16 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_shingles(documents: DataFrame, column: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Bit tables of the shingles that two documents have at least, and of those that `FREQUENT` have at least."""
-    low = 64 - PART_BITS - 32
+    low = 64 - PART_BITS - 24
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
             values = np.repeat(values, np.minimum(counts, FREQUENT))
             parts = (values >> np.uint64(64 - PART_BITS)).astype(np.int32)
-            ends = np.searchsorted(parts, np.arange((1 << PART_BITS) + 1)).astype(np.int32) * 4
-            rest = (values >> np.uint64(low)).astype(np.uint32)
+            ends = np.searchsorted(parts, np.arange((1 << PART_BITS) + 1)).astype(np.int32) * 3
+            # Behind the part's number, three more bytes tell shingles apart well enough.
+            rest = np.ascontiguousarray((values >> np.uint64(low)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
             blobs = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(rest)])
             made = pa.RecordBatch.from_arrays([pa.array(np.arange(len(ends) - 1, dtype=np.int32)), blobs], names=["part", "ids"])
             return made.filter(pa.array(np.diff(ends) > 0))
@@ -98,9 +100,10 @@ def _count_shingles(documents: DataFrame, column: str, size: int) -> tuple[np.nd
     width = 1 << (TABLE_BITS - PART_BITS)
 
     def mark(group: pa.Table) -> pa.Table:
-        ids = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["ids"]])
+        held = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in group["ids"]]).reshape(-1, 3)
+        ids = np.pad(held, ((0, 0), (0, 1))).view("<u4").ravel()
         ids, counts = np.unique(ids, return_counts=True)
-        slots = (ids >> np.uint32(32 - (TABLE_BITS - PART_BITS))).astype(np.int64)
+        slots = (ids >> np.uint32(24 - (TABLE_BITS - PART_BITS))).astype(np.int64)
         tables = []
         for least in (2, FREQUENT):
             table = np.zeros(width, bool)
@@ -160,9 +163,13 @@ def index_entries(values: np.ndarray, shared: np.ndarray, frequent: np.ndarray,
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    """Those of the pairs (a, b) whose sets are similar enough; very many may have the same b.
+
+    Only the sets needed for b are shuffled, in a join whose hot keys Spark can split.
+    """
+    for_b = sets.join(pairs.select(F.col("b").alias("set")).distinct(), "set").select(F.col("set").alias("b"), F.col("shingles").alias("set_b"))
+    for_a = sets.select(F.col("set").alias("a"), F.col("shingles").alias("set_a"))
+    pairs = pairs.join(for_b, "b").join(for_a, "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
@@ -255,7 +262,7 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         met = _met_at_centre(groups, turn)
         near = 100 * F.least("other_n", "n_shingles") >= percent * F.greatest("other_n", "n_shingles")
         pairs = (met.where((F.col("component") != F.col("other_component")) & near)
-                 .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct())
+                 .select(F.col("set").alias("a"), F.col("other").alias("b")).distinct())
         found = _similar(pairs, sets, percent)
         links = (links.unionByName(found) if links else found).checkpoint()
         components = connected_components(links)
@@ -294,12 +301,15 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "
         return [stacked(counts, pa.int64()), stacked(names, pa.int64()),
                 stacked(entries, pa.list_(pa.int64())), stacked(sets, pa.list_(pa.int64()))]
 
-    rows = map_column(documents.select(F.col(key).alias("key"), F.col(column).alias("text")), ["key"], "text", describe,
-                      "n_shingles bigint, set bigint, entries array<bigint>, shingles array<bigint>").checkpoint()
-    # Equal sets are compared once.
-    sets = rows.where("size(entries) > 0").drop("key").dropDuplicates(["set"]).checkpoint()
+    described = map_column(documents.select(F.col(key).alias("key"), F.col(column).alias("text")), ["key"], "text", describe,
+                           "n_shingles bigint, set bigint, entries array<bigint>, shingles array<bigint>")
+    # Equal sets are compared once. The sets stay where they are, dealt out by their name, for all joins; lost ones are made again.
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = (described.where("size(entries) > 0").drop("key").repartition(parts, "set").dropDuplicates(["set"])
+            .persist(StorageLevel.MEMORY_AND_DISK))
     components = _linked_sets(sets, percent)
-    placed = (rows.select("key", "n_shingles", "set").join(components, F.col("set") == F.col("id"), "left")
+    sets.unpersist()
+    placed = (described.select("key", "n_shingles", "set").checkpoint().join(components, F.col("set") == F.col("id"), "left")
               .select("key", "n_shingles", F.coalesce("component", "set").alias("component")))
     least = placed.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("component_id"))
     return (placed.join(least, "component", "left")
