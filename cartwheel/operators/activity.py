@@ -108,7 +108,6 @@ def region_revenue(events: DataFrame, users: DataFrame, region: DataFrame) -> Da
     so the join to the user dimension carries one row per buyer, not one per
     purchase.
     """
-    from cartwheel.operators.dimensions import bounded_broadcast
     per_user = (purchases(events).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("v")))
     with_region = per_user.join(users.select("user_id", "region_id"), "user_id", "left")
@@ -116,7 +115,7 @@ def region_revenue(events: DataFrame, users: DataFrame, region: DataFrame) -> Da
               .agg(F.sum("n").alias("purchases"),
                    F.count("user_id").alias("buyers"),
                    F.sum("v").alias("revenue")))
-    r = bounded_broadcast(region.select("region_id", "country", "state"))
+    r = region.select("region_id", "country", "state")
     return (totals.join(r, "region_id", "left")
             .select("region_id", "country", "state", "purchases", "buyers",
                     F.col("revenue").cast("decimal(22,2)").alias("revenue")))
@@ -158,3 +157,28 @@ def session_conversion_by_hour(events: DataFrame) -> DataFrame:
     return (per_session.groupBy(hour.alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.count_if("_converted").alias("converted"))
             .withColumn("conversion", F.col("converted") / F.col("sessions")))
+
+
+def daily_kpis(events: DataFrame) -> DataFrame:
+    """Key figures per UTC date with an event.
+
+    Events that differ in ``event_id`` only are copies and count once.
+    ``weekly_users`` are those of the date and the six days before it.
+    """
+    dated = events.withColumn("event_date", utc_date(F.col("event_timestamp")))
+    days = dated.groupBy("event_date").agg(F.count_distinct("session_id").alias("sessions"))
+    seen = dated.where("user_id is not null").select("user_id", "event_date").distinct()
+    active = seen.groupBy("event_date").agg(F.count("*").alias("active_users"))
+    new = (seen.groupBy("user_id").agg(F.min("event_date").alias("event_date"))
+           .groupBy("event_date").agg(F.count("*").alias("new_users")))
+    # A user counts for the week that begins with each day of theirs.
+    week = F.explode(F.sequence("event_date", F.date_add("event_date", 6)))
+    weekly = (seen.select("user_id", week.alias("event_date")).distinct()
+              .groupBy("event_date").agg(F.count("*").alias("weekly_users")))
+    bought = (dated.where("event_type = 'purchase'").drop("event_id").distinct().groupBy("event_date")
+              .agg(F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"),
+                   F.sum("total_price").cast("decimal(22,2)").alias("revenue")))
+    for part in (active, weekly, new, bought):
+        days = days.join(part, "event_date", "left")
+    counts = ["active_users", "weekly_users", "new_users", "sessions", "purchases", "buyers"]
+    return days.select("event_date", *(F.coalesce(name, F.lit(0)).alias(name) for name in counts), "revenue")

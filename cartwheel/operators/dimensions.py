@@ -18,9 +18,6 @@ SESSION_COLUMNS = ["session_id", "user_id", "start_time", "device_type", "update
 CATEGORY_COLUMNS = ["category_id", "category_name", "parent_category_id"]
 REGION_COLUMNS = ["region_id", "country", "state", "city", "postal_code"]
 
-# Row bound under which a small static dimension is broadcast to every task.
-SMALL_DIMENSION_ROWS = 100_000
-
 
 def latest_by_key(df: DataFrame, keys: list[str], order: str = "updated_at",
                   tie_break: str = "version_id") -> DataFrame:
@@ -56,17 +53,6 @@ def static_dimension(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned as is and Spark plans a shuffled join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def category_parent(category: DataFrame) -> DataFrame:
     """Each category row with the name of its parent category.
 
@@ -77,7 +63,7 @@ def category_parent(category: DataFrame) -> DataFrame:
     child = static_dimension(category, CATEGORY_COLUMNS)
     parent = category.select(F.col("category_id").alias("_parent_id"),
                              F.col("category_name").alias("parent_category_name"))
-    return child.join(bounded_broadcast(parent),
+    return child.join(parent,
                       child["parent_category_id"] == parent["_parent_id"], "left").drop("_parent_id")
 
 
@@ -88,7 +74,7 @@ def product_hierarchy(current_products: DataFrame, category: DataFrame) -> DataF
     (or a null category id) keeps one row with null category columns.  The
     tree is resolved one level up only.
     """
-    cats = bounded_broadcast(category_parent(category))
+    cats = category_parent(category)
     return (current_products.join(cats, "category_id", "left")
             .select("product_id", "product_name", "category_id", "category_name",
                     "parent_category_id", "parent_category_name", "price", "brand"))

@@ -82,11 +82,13 @@ def session_totals(events: DataFrame, run_columns: list[str] | None = None) -> D
                  F.sum(cart_qty.cast("bigint")).alias("total_cart_items")))
 
 
-def cluster_by_session(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def cluster_by_session(df: DataFrame, partitions: int | None = None,
+                       run_columns: list[str] | None = None) -> DataFrame:
     """Hash-partition rows by ``session_id`` so that a session's rows share
-    one partition (and one output file when written)."""
+    one partition (and one output file when written), those of each run when
+    ``run_columns`` tell several apart."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "session_id")
+    return df.repartition(n, *(run_columns or []), "session_id")
 
 
 def flat_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
@@ -114,11 +116,13 @@ def flat_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
     p = products.select("product_id", "product_name", "category_name", "parent_category_name",
                         "price", "brand")
     s = sessions.select("session_id", "start_time", "device_type")
+    # Every session of the events has totals, so the session's own columns
+    # travel with them and events are shuffled by session only once.
+    facts = totals.join(s, "session_id", "left")
     joined = (ev.join(u, "user_id", "left")
                 .join(p, "product_id", "left")
-                .transform(lambda df: cluster_by_session(df, partitions))
-                .join(s, "session_id", "left")
-                .join(totals, [*run_columns, "session_id"], "left"))
+                .transform(lambda df: cluster_by_session(df, partitions, run_columns))
+                .join(facts, [*run_columns, "session_id"], "left"))
     return joined.select(
         *run_columns, *id_columns, "session_id", "user_id", "user_name", "email", "region_id",
         "product_id", "product_name", "category_name", "parent_category_name", "price",
@@ -133,8 +137,7 @@ def flat_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
 def with_region(flat: DataFrame, region: DataFrame) -> DataFrame:
     """Add the user's geography from the region dimension (left join on
     ``region_id``; one row per id, so the row count is unchanged)."""
-    from cartwheel.operators.dimensions import bounded_broadcast
-    r = bounded_broadcast(region.select("region_id", *REGION_EXTRA))
+    r = region.select("region_id", *REGION_EXTRA)
     cols = flat.columns
     return flat.join(r, "region_id", "left").select(*cols, *REGION_EXTRA)
 
@@ -147,15 +150,15 @@ def flat_events_as_of(events: DataFrame, users: DataFrame, sessions: DataFrame,
     its shoppers saw.  ``users``, ``sessions`` and ``products`` are the
     versioned dimensions; totals and derived columns follow the daily table.
     """
-    from cartwheel.operators.dimensions import category_parent, versions_as_of, bounded_broadcast
+    from cartwheel.operators.dimensions import category_parent, versions_as_of
     ev = events.select("event_id", "user_id", "session_id", "product_id", "event_type",
                        "event_timestamp", "campaign_code", "payment_method_id", "quantity",
                        "total_price")
     u = versions_as_of(ev, users, "user_id", ["user_name", "email", "region_id"])
     s = versions_as_of(ev, sessions, "session_id", ["start_time", "device_type"])
     p = versions_as_of(ev, products, "product_id", ["product_name", "category_id", "price", "brand"])
-    cats = bounded_broadcast(category_parent(category).select(
-        "category_id", "category_name", "parent_category_name"))
+    cats = category_parent(category).select(
+        "category_id", "category_name", "parent_category_name")
     p = p.join(cats, "category_id", "left").drop("category_id")
     joined = (ev.join(u, "event_id", "left").join(p, "event_id", "left")
                 .join(s, "event_id", "left")

@@ -37,7 +37,11 @@ def parsed_records(records: DataFrame) -> DataFrame:
     it runs exactly once per record: Catalyst may otherwise push filters on
     derived columns through the projection and inline the parse into every
     key lookup, parsing the same record many times.
+
+    Of a key that an object repeats, the last value counts; the session is set
+    to parse such objects instead of rejecting them.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = wire.record_text(F.col("value"))
     parsed = F.struct(text.alias("_text"), wire.parse_record(text).alias("_doc"))
     return records.select("*", F.inline(F.array(parsed)))

@@ -88,9 +88,8 @@ def stamp_event_categories(events: DataFrame, current_products: DataFrame,
     """Each event with the category name of its current product (one row per
     matching category row, null when none) and whether it equals the
     category carried on the event."""
-    from cartwheel.operators.dimensions import bounded_broadcast
-    cats = bounded_broadcast(category.select("category_id",
-                                             F.col("category_name").alias("stamped_category")))
+    cats = category.select("category_id",
+                                             F.col("category_name").alias("stamped_category"))
     prod = current_products.select("product_id", "category_id").join(cats, "category_id", "left")
     stamped = events.select("event_id", "product_id", "category").join(
         prod.select("product_id", "stamped_category"), "product_id", "left")

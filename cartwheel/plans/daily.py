@@ -43,6 +43,24 @@ def warehouse_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_warehouse_table(spark, tables.table_path(tables_dir, "dim_product"))
 
 
+CUSTOMERS_PER_REGION = """
+SELECT r.region_id AS REGION_ID, r.country AS COUNTRY, r.state AS STATE, r.city AS CITY, count(u.user_id) AS USERS
+FROM dim_region r LEFT JOIN (
+  SELECT user_id, region_id, row_number() OVER (
+    PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST, version_id DESC) AS newest FROM dim_user) u
+ON u.region_id = r.region_id AND u.newest = 1
+GROUP BY r.region_id, r.country, r.state, r.city
+"""
+
+
+def warehouse_query(spark: SparkSession, tables_dir: str, query: str = CUSTOMERS_PER_REGION) -> DataFrame:
+    """The result of any query over the warehouse's tables, column names
+    lower-cased; by default the number of current customers per region."""
+    for name in ("user", "product", "session", "category", "region"):
+        tables.load_table(spark, tables_dir, f"dim_{name}").createOrReplaceTempView(f"dim_{name}")
+    return tables.read_warehouse_query(spark, query)
+
+
 def recent_events(spark: SparkSession, tables_dir: str,
                   as_of: datetime = config.DEFAULT_AS_OF,
                   lookback: timedelta = config.DEFAULT_LOOKBACK) -> DataFrame:
@@ -60,11 +78,16 @@ def recent_session_totals(spark: SparkSession, tables_dir: str,
 def build_flat_events(spark: SparkSession, tables_dir: str, events: DataFrame,
                       id_columns: list[str] | None = None,
                       run_columns: list[str] | None = None) -> DataFrame:
-    """Join prepared events to the current dimension rows of ``tables_dir``."""
+    """Join prepared events to the current dimension rows of ``tables_dir``.
+
+    The current rows are stored first.  A join to a stored table shuffles both
+    sides by itself, which lets Spark split the tasks of a hot product or user;
+    it can't if one side comes straight from the window that picks the rows.
+    """
     return flat.flat_events(events,
-                            current_users(spark, tables_dir),
-                            current_sessions(spark, tables_dir),
-                            product_hierarchy(spark, tables_dir),
+                            current_users(spark, tables_dir).checkpoint(),
+                            current_sessions(spark, tables_dir).checkpoint(),
+                            product_hierarchy(spark, tables_dir).checkpoint(),
                             id_columns=id_columns, run_columns=run_columns)
 
 
@@ -75,7 +98,7 @@ def flat_customer_events(spark: SparkSession, tables_dir: str,
                          table: str | None = FLAT_TABLE) -> DataFrame:
     """Daily flat table for the run at ``as_of``.
 
-    Writes ``<out_dir>/cust_data/run_date=<date>`` (replacing an earlier run
+    Writes ``<out_dir>/flat_events/run_date=<date>`` (replacing an earlier run
     of that date) and appends the same rows, read back from that folder, to
     the warehouse table, so the joins run once for both sinks.  Returns the
     written rows.
@@ -84,7 +107,7 @@ def flat_customer_events(spark: SparkSession, tables_dir: str,
     run_date = config.utc(as_of).date()
     events = flat.within_lookback(tables.customer_events(spark, tables_dir), as_of, lookback)
     result = build_flat_events(spark, tables_dir, events)
-    folder = sinks.write_run_folder(result, f"{out_dir}/cust_data", run_date)
+    folder = sinks.write_run_folder(result, f"{out_dir}/flat_events", run_date)
     written = spark.read.parquet(folder)
     if table:
         sinks.append_table(written, table, path=config.warehouse_table_dir(spark, table))
@@ -102,7 +125,7 @@ def flat_customer_events_with_region(spark: SparkSession, tables_dir: str,
     events = flat.within_lookback(tables.customer_events(spark, tables_dir), as_of, lookback)
     result = flat.with_region(build_flat_events(spark, tables_dir, events),
                               tables.dim(spark, tables_dir, "region"))
-    folder = sinks.write_run_folder(result, f"{out_dir}/cust_data", run_date)
+    folder = sinks.write_run_folder(result, f"{out_dir}/flat_events", run_date)
     return spark.read.parquet(folder).select("event_id", *flat.FLAT_COLUMNS, *flat.REGION_EXTRA)
 
 
@@ -119,7 +142,7 @@ def flat_customer_events_as_of(spark: SparkSession, tables_dir: str,
                                     tables.dim(spark, tables_dir, "session"),
                                     tables.dim(spark, tables_dir, "product"),
                                     tables.dim(spark, tables_dir, "category"))
-    folder = sinks.write_run_folder(result, f"{out_dir}/cust_data", run_date)
+    folder = sinks.write_run_folder(result, f"{out_dir}/flat_events", run_date)
     return spark.read.parquet(folder).select("event_id", *flat.FLAT_COLUMNS)
 
 
@@ -139,9 +162,11 @@ def backfill_flat_events(spark: SparkSession, tables_dir: str,
 
     Each event is assigned to the one run whose window holds it, session
     totals are scoped to (run date, session), and the result is written
-    with one folder per run date; rerunning replaces only the dates written.
+    with one folder per run date.  Rerunning replaces the folders of the
+    requested dates, also of those without events by now, and leaves other
+    dates alone.  Returns the requested dates.
     """
-    out_dir = out_dir or config.new_run_dir(spark, "backfill_flat_events")
+    out_dir = out_dir or config.job_dir(spark, "backfill_flat_events", tables_dir)
     lo = config.utc(first_run) - timedelta(days=1)
     hi = config.utc(last_run)
     stored = tables.customer_events(spark, tables_dir)
@@ -150,9 +175,14 @@ def backfill_flat_events(spark: SparkSession, tables_dir: str,
         events = events.where(F.col("event_date").between(F.lit(lo.date()), F.lit(hi.date())))
     events = events.withColumn("run_date", run_date_of(F.col("event_timestamp")))
     result = build_flat_events(spark, tables_dir, events, run_columns=["run_date"])
-    sinks.write_flat_parquet(result, f"{out_dir}/cust_data")
-    written = spark.read.parquet(f"{out_dir}/cust_data")
-    return written.select("run_date", "event_id", *flat.FLAT_COLUMNS)
+    dates = [(lo + timedelta(days=n)).date() for n in range(1, (hi - lo).days + 1)]
+    filled = {row.run_date for row in events.select("run_date").distinct().collect()}
+    sinks.write_flat_parquet(result, f"{out_dir}/flat_events")
+    for date in dates:
+        if date not in filled:
+            sinks.write_run_folder(result.drop("run_date").limit(0), f"{out_dir}/flat_events", date)
+    written = spark.read.schema(result.schema).parquet(f"{out_dir}/flat_events")
+    return written.where(F.col("run_date").between(F.lit(dates[0]), F.lit(dates[-1]))).select("run_date", "event_id", *flat.FLAT_COLUMNS)
 
 
 # Plain-SQL statements of the same results over the tables (registered as

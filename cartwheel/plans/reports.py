@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import config
-from cartwheel.operators import activity, customers, funnels, quality, sessions
+from cartwheel.operators import activity, customers, funnels, purchases, quality, sessions
 from cartwheel.plans import daily
 from cartwheel.sources import tables
 
@@ -100,7 +100,7 @@ product_hierarchy AS (
 def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily purchases, units and revenue per category of the current product."""
     return activity.category_daily_revenue(_events(spark, tables_dir),
-                                           daily.product_hierarchy(spark, tables_dir))
+                                           daily.product_hierarchy(spark, tables_dir).checkpoint())
 
 
 CATEGORY_DAILY_REVENUE_SQL = f"""
@@ -116,7 +116,7 @@ WHERE e.event_type = 'purchase' GROUP BY 1, 2, 3
 def region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, buyers and revenue per region of the buyer's current row."""
     return activity.region_revenue(_events(spark, tables_dir),
-                                   daily.current_users(spark, tables_dir),
+                                   daily.current_users(spark, tables_dir).checkpoint(),
                                    tables.dim(spark, tables_dir, "region"))
 
 
@@ -491,7 +491,7 @@ FROM customer_events e WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.pro
 def purchase_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid totals against quantity x current catalogue price."""
     return quality.purchase_price_check(_events(spark, tables_dir),
-                                        daily.current_products(spark, tables_dir))
+                                        daily.current_products(spark, tables_dir).checkpoint())
 
 
 PURCHASE_PRICE_CHECK_SQL = f"""
@@ -509,7 +509,7 @@ WHERE e.event_type = 'purchase' AND e.quantity > 0 AND e.total_price IS NOT NULL
 def stamp_event_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events stamped with their current product's category name."""
     return quality.stamp_event_categories(_events(spark, tables_dir),
-                                          daily.current_products(spark, tables_dir),
+                                          daily.current_products(spark, tables_dir).checkpoint(),
                                           tables.dim(spark, tables_dir, "category"))
 
 
@@ -520,3 +520,75 @@ SELECT e.event_id, e.product_id, e.category, c.category_name AS stamped_category
 FROM customer_events e LEFT JOIN latest_product p ON p.product_id = e.product_id
 LEFT JOIN dim_category c ON c.category_id = p.category_id
 """
+
+
+def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, sessions, buyers and revenue per UTC day."""
+    return activity.daily_kpis(_events(spark, tables_dir))
+
+
+DAILY_KPIS_SQL = """
+WITH e AS (SELECT DISTINCT * EXCLUDE (event_id), CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS d FROM customer_events),
+days AS (SELECT DISTINCT d FROM e),
+firsts AS (SELECT min(d) AS d, user_id FROM e WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT days.d AS event_date, count(DISTINCT user_id) AS active_users,
+  (SELECT count(DISTINCT w.user_id) FROM e w WHERE w.d BETWEEN days.d - 6 AND days.d) AS weekly_users,
+  (SELECT count(*) FROM firsts f WHERE f.d = days.d) AS new_users,
+  count(DISTINCT session_id) AS sessions,
+  count(*) FILTER (event_type = 'purchase') AS purchases,
+  count(DISTINCT user_id) FILTER (event_type = 'purchase') AS buyers,
+  CAST(sum(total_price) FILTER (event_type = 'purchase') AS DECIMAL(22,2)) AS revenue
+FROM days JOIN e ON e.d = days.d GROUP BY days.d
+"""
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in carts, with the customer's address and the product's name and price."""
+    return purchases.abandoned_carts(_events(spark, tables_dir),
+                                     daily.current_users(spark, tables_dir).checkpoint(),
+                                     daily.current_products(spark, tables_dir).checkpoint())
+
+
+ABANDONED_CARTS_SQL = f"""
+WITH {_LATEST},
+carts AS (SELECT user_id, product_id, event_timestamp AS carted_at, session_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, product_id ORDER BY event_timestamp DESC, event_id DESC) AS rn
+  FROM customer_events WHERE event_type = 'add_to_cart' AND user_id IS NOT NULL AND product_id IS NOT NULL) WHERE rn = 1)
+SELECT c.user_id, c.product_id, c.carted_at, c.session_id, u.email, p.product_name, p.price
+FROM carts c LEFT JOIN latest_user u ON u.user_id = c.user_id LEFT JOIN latest_product p ON p.product_id = c.product_id
+WHERE NOT EXISTS (SELECT 1 FROM customer_events b WHERE b.event_type = 'purchase' AND b.user_id = c.user_id
+                  AND b.product_id = c.product_id AND b.event_timestamp >= c.carted_at)
+"""
+
+
+def attribute_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases with the last campaign that brought their buyer."""
+    return purchases.attribute_purchases(_events(spark, tables_dir))
+
+
+ATTRIBUTE_PURCHASES_SQL = """
+WITH t AS (SELECT *, CASE WHEN campaign_code <> '' THEN
+             struct_pack(campaign := campaign_code, id := event_id, at := event_timestamp) END AS touch FROM customer_events),
+c AS (SELECT *, CASE WHEN user_id IS NULL THEN touch ELSE last_value(touch IGNORE NULLS) OVER (
+        PARTITION BY user_id ORDER BY event_timestamp, event_id ROWS UNBOUNDED PRECEDING) END AS credit FROM t)
+SELECT event_id, user_id, campaign_code, total_price, credit.campaign AS credited_campaign,
+       credit.id AS touch_event_id, credit.at AS touched_at
+FROM c WHERE event_type = 'purchase'
+"""
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products with common buyers, and how alike their buyers are."""
+    return purchases.bought_together(_events(spark, tables_dir))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product_id FROM customer_events
+           WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+s AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS shared_buyers
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, shared_buyers, i.buyers AS buyers_a, j.buyers AS buyers_b,
+       shared_buyers / (i.buyers + j.buyers - shared_buyers) AS similarity
+FROM s JOIN n i ON i.product_id = product_a JOIN n j ON j.product_id = product_b
+"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.operators import flat, points
@@ -51,12 +53,15 @@ def backfill_points(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Batch reprocessing of the whole topic into points, one folder per
     event date (a rerun replaces only the dates it writes), rejected records
     to a quarantine."""
-    out_dir = out_dir or config.new_run_dir(spark, "backfill_points")
-    judged = points.judged_records(topic.read_topic(spark, _topic_path(tables_dir)))
-    pts, bad = ingest.shape_judged(judged, points.RECORD_ID)
-    sinks.write_partitioned(pts, f"{out_dir}/points", ["event_date"])
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/points").select("event_date", *ingest.POINT_OUTPUT)
+    out_dir = out_dir or config.job_dir(spark, "backfill_points", tables_dir)
+    judged = points.judged_records(topic.read_topic(spark, _topic_path(tables_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pts, bad = ingest.shape_judged(judged, points.RECORD_ID)
+        sinks.write_partitioned(pts, f"{out_dir}/points", ["event_date"], gather=True)
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        judged.unpersist()
+    return spark.read.schema(pts.schema).parquet(f"{out_dir}/points").select("event_date", *ingest.POINT_OUTPUT)
 
 
 def relay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +73,13 @@ def relay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/topic").select(*relay.FEED_LABELS, "key", "value")
 
 
+def relay_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Relay a folder of landed text files to the topic; returns the records."""
+    run = config.new_run_dir(spark, "relay_files")
+    relay.start_relay(spark, landing, f"{run}/topic", f"{run}/checkpoint", source_fmt="text", labels=[]).awaitTermination()
+    return spark.read.schema("key binary, value binary").parquet(f"{run}/topic")
+
+
 def feed_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed files relayed through the topic and ingested into points,
     each labelled with its feed file and line."""
@@ -89,12 +101,13 @@ def topic_to_flat_events(spark: SparkSession, tables_dir: str,
     run = config.new_run_dir(spark, "topic_to_flat_events")
     paths = ingest.IngestPaths(f"{run}/ingest")
     ingest.run_until_drained(spark, _topic_path(tables_dir), paths)
-    stored = ingest.stored_points(spark, paths, points.RECORD_ID)
-    events = flat.within_lookback(
-        points.points_to_events(stored), as_of, lookback)
+    first_day = (config.utc(as_of) - lookback).date()
+    stored = (ingest.stored_points(spark, paths, points.RECORD_ID, dated=True)
+              .where(F.col("event_date") >= F.lit(first_day)))
+    events = flat.within_lookback(points.points_to_events(stored), as_of, lookback)
     run_date = config.utc(as_of).date()
     result = daily.build_flat_events(spark, tables_dir, events, id_columns=points.RECORD_ID)
-    folder = sinks.write_run_folder(result, f"{run}/cust_data", run_date)
+    folder = sinks.write_run_folder(result, f"{run}/flat_events", run_date)
     return spark.read.parquet(folder).select(*points.RECORD_ID, *flat.FLAT_COLUMNS)
 
 
@@ -104,7 +117,9 @@ def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = live.snapshot(daily.current_users(spark, tables_dir), f"{run}/dims/users")
     sessions = live.snapshot(daily.current_sessions(spark, tables_dir), f"{run}/dims/sessions")
     products = live.snapshot(daily.product_hierarchy(spark, tables_dir), f"{run}/dims/products")
-    records = topic.read_topic(spark, _topic_path(tables_dir), streaming=True)
+    records = topic.read_topic(spark, _topic_path(tables_dir), streaming=True,
+                               max_files_per_trigger=ingest.MAX_FILES_PER_FLUSH,
+                               max_records_per_trigger=ingest.MAX_RECORDS_PER_FLUSH)
     q = live.start_enrich(spark, records, users, sessions, products, f"{run}/out",
                           f"{run}/checkpoint")
     q.awaitTermination()
@@ -115,7 +130,9 @@ def live_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly activity per event type over the topic as a stream with a
     10-minute watermark; returns the windows closed so far."""
     run = config.new_run_dir(spark, "live_activity_stream")
-    records = topic.read_topic(spark, _topic_path(tables_dir), streaming=True)
+    records = topic.read_topic(spark, _topic_path(tables_dir), streaming=True,
+                               max_files_per_trigger=ingest.MAX_FILES_PER_FLUSH,
+                               max_records_per_trigger=ingest.MAX_RECORDS_PER_FLUSH)
     q = live.start_live_activity(spark, records, f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/out")

@@ -8,12 +8,20 @@ partition overwrite), so a retried job never doubles rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      fmt: str = "parquet") -> None:
+                      fmt: str = "parquet", gather: bool = False) -> None:
     """Write ``df`` below ``path``, one folder per value of ``partition_by``,
-    replacing only the folders present in ``df``."""
+    replacing only the folders present in ``df``.
+
+    ``gather`` first brings the rows of a folder together, so the number of
+    files follows the folders and their sizes instead of the number of tasks;
+    Spark splits the rows of a large folder over several tasks.
+    """
+    if gather:
+        df = df.hint("rebalance", *(F.col(name) for name in partition_by))
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
@@ -41,14 +49,17 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet",
 
     ``fmt="jdbc"`` appends through JDBC (``options`` name the database and
     the table is ``dbtable``); any other format appends to a catalog table,
-    created on first use (at ``path`` when given).
+    created on first use.  With a ``path``, the table is registered over what
+    that folder already holds, so a new session whose catalog doesn't know the
+    table appends to the rows of earlier ones.
     """
     writer = df.write.mode("append").format(fmt).options(**(options or {}))
     if fmt == "jdbc":
         writer.option("dbtable", table).save()
         return
-    if path and not df.sparkSession.catalog.tableExists(table):
-        writer = writer.option("path", path)
+    catalog = df.sparkSession.catalog
+    if path and not catalog.tableExists(table):
+        catalog.createTable(table, path=path, source=fmt, schema=df.schema)
     writer.saveAsTable(table)
 
 
@@ -85,8 +96,8 @@ def store_events(events: DataFrame, path: str) -> None:
     """Store events partitioned by UTC ``event_date``, rows of a date sorted
     by time so row-group statistics prune the time filter too; a rerun
     replaces only the dates it writes."""
-    from pyspark.sql import functions as F
     from cartwheel.functions.times import utc_date
     dated = events.withColumn("event_date", utc_date(F.col("event_timestamp")))
-    write_partitioned(dated.repartition("event_date").sortWithinPartitions("event_timestamp"),
+    gathered = dated.hint("rebalance", F.col("event_date"))
+    write_partitioned(gathered.sortWithinPartitions("event_date", "event_timestamp"),
                       path, ["event_date"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_SCHEMA = T.StructType([
@@ -96,22 +97,33 @@ def read_topic(spark: SparkSession, source: str, streaming: bool = False,
 
 
 def read_feed_lines(spark: SparkSession, source: str, streaming: bool = False,
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed event-feed lines (``feed_file``, ``line_no``, ``value``).
 
     Streaming reads pick up new landed files as they arrive; the checkpoint of
     the consuming query remembers which files were read.
     """
     if streaming:
-        return spark.readStream.schema(FEED_SCHEMA).format(fmt).load(_stream_path(source))
+        reader = spark.readStream.schema(FEED_SCHEMA).format(fmt)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.load(_stream_path(source))
     return spark.read.format(fmt).load(source)
 
 
-def read_event_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read raw newline-delimited event feed files as text: one row per line
-    with its file (``feed_file``) and text (``value``).  Streaming reads
-    pick up new files as they land."""
-    from pyspark.sql import functions as F
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.text(_stream_path(path) if streaming else path)
-    return lines.select(F.col("_metadata.file_path").alias("feed_file"), "value")
+def read_event_lines(spark: SparkSession, path: str, streaming: bool = False,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of landed text files: their file (``feed_file``) and their bytes
+    without the line ending (``value``), empty lines included.
+
+    Bytes pass unchanged, a byte-order mark at the start of a file too, which
+    Spark's own text reader would drop.  For that each file is read whole, by
+    one task; landed feed files are small.  Streaming reads pick up new files.
+    """
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # In Latin-1 every byte is one character, so any bytes survive the split.
+    text = F.decode("content", "ISO-8859-1")
+    lines = reader.load(path).select(F.col("path").alias("feed_file"), F.explode(F.split(text, "\r\n|\r|\n")).alias("value"))
+    return lines.select("feed_file", F.encode("value", "ISO-8859-1").alias("value"))

@@ -82,7 +82,7 @@ def batch_writer(paths: IngestPaths, labels: list[str]):
             pts, bad = shape_judged(judged, labels)
             written = pts.count()
             sinks.write_partitioned(pts.withColumn("batch_id", F.lit(batch_id)),
-                                    paths.points, ["event_date", "batch_id"])
+                                    paths.points, ["event_date", "batch_id"], gather=True)
             sinks.write_partitioned(bad.withColumn("batch_id", F.lit(batch_id)),
                                     paths.quarantine, ["batch_id"])
             log = batch.sparkSession.createDataFrame(
@@ -150,13 +150,23 @@ def run_until_drained(spark: SparkSession, source: str, paths: IngestPaths, **kw
         raise query.exception()
 
 
-def stored_points(spark: SparkSession, paths: IngestPaths, labels: list[str] | None = None) -> DataFrame:
-    """Points written so far (``labels`` adds label columns kept in storage)."""
-    return spark.read.parquet(paths.points).select(*(labels or []), *POINT_OUTPUT)
+def stored_points(spark: SparkSession, paths: IngestPaths, labels: list[str] | None = None,
+                  dated: bool = False) -> DataFrame:
+    """Points written so far (``labels`` adds label columns kept in storage,
+    ``dated`` the ``event_date`` of their folder, which filters can prune)."""
+    return _stored(spark, paths.points, 0, labels).select(*(labels or []), *POINT_OUTPUT, *(["event_date"] if dated else []))
 
 
-def stored_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine)
+def stored_quarantine(spark: SparkSession, paths: IngestPaths, labels: list[str] | None = None) -> DataFrame:
+    """Rejected records written so far."""
+    return _stored(spark, paths.quarantine, 1, labels)
+
+
+def _stored(spark: SparkSession, path: str, side: int, labels: list[str] | None) -> DataFrame:
+    """Points (side 0) or quarantine (1), empty if no flush has written any."""
+    known = topic.RELAYED_SCHEMA if set(labels or []) - set(topic.TOPIC_SCHEMA.names) else topic.TOPIC_SCHEMA
+    schema = shape_judged(points.judged_records(spark.createDataFrame([], known)), labels or points.RECORD_ID)[side].schema
+    return spark.read.schema(schema.add("batch_id", "long")).parquet(path)
 
 
 def flush_log(spark: SparkSession, paths: IngestPaths) -> DataFrame:

@@ -18,6 +18,9 @@ from cartwheel.sources import topic
 RELAY_KEY = "data"
 FEED_LABELS = ["feed_file", "line_no"]
 
+# Landed files of one micro-batch when a start finds a backlog.
+MAX_FILES = 1_000
+
 
 def strip_one_cr(value: F.Column) -> F.Column:
     """The line without one trailing carriage return."""
@@ -29,24 +32,35 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.length(strip_one_cr(F.col("value"))) > 0)
 
 
-def to_records(lines: DataFrame, key: str = RELAY_KEY) -> DataFrame:
-    """Feed lines as topic records labelled with their file and line."""
+def to_records(lines: DataFrame, key: str = RELAY_KEY, labels: list[str] = FEED_LABELS) -> DataFrame:
+    """Feed lines as topic records with their labels, by default file and line."""
     return drop_blank_lines(lines).select(
-        *FEED_LABELS,
+        *labels,
         F.encode(F.lit(key), "UTF-8").alias("key"),
         F.encode(strip_one_cr(F.col("value")), "UTF-8").alias("value"))
 
 
 def start_relay(spark: SparkSession, source: str, sink: str, checkpoint: str,
                 available_now: bool = True, sink_fmt: str = "parquet",
-                sink_options: dict | None = None) -> StreamingQuery:
+                sink_options: dict | None = None, source_fmt: str = "parquet",
+                labels: list[str] | None = None, max_files_per_trigger: int | None = MAX_FILES) -> StreamingQuery:
     """Start relaying landed feed files to the topic.
 
+    ``source_fmt="text"`` reads a folder of text files line by line; lines then
+    have the label ``feed_file`` only.  ``labels`` chooses those to keep.  A
+    micro-batch takes at most ``max_files_per_trigger`` files.
+
     ``sink_fmt="kafka"`` publishes to the topic named by ``sink`` (labels
     are dropped, as a Kafka record carries only key and value); otherwise
     records are landed as files with an exactly-once file sink.
     """
-    records = to_records(topic.read_feed_lines(spark, source, streaming=True))
+    if source_fmt == "text":
+        lines = topic.read_event_lines(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+        records = lines.where(F.length("value") > 0).select(
+            *(["feed_file"] if labels is None else labels), F.encode(F.lit(RELAY_KEY), "UTF-8").alias("key"), "value")
+    else:
+        lines = topic.read_feed_lines(spark, source, streaming=True, fmt=source_fmt, max_files_per_trigger=max_files_per_trigger)
+        records = to_records(lines, labels=FEED_LABELS if labels is None else labels)
     writer = records.writeStream.option("checkpointLocation", checkpoint)
     if sink_fmt == "kafka":
         writer = (records.select("key", "value").writeStream.format("kafka")

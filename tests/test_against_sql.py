@@ -48,6 +48,12 @@ CASES = [
     ("unmatched_dimension_keys", reports.unmatched_dimension_keys,
      reports.UNMATCHED_DIMENSION_KEYS_SQL),
     ("purchase_price_check", reports.purchase_price_check, reports.PURCHASE_PRICE_CHECK_SQL),
+    ("read_warehouse_query", daily.warehouse_query, daily.CUSTOMERS_PER_REGION.replace("REGION_ID", "region_id")
+     .replace("COUNTRY", "country").replace("STATE", "state").replace("CITY", "city").replace("USERS", "users")),
+    ("daily_kpis", reports.daily_kpis, reports.DAILY_KPIS_SQL),
+    ("abandoned_carts", reports.abandoned_carts, reports.ABANDONED_CARTS_SQL),
+    ("attribute_purchases", reports.attribute_purchases, reports.ATTRIBUTE_PURCHASES_SQL),
+    ("bought_together", reports.bought_together, reports.BOUGHT_TOGETHER_SQL),
     ("stamp_event_categories", reports.stamp_event_categories, reports.STAMP_EVENT_CATEGORIES_SQL),
 ]
 

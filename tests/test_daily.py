@@ -2,6 +2,7 @@
 boundary rule, plus laws of the dimension views."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ def test_rerun_replaces_run_date(spark, tables_dir, scratch):
     first = daily.flat_customer_events(spark, tables_dir, out_dir=scratch, table=None).count()
     again = daily.flat_customer_events(spark, tables_dir, out_dir=scratch, table=None).count()
     assert first == again
-    assert spark.read.parquet(f"{scratch}/cust_data").count() == first
+    assert spark.read.parquet(f"{scratch}/flat_events").count() == first
 
 
 def test_sessions_land_in_one_partition(spark, tables_dir):
@@ -162,11 +163,54 @@ def test_backfill_rerun_of_one_date_leaves_others(spark, small_tables_dir, scrat
     again = daily.backfill_flat_events(spark, small_tables_dir, first_run=date(2024, 10, 15),
                                        last_run=date(2024, 10, 15), out_dir=scratch)
     after = {r.run_date: r["count"] for r in again.groupBy("run_date").count().collect()}
-    assert after == before
-    total = spark.read.parquet(f"{scratch}/cust_data").count()
+    assert after == {date(2024, 10, 15): before[date(2024, 10, 15)]}
+    total = spark.read.parquet(f"{scratch}/flat_events").count()
     assert total == sum(before.values())
 
 
+def test_backfill_clears_a_date_whose_events_were_withdrawn(spark, small_tables_dir, tmp_path):
+    from datetime import date
+    for source in Path(small_tables_dir).glob("dim_*.parquet"):
+        (tmp_path / source.name).symlink_to(source)
+    events = spark.read.parquet(f"{small_tables_dir}/customer_events.parquet").where("event_timestamp > '2024-10-13'")
+    events.write.parquet(f"{tmp_path}/customer_events.parquet")
+    rebuild = lambda first, last: {r.run_date for r in daily.backfill_flat_events(
+        spark, str(tmp_path), first_run=date(2024, 10, first), last_run=date(2024, 10, last)).collect()}
+    assert rebuild(15, 17) == {date(2024, 10, 15), date(2024, 10, 16), date(2024, 10, 17)}
+    events.where("event_timestamp <= '2024-10-15' or event_timestamp > '2024-10-16'").write.mode("overwrite").parquet(
+        f"{tmp_path}/customer_events.parquet")
+    assert rebuild(16, 16) == set()
+    assert rebuild(15, 17) == {date(2024, 10, 15), date(2024, 10, 17)}
+
+
+def test_append_keeps_rows_that_an_earlier_session_stored(spark, tmp_path):
+    from cartwheel.sources.sinks import append_table
+    rows = spark.range(3)
+    append_table(rows, "kept_rows", path=f"{tmp_path}/kept_rows")
+    # A new session with an in-memory catalog doesn't know the table; its folder stays.
+    spark.sql("DROP TABLE kept_rows")
+    append_table(rows, "kept_rows", path=f"{tmp_path}/kept_rows")
+    assert spark.table("kept_rows").count() == 6
+    spark.sql("DROP TABLE kept_rows")
+
+
+def test_hot_product_join_can_be_split(spark, small_tables_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        events = spark.read.parquet(f"{small_tables_dir}/customer_events.parquet").repartition(16)
+        result = daily.build_flat_events(spark, small_tables_dir, events)
+        result.collect()
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_command_line_runner_knows_every_job():
     from cartwheel.__main__ import JOBS
     assert len(JOBS) == 59
@@ -181,7 +225,7 @@ def test_warehouse_append_gets_the_same_rows(spark, small_tables_dir, scratch):
     assert spark.table(table).count() == n
     daily.flat_customer_events(spark, small_tables_dir, out_dir=scratch, table=table)
     assert spark.table(table).count() == 2 * n
-    assert spark.read.parquet(f"{scratch}/cust_data").count() == n
+    assert spark.read.parquet(f"{scratch}/flat_events").count() == n
 
 
 def test_as_of_versions_brute_force(spark, tables_dir):
