@@ -120,10 +120,11 @@ def read_event_lines(spark: SparkSession, path: str, streaming: bool = False,
     Spark's own text reader would drop.  For that each file is read whole, by
     one task; landed feed files are small.  Streaming reads pick up new files.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # In Latin-1 every byte is one character, so any bytes survive the split.
-    text = F.decode("content", "ISO-8859-1")
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), "(\r\n|\r|\n)\\z", "")
     lines = reader.load(path).select(F.col("path").alias("feed_file"), F.explode(F.split(text, "\r\n|\r|\n")).alias("value"))
     return lines.select("feed_file", F.encode("value", "ISO-8859-1").alias("value"))

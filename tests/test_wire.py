@@ -184,6 +184,17 @@ def test_read_event_lines(spark, scratch):
     assert lines.where(F.col("feed_file").endswith("app-00.jsonl")).count() == 3
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    # Made-up records.
+    good = ('{"user_id": "u000000001", "session_id": "session_000000001_1001", "campaign_code": null, "action_type": "view", '
+            '"product_id": "p00000001", "category": "Toys", "timestamp": "2024-10-05T10:00:00Z"%s}')
+    values = [good % "", good % ', "user_id": "u000000002"', good % ', "timestamp": "no time"']
+    records = spark.createDataFrame([(0, i, bytearray(v.encode())) for i, v in enumerate(values)], "partition int, offset bigint, value binary")
+    judged = points.judged_records(records)
+    assert [r.reason for r in judged.orderBy("offset").collect()] == [wire_model.reason(v.encode()) for v in values]
+    assert [r.user_id for r in points.decode_valid(judged).orderBy("offset").collect()] == ["u000000001", "u000000002"]
+
+
 def test_late_arrivals_by_run_brute_force(spark, tables_dir):
     from collections import defaultdict
     from datetime import datetime, timedelta, timezone
