@@ -30,8 +30,8 @@ from cartwheel.llm.words import Texts, blocks, range_hashes, sliding
 #: Bytes of a repeated string, and of the grams by which suffixes are picked.
 LENGTH, GRAM = 200, 100
 
-#: Bytes of text that a task sorts at once, unless one gram has more.
-SORTED = 16 << 20
+#: Bytes of text that a task looks through at once, unless one text has more, and that it sorts at once, unless one gram has.
+SEARCHED, SORTED = 512 << 10, 4 << 20
 
 
 def pieces(texts: Texts, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +154,7 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
     """
     def grams_of(column: pa.Array) -> list[pa.Array]:
         made = []
-        for block in blocks(column):
+        for block in blocks(column, SEARCHED):
             first, _, place = pieces(block, length, gram)
             made.append(lists(range_hashes(block.data, place, place + gram).view(np.int64), np.searchsorted(first, block.offsets)))
         return [stacked(made, pa.list_(pa.int64()))]
@@ -166,7 +166,7 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).to_numpy()
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), SEARCHED):
                 first, count, place = pieces(block, length, gram)
                 values = range_hashes(block.data, place, place + gram)
                 kept = is_set(several.value, values)

@@ -52,8 +52,8 @@ class Words:
     bounds: np.ndarray
 
 
-def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
-    """The texts of an Arrow column in blocks; null counts as empty."""
+def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[Texts]:
+    """The texts of an Arrow column in blocks of about `size` bytes; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -64,7 +64,7 @@ def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(column))
         yield Texts(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
