@@ -17,7 +17,7 @@ from cartwheel.llm import decontamination, jaccard_join, language_id, mixing, se
 from cartwheel.sources.tables import load_table
 
 #: Probability of its likeliest language below which a document is rejected.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def in_known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
