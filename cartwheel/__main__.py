@@ -22,7 +22,7 @@ JOBS = {
         (daily, ["flat_customer_events", "flat_customer_events_with_region",
                  "backfill_flat_events", "flat_customer_events_as_of", "recent_events", "recent_session_totals",
                  "current_users", "current_products", "current_sessions", "product_hierarchy",
-                 "warehouse_products"]),
+                 "warehouse_products", "warehouse_query"]),
         (reports, ["live_activity", "live_activity_sliding", "active_users_approx",
                    "campaign_revenue", "payment_method_mix", "category_daily_revenue",
                    "region_revenue", "profile_events", "session_conversion_by_hour",
@@ -32,7 +32,8 @@ JOBS = {
                    "retention_cohorts", "retention_weekly_visits", "churn_features",
                    "churn_scores", "churn_model_evaluation", "duplicate_events",
                    "malformed_ids", "unmatched_dimension_keys", "purchase_price_check",
-                   "stamp_event_categories"]),
+                   "stamp_event_categories", "daily_kpis", "abandoned_carts", "attribute_purchases",
+                   "bought_together"]),
         (wire, ["validate_topic_records", "rejection_summary", "decode_events", "to_points",
                 "points_to_events", "export_line_protocol", "arrival_lag_hourly",
                 "late_arrivals_by_run", "upsert_points", "publish_events"]),
