@@ -5,8 +5,8 @@ with a row of the k-th type strictly after the first row that reached step
 k - 1 (session order: event time, then event id).  Any product counts.  The
 default steps are the shop's view -> cart -> purchase.
 
-Each step is a grouped minimum per session joined to the next step's rows,
-so a long session is reduced map-side instead of being held in one window.
+Steps are grouped minimums and maximums per session, so a long session is
+reduced map-side instead of being held in one window.
 """
 
 from __future__ import annotations
@@ -21,22 +21,24 @@ DEFAULT_STEPS = ["view", "add_to_cart", "purchase"]
 
 
 def session_steps(events: DataFrame, steps: list[str] | None = None) -> DataFrame:
-    """One row per session with flags ``reached_1`` .. ``reached_n``."""
+    """One row per session with flags ``reached_1`` .. ``reached_n``.
+
+    One aggregation finds the first row of the first step and the last row of
+    the last one.  Only steps between them need the session's rows again.
+    """
     steps = steps or DEFAULT_STEPS
+    n = len(steps)
     ev = in_sessions(events).select("session_id", "event_type", position().alias("pos"))
-    result = ev.select("session_id").distinct()
-    previous = None
-    for i, step in enumerate(steps, start=1):
-        rows = ev.where(is_type("event_type", step))
-        if previous is not None:
-            rows = rows.join(previous, "session_id").where(F.col("pos") > F.col("_prev"))
-        first = rows.groupBy("session_id").agg(F.min("pos").alias("_prev"))
-        result = result.join(first.select("session_id", F.lit(True).alias(f"reached_{i}")),
-                             "session_id", "left")
-        previous = first
-    return result.select("session_id",
-                         *[F.coalesce(F.col(f"reached_{i}"), F.lit(False)).alias(f"reached_{i}")
-                           for i in range(1, len(steps) + 1)])
+    of_step = lambda i: F.when(is_type("event_type", steps[i - 1]), F.col("pos"))
+    result = ev.groupBy("session_id").agg(F.min(of_step(1)).alias("at_1"), F.max(of_step(n)).alias("last"))
+    for i in range(2, n):
+        begun = result.where(F.col(f"at_{i - 1}").isNotNull()).select("session_id", F.col(f"at_{i - 1}").alias("before"))
+        reached = (ev.where(is_type("event_type", steps[i - 1])).join(begun, "session_id").where(F.col("pos") > F.col("before"))
+                   .groupBy("session_id").agg(F.min("pos").alias(f"at_{i}")))
+        result = result.join(reached, "session_id", "left")
+    flags = [F.col(f"at_{i}").isNotNull().alias(f"reached_{i}") for i in range(1, n)]
+    last = F.col("last") > F.col(f"at_{n - 1}") if n > 1 else F.col("at_1").isNotNull()
+    return result.select("session_id", *flags, F.coalesce(last, F.lit(False)).alias(f"reached_{n}"))
 
 
 def funnel_rows(steps_df: DataFrame, group: list[str] | None = None,

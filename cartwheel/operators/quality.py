@@ -48,13 +48,14 @@ def malformed_ids(events: DataFrame) -> DataFrame:
 
 def unmatched_keys(events: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
     """Events whose ``key`` is null or has no row in ``dimension``: row count
-    and distinct non-null keys.  A left anti join keeps null keys (they match
-    nothing) and the adaptive skew rule splits a hot key's partition."""
-    keys = dimension.select(key).distinct()
-    missing = events.select(key).join(keys, key, "left_anti")
+    and distinct non-null keys.  Events are counted per key first, so a hot key
+    is one row in the join; a left anti join keeps the null key, which matches
+    nothing."""
+    counted = events.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    missing = counted.join(dimension.select(key).distinct(), key, "left_anti")
     return missing.agg(F.lit(name).alias("dimension"),
-                       F.count(F.lit(1)).alias("events"),
-                       F.countDistinct(key).alias("distinct_keys"))
+                       F.coalesce(F.sum("n"), F.lit(0)).alias("events"),
+                       F.count(key).alias("distinct_keys"))
 
 
 def unmatched_dimension_keys(events: DataFrame, users: DataFrame, sessions: DataFrame,

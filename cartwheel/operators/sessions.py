@@ -192,7 +192,7 @@ def session_facts(events: DataFrame, current_sessions: DataFrame) -> DataFrame:
                     "events", "views", "carts", "purchases", "revenue", "device_type"))
 
 
-def audit_sessions(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def audit_sessions(events: DataFrame) -> DataFrame:
     """Per-session counts of journeys that break the shop's session rules.
 
     * ``first_not_view``: the first row is not a view (null counts as not);
@@ -202,22 +202,27 @@ def audit_sessions(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Dat
     * ``distinct_users`` / ``distinct_campaigns``: distinct values (for
       campaigns null counts as one value and '' as another).
     """
-    rows = with_journey_state(
-        events.select("event_id", "session_id", "user_id", "event_type", "product_id",
-                      "campaign_code", "event_timestamp"), chunk_seconds)
-    pid = F.col("product_id")
-    viewed = F.coalesce(F.array_contains("viewed_before", pid), F.lit(False))
-    carted = F.coalesce(F.array_contains("carted_before", pid), F.lit(False))
-    any_cart = F.size("carted_before") > 0
-    cart_no_view = is_type("event_type", "add_to_cart") & ~viewed
-    outside = is_type("event_type", "purchase") & F.when(any_cart, ~carted).otherwise(~viewed)
+    rows = in_sessions(events).select("session_id", "user_id", "event_type", "product_id", "campaign_code",
+                                      position().alias("pos"))
     campaign_key = F.when(F.col("campaign_code").isNull(), F.lit("N")).otherwise(
         F.concat(F.lit("V"), F.col("campaign_code")))
-    return (rows.groupBy("session_id")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.min_by(F.coalesce(F.col("event_type") != "view", F.lit(True)),
-                          position()).alias("first_not_view"),
-                 F.count_if(cart_no_view).alias("cart_without_view"),
-                 F.count_if(outside).alias("purchase_outside"),
-                 F.countDistinct("user_id").alias("distinct_users"),
-                 F.countDistinct(campaign_key).alias("distinct_campaigns")))
+    whole = (rows.groupBy("session_id")
+             .agg(F.count(F.lit(1)).alias("events"),
+                  F.min_by(F.coalesce(F.col("event_type") != "view", F.lit(True)), "pos").alias("first_not_view"),
+                  F.countDistinct("user_id").alias("distinct_users"),
+                  F.countDistinct(campaign_key).alias("distinct_campaigns")))
+    # Each cart and purchase row is held against the first view and the first cart row of its product.
+    cart = is_type("event_type", "add_to_cart")
+    firsts = (rows.where(F.col("product_id").isNotNull()).groupBy("session_id", "product_id")
+              .agg(F.min(F.when(is_type("event_type", "view"), F.col("pos"))).alias("viewed"),
+                   F.min(F.when(cart, F.col("pos"))).alias("carted")))
+    any_cart = firsts.groupBy("session_id").agg(F.min("carted").alias("any_carted"))
+    earlier = lambda name: F.coalesce(F.col(name) < F.col("pos"), F.lit(False))
+    outside = is_type("event_type", "purchase") & F.when(earlier("any_carted"), ~earlier("carted")).otherwise(~earlier("viewed"))
+    broken = (rows.where(cart | is_type("event_type", "purchase")).drop("user_id", "campaign_code")
+              .join(firsts, ["session_id", "product_id"], "left").join(any_cart, "session_id", "left")
+              .groupBy("session_id").agg(F.count_if(cart & ~earlier("viewed")).alias("cart_without_view"),
+                                         F.count_if(outside).alias("purchase_outside")))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("cart_without_view", "purchase_outside")]
+    return whole.join(broken, "session_id", "left").select(
+        "session_id", "events", "first_not_view", *counts, "distinct_users", "distinct_campaigns")

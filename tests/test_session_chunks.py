@@ -28,4 +28,4 @@ def test_event_gaps_any_chunk(spark, small_tables_dir, con, chunk_seconds):
 
 def test_audit_small_chunks(spark, small_tables_dir, con):
     events = tables.customer_events(spark, small_tables_dir)
-    assert_same(sessions.audit_sessions(events, 60), con, reports.AUDIT_SESSIONS_SQL)
+    assert_same(sessions.audit_sessions(events), con, reports.AUDIT_SESSIONS_SQL)
