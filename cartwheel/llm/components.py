@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
+
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first())
@@ -21,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of its component. Rounds are kept in the checkpoint folder.
     """
     edges = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+             .distinct().transform(stored))
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -32,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "a")
         smaller = (smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
                    .unionByName(least.select("a", F.col("least").alias("b"))))
-        edges = smaller.where("a != b").distinct().checkpoint()
+        edges = smaller.where("a != b").distinct().transform(stored)
         if (now := _state(edges)) == state:
             break
         state = now

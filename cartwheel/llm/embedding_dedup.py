@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
 from cartwheel.llm.batches import map_column
 from cartwheel.llm.components import connected_components, local_roots
 
@@ -132,7 +133,7 @@ def linked_embeddings(vectors: DataFrame, key: str = "vec_id", column: str = "em
     rows = vectors.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(column).alias("vector"))
     rows = rows.withColumn("node", F.when(usable, F.xxhash64("label", "vector")))
     nodes = (rows.where("node is not null").groupBy("node").agg(
-        F.first("vector").alias("vector"), F.xxhash64(F.first("label")).alias("label"), F.count("*").alias("copies")).checkpoint())
+        F.first("vector").alias("vector"), F.xxhash64(F.first("label")).alias("label"), F.count("*").alias("copies")).transform(stored))
 
     def look_up(column: pa.Array) -> list[pa.Array]:
         sizes = np.diff(column.offsets.to_numpy())
@@ -164,7 +165,7 @@ def linked_embeddings(vectors: DataFrame, key: str = "vec_id", column: str = "em
             .drop("n_own", "n_asked"))
     kind = nodes.schema["node"].dataType.simpleString()
     found = (grid.join(nodes.select("node", "vector", "copies"), "node").groupBy("bucket", "row", "column")
-             .applyInArrow(_linker(cosine, probes, hashes), f"node {kind}, links bigint, root {kind}").checkpoint())
+             .applyInArrow(_linker(cosine, probes, hashes), f"node {kind}, links bigint, root {kind}").transform(stored))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     placed = (nodes.select("node", "copies").join(links, "node", "left")

@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
 from cartwheel.llm.batches import lists, map_column, stacked
 from cartwheel.llm.bits import TABLE_BITS, is_set
 from cartwheel.llm.components import connected_components, local_roots
@@ -227,9 +228,9 @@ def _compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     links found in groups, and those pairs.
     """
     sizes = groups.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
-    apart = groups.join(sizes.where("x < y").select("entry", "size"), "entry").checkpoint()
+    apart = groups.join(sizes.where("x < y").select("entry", "size"), "entry").transform(stored)
     largest = Window.partitionBy("set").orderBy(F.desc("size"), "entry")
-    chosen = apart.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= WHOLE_GROUPS).select("set", "entry", "size").checkpoint()
+    chosen = apart.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= WHOLE_GROUPS).select("set", "entry", "size").transform(stored)
 
     # A group is split into blocks, and each task compares two of them.
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -256,7 +257,7 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Components of the distinct sets (set, n_shingles, entries, shingles), as (id, component)."""
     entries = sets.select("set", "n_shingles", F.explode("entries").alias("entry"))
     several = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
-    entries = entries.join(several, "entry", "left_semi").checkpoint()
+    entries = entries.join(several, "entry", "left_semi").transform(stored)
     groups, links = entries.withColumn("component", F.col("set")), None
     for turn in range(ROUNDS):
         met = _met_at_centre(groups, turn)
@@ -264,7 +265,7 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         pairs = (met.where((F.col("component") != F.col("other_component")) & near)
                  .select(F.col("set").alias("a"), F.col("other").alias("b")).distinct())
         found = _similar(pairs, sets, percent)
-        links = (links.unionByName(found) if links else found).checkpoint()
+        links = (links.unionByName(found) if links else found).transform(stored)
         components = connected_components(links)
         groups = (entries.join(components, entries["set"] == components["id"], "left")
                   .select(entries["*"], F.coalesce("component", "set").alias("component")))
@@ -309,7 +310,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "
             .persist(StorageLevel.MEMORY_AND_DISK))
     components = _linked_sets(sets, percent)
     sets.unpersist()
-    placed = (described.select("key", "n_shingles", "set").checkpoint().join(components, F.col("set") == F.col("id"), "left")
+    placed = (described.select("key", "n_shingles", "set").transform(stored).join(components, F.col("set") == F.col("id"), "left")
               .select("key", "n_shingles", F.coalesce("component", "set").alias("component")))
     least = placed.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("component_id"))
     return (placed.join(least, "component", "left")

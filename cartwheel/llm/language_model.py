@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
 from cartwheel.llm import gru
 from cartwheel.llm.batches import lists, map_column, stacked, sum_over_tasks
 from cartwheel.llm.words import blocks, words_of
@@ -146,7 +147,7 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], key:
     separates words, and A-Z count as a-z. Null texts count as empty ones,
     which have only an end. Without training documents, all words are unknown.
     """
-    counts = count_words(training, column).checkpoint()
+    counts = count_words(training, column).transform(stored)
     model = train(training, counts, key, column)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -166,7 +167,7 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], key:
 
     scored = (map_column(documents, keep, column, score,
                          "n_tokens bigint, _logs double, _other_logs double, _others bigint, _known bigint, _likely double, _rare array<bigint>")
-              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+              .withColumn("_row", F.monotonically_increasing_id()).transform(stored))
     rare = (scored.select("_row", F.explode("_rare").alias("word")).join(counts, "word", "left")
             .groupBy("_row").agg(F.sum(F.log10(F.coalesce("count", F.lit(0)) + EXTRA)).alias("_rare_logs"), F.count("count").alias("_rare_known")))
     base = float(np.log10(model.total + EXTRA * (model.distinct + 1)))

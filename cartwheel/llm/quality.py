@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
 from cartwheel.llm.batches import map_column, sum_over_tasks
 from cartwheel.llm.words import ALPHANUMERIC, Words, blocks, mixed, words_of
 
@@ -152,7 +153,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, keep: list[str], key:
     score of a text without tokens. With labels of one value only, or none, the
     score is that value, or 0.5.
     """
-    vectors = document_vectors(documents, keep, column).checkpoint()
+    vectors = document_vectors(documents, keep, column).transform(stored)
     truth = labels.select(F.col(key), F.col(label).cast("int").alias("_label")).where("_label in (0, 1)").distinct()
     drawn = (vectors.join(truth, key).select("vector", "_label", F.xxhash64(key).alias("order"))
              .orderBy("order", "vector", "_label").limit(sample).collect())

@@ -8,11 +8,10 @@ near duplicates of each other.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.config import new_run_dir
 from cartwheel.llm import decontamination, jaccard_join, language_id, mixing, sentence_dedup
 from cartwheel.sources.tables import load_table
 
@@ -67,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the stored documents. Each stage's result is a table in the shared checkpoint folder."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/corpus-{uuid.uuid4()}"
+    folder = new_run_dir(spark, "corpus")
     documents = load_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         stage(spark, documents, tables_dir).write.parquet(f"{folder}/{name}")
