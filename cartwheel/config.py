@@ -53,6 +53,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stored(df):
+    """The rows of ``df``, kept in the shared work folder.
+
+    Later steps read them there instead of computing them again, also after
+    executors are lost.  Use it as ``df.transform(stored)``.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared work folder for one run of ``job``."""
     stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")

@@ -85,9 +85,9 @@ def build_flat_events(spark: SparkSession, tables_dir: str, events: DataFrame,
     it can't if one side comes straight from the window that picks the rows.
     """
     return flat.flat_events(events,
-                            current_users(spark, tables_dir).checkpoint(),
-                            current_sessions(spark, tables_dir).checkpoint(),
-                            product_hierarchy(spark, tables_dir).checkpoint(),
+                            current_users(spark, tables_dir).transform(config.stored),
+                            current_sessions(spark, tables_dir).transform(config.stored),
+                            product_hierarchy(spark, tables_dir).transform(config.stored),
                             id_columns=id_columns, run_columns=run_columns)
 
 

@@ -100,7 +100,7 @@ product_hierarchy AS (
 def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily purchases, units and revenue per category of the current product."""
     return activity.category_daily_revenue(_events(spark, tables_dir),
-                                           daily.product_hierarchy(spark, tables_dir).checkpoint())
+                                           daily.product_hierarchy(spark, tables_dir).transform(config.stored))
 
 
 CATEGORY_DAILY_REVENUE_SQL = f"""
@@ -116,7 +116,7 @@ WHERE e.event_type = 'purchase' GROUP BY 1, 2, 3
 def region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, buyers and revenue per region of the buyer's current row."""
     return activity.region_revenue(_events(spark, tables_dir),
-                                   daily.current_users(spark, tables_dir).checkpoint(),
+                                   daily.current_users(spark, tables_dir).transform(config.stored),
                                    tables.dim(spark, tables_dir, "region"))
 
 
@@ -491,7 +491,7 @@ FROM customer_events e WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.pro
 def purchase_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid totals against quantity x current catalogue price."""
     return quality.purchase_price_check(_events(spark, tables_dir),
-                                        daily.current_products(spark, tables_dir).checkpoint())
+                                        daily.current_products(spark, tables_dir).transform(config.stored))
 
 
 PURCHASE_PRICE_CHECK_SQL = f"""
@@ -509,7 +509,7 @@ WHERE e.event_type = 'purchase' AND e.quantity > 0 AND e.total_price IS NOT NULL
 def stamp_event_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events stamped with their current product's category name."""
     return quality.stamp_event_categories(_events(spark, tables_dir),
-                                          daily.current_products(spark, tables_dir).checkpoint(),
+                                          daily.current_products(spark, tables_dir).transform(config.stored),
                                           tables.dim(spark, tables_dir, "category"))
 
 
@@ -545,8 +545,8 @@ FROM days JOIN e ON e.d = days.d GROUP BY days.d
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products left in carts, with the customer's address and the product's name and price."""
     return purchases.abandoned_carts(_events(spark, tables_dir),
-                                     daily.current_users(spark, tables_dir).checkpoint(),
-                                     daily.current_products(spark, tables_dir).checkpoint())
+                                     daily.current_users(spark, tables_dir).transform(config.stored),
+                                     daily.current_products(spark, tables_dir).transform(config.stored))
 
 
 ABANDONED_CARTS_SQL = f"""
