@@ -65,6 +65,6 @@ def sum_over_tasks(rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], n
                                          names=["part", "sums"])
 
     result = np.zeros(size)
-    for row in rows.mapInArrow(gather, schema).repartition(parts, "part").mapInArrow(add, schema).toLocalIterator():
+    for row in rows.mapInArrow(gather, schema).repartition(parts, "part").mapInArrow(add, schema).collect():
         result[edges[row.part] : edges[row.part + 1]] += np.frombuffer(row.sums)
     return result

@@ -24,6 +24,6 @@ def bit_table(rows: DataFrame, column: str, bits: int = TABLE_BITS) -> np.ndarra
     slot = F.shiftrightunsigned(column, 64 - bits) + 1
     maps = rows.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     table = np.zeros((1 << bits) // 8, np.uint8)
-    for row in maps.toLocalIterator():
+    for row in maps.collect():
         table[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return table

@@ -116,7 +116,7 @@ def _count_shingles(documents: DataFrame, column: str, size: int) -> tuple[np.nd
              .groupBy("part").applyInArrow(mark, "part int, shared binary, frequent binary"))
     shared, frequent = (np.zeros((1 << TABLE_BITS) // 8, np.uint8) for _ in range(2))
     # At most two tables of fixed size.
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         at = row.part * width // 8
         shared[at : at + width // 8] = np.frombuffer(row.shared, np.uint8)
         frequent[at : at + width // 8] = np.frombuffer(row.frequent, np.uint8)

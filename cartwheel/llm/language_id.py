@@ -9,6 +9,7 @@ their mean over the words gives the document's.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,7 +156,7 @@ def _classify(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def train(documents: DataFrame, key: str = "doc_id", column: str = "text", language: str = "lang", sample: int = SAMPLE) -> Model:
     """A model of the labelled documents, from about `sample` whole ones of each language, drawn by their key and text.
 
-    Documents without text or language are left out. At most twice the sample is read to the driver.
+    Documents without text or language are left out. One task fits the model, to twice the sample at most.
     """
     labelled = documents.where(F.col(column).isNotNull() & F.col(language).isNotNull())
     counts = {row[0]: row[1] for row in labelled.groupBy(language).count().collect()}
@@ -163,8 +164,16 @@ def train(documents: DataFrame, key: str = "doc_id", column: str = "text", langu
         return Model([], np.zeros((SLOTS, 0), np.float32), np.zeros((0, 0)))
     share = F.element_at(F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, sample / n))), F.col(language))
     drawn = labelled.where(F.pmod(F.xxhash64(key, column), F.lit(1 << 30)) < share * (1 << 30))
-    rows = drawn.select(column, language).limit(2 * sample * len(counts)).collect()
-    return fit(sorted((row[0], row[1]) for row in rows))
+
+    def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(sorted(pair for batch in batches for pair in zip(*(x.to_pylist() for x in batch.columns))))
+        yield pa.RecordBatch.from_arrays([pa.array([model.languages], pa.list_(pa.string())), pa.array([model.weights.tobytes()]),
+                                          pa.array([model.transitions.tobytes()])], names=["languages", "weights", "transitions"])
+
+    kind = "languages array<string>, weights binary, transitions binary"
+    row = drawn.select(column, language).limit(2 * sample * len(counts)).coalesce(1).mapInArrow(fit_rows, kind).first()
+    k = len(row.languages)
+    return Model(row.languages, np.frombuffer(row.weights, np.float32).reshape(SLOTS, k), np.frombuffer(row.transitions).reshape(k, k))
 
 
 def identify(documents: DataFrame, model: Model, keep: list[str], column: str = "text") -> DataFrame:
