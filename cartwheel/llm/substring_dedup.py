@@ -11,7 +11,8 @@ one partition, so nothing has to be compared across partitions. There they are
 sorted by multikey quicksort, one machine word after another, in which only
 suffixes that are still equal to a neighbour take part. What is left after
 `length` bytes is repeated. Neighbouring suffixes travel as one piece of text,
-and equal pieces as one.
+and equal pieces as one. Around a gram whose pieces are all equal, every suffix
+is repeated, and only the pieces' places travel.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
 from cartwheel.llm.batches import lists, map_column, stacked
 from cartwheel.llm.bits import TABLE_BITS, bit_table, is_set
 from cartwheel.llm.words import Texts, blocks, range_hashes, sliding
@@ -105,16 +107,19 @@ def _sort_suffixes(length: int):
         """Repeated stretches of the texts that the pieces come from."""
         texts = rows["piece"].combine_chunks()
         ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-        data, ends = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
         names, starts = rows["names"].combine_chunks(), rows["starts"].combine_chunks()
         places = np.diff(names.offsets.to_numpy())
         # Equal pieces of several tasks are sorted once.
-        _, first, same = np.unique(range_hashes(data, ends[:-1], ends[1:]), return_index=True, return_inverse=True)
+        _, first, same = np.unique(rows["hash"].to_numpy(), return_index=True, return_inverse=True)
         copies = np.bincount(same, places)
-        count = np.diff(ends)[first] - length + 1
+        count = rows["suffixes"].to_numpy()[first]
         owner = np.repeat(np.arange(len(first)), count)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        found = repeated(data, ends[first][owner] + offset, length) | (copies[owner] > 1)
+        found = copies[owner] > 1
+        sorted_here = (np.diff(ends)[first] > 0)[owner]
+        found[sorted_here] |= repeated(data, (ends[first][owner] + offset)[sorted_here], length)
         # Runs of repeated suffixes of a piece, then of every place where it stands.
         begins = found & ~(np.concatenate(([False], found[:-1])) & (offset > 0))
         stops = found & ~(np.concatenate((found[1:], [False])) & (np.concatenate((offset[1:], [0])) > 0))
@@ -153,15 +158,20 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
     the input. Null counts as empty. A repeated row is another document.
     """
     def grams_of(column: pa.Array) -> list[pa.Array]:
-        made = []
+        grams, hashes = [], []
         for block in blocks(column, SEARCHED):
-            first, _, place = pieces(block, length, gram)
-            made.append(lists(range_hashes(block.data, place, place + gram).view(np.int64), np.searchsorted(first, block.offsets)))
-        return [stacked(made, pa.list_(pa.int64()))]
-
-    grams = map_column(documents, [], column, grams_of, "grams array<bigint>").select(F.explode("grams").alias("gram"))
-    several = documents.sparkSession.sparkContext.broadcast(
-        bit_table(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "gram", TABLE_BITS))
+            first, count, place = pieces(block, length, gram)
+            bounds = np.searchsorted(first, block.offsets)
+            grams.append(lists(range_hashes(block.data, place, place + gram).view(np.int64), bounds))
+            hashes.append(lists(range_hashes(block.data, first, first + count + length - 1).view(np.int64), bounds))
+        return [stacked(grams, pa.list_(pa.int64())), stacked(hashes, pa.list_(pa.int64()))]
+
+    found = (map_column(documents, [], column, grams_of, "gram array<bigint>, hash array<bigint>")
+             .select(F.explode(F.arrays_zip("gram", "hash")).alias("piece")).select("piece.*"))
+    repeats = (found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("hash") < F.max("hash")).alias("differ"))
+               .where("n > 1").select("gram", "differ").transform(stored))
+    several, differing = (documents.sparkSession.sparkContext.broadcast(bit_table(rows, "gram", TABLE_BITS))
+                          for rows in (repeats, repeats.where("differ")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,17 +188,19 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
                 hashes = range_hashes(block.data, first[order], (first + count + length - 1)[order])
                 bounds = np.append(np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])), len(order))
                 one = order[bounds[:-1]]
-                data, ends = _slices(block.data, first[one], count[one] + length - 1)
+                # Pieces that are equal wherever their gram stands need no sorting, so their text stays behind.
+                data, ends = _slices(block.data, first[one], np.where(is_set(differing.value, values[one]), count[one] + length - 1, 0))
                 lead = np.ndarray(len(block.data) - 7, ">u8", np.ascontiguousarray(block.data), strides=(1,))[place[one]].astype(np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array((lead ^ np.uint64(1 << 63)).view(np.int64)), pa.array(values[one].view(np.int64)),
                     pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)]),
+                    pa.array(hashes[bounds[:-1]].view(np.int64)), pa.array(count[one]),
                     lists(names[block.first + text[order]], bounds), lists((first - block.offsets[text])[order], bounds),
-                ], names=["lead", "gram", "piece", "names", "starts"])
+                ], names=["lead", "gram", "piece", "hash", "suffixes", "names", "starts"])
 
     named = documents.withColumn("_name", F.xxhash64(key, column))
     spans = (named.select("_name", column)
-             .mapInArrow(cut, "lead bigint, gram bigint, piece binary, names array<bigint>, starts array<bigint>")
+             .mapInArrow(cut, "lead bigint, gram bigint, piece binary, hash bigint, suffixes bigint, names array<bigint>, starts array<bigint>")
              .repartitionByRange("lead", "gram").sortWithinPartitions("lead", "gram")
              .mapInArrow(_sort_suffixes(length), "name bigint, first bigint, end bigint")
              .groupBy("name").agg(F.collect_set(F.struct("first", "end")).alias("spans")))
