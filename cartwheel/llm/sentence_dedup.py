@@ -1,8 +1,9 @@
-"""Removal of passages that repeat across or within documents, by sliding sentence spans.
+"""Removal of passages that repeat across or within documents, by sliding spans of sentences and of words.
 
-Every run of a few consecutive sentences is hashed. Of each run that occurs
-more than once, the first occurrence stays; sentences that any other occurrence
-covers are removed.
+Every run of a few consecutive sentences is hashed, and so are runs of words
+chosen by their hash, which find long passages wherever sentences end. Of each
+run that occurs more than once, the first occurrence stays; words that any
+other occurrence covers are removed.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import lists, map_column, stacked
-from cartwheel.llm.words import Texts, blocks, range_hashes, words_of
+from cartwheel.llm.words import Texts, Words, blocks, range_hashes, winnowed, words_of
 
 #: Consecutive sentences in a span.
 SPAN = 3
@@ -21,45 +22,59 @@ SPAN = 3
 #: Words that a span must have; a few very short sentences say little together.
 SPAN_WORDS = 12
 
+#: Words of a passage that is found whatever its sentences are.
+LONG_PASSAGE = 50
+
+#: Words in a run. A long passage loses all but LONG_PASSAGE - RUN_WORDS words at each end at most.
+RUN_WORDS = 40
+
 _ENDS = np.zeros(256, bool)
 _ENDS[[33, 46, 63]] = True
 
 
-def sentence_spans(texts: Texts, span: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sentences of each text: first bytes, their range for each text, and hashes of the spans from each one on.
+def passage_spans(texts: Texts, span: int, least_words: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the texts, which of them begin a sentence, and first word, end and hash of each span, in order.
 
     A sentence ends at a word that ends in . ! or ?, or at a line break. Case
-    and white space don't count in hashes. The last array says which sentences
-    begin a span.
+    and white space don't count in hashes. Any LONG_PASSAGE words in a row hold
+    a run of RUN_WORDS that is chosen in every text with the same words.
     """
     words = words_of(texts)
     n = len(words.start)
+    begins = np.ones(n, bool)
     if not n:
         none = np.zeros(0, np.int64)
-        return none, np.zeros(len(texts.offsets), np.int64), none.astype(np.uint64), none.astype(bool)
+        return words, begins, none, none, none.astype(np.uint64)
     lines = np.concatenate(([0], np.cumsum(texts.data == 10)))
-    begins = np.ones(n, bool)
     begins[1:] = _ENDS[texts.data[words.end[:-1] - 1]] | (lines[words.start[1:]] > lines[words.end[:-1]])
     begins[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
     first = np.flatnonzero(begins)
-    bounds = np.searchsorted(first, words.bounds)
     last = np.concatenate((first[1:], [n]))
     end = last[np.minimum(np.arange(len(first)) + span - 1, len(first) - 1)]
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    whole = (np.arange(len(first)) + span <= bounds[text + 1]) & (end - first >= least_words)
-    return words.start[first], bounds, range_hashes(words.hash, first, end), whole
+    whole = (np.arange(len(first)) + span <= np.searchsorted(first, words.bounds[1:])[words.text[first]]) & (end - first >= least_words)
+
+    at = np.arange(n)
+    ends = words.bounds[1:][words.text]
+    runs = range_hashes(words.hash, at, np.minimum(at + RUN_WORDS, n))
+    chosen = winnowed(runs, at + RUN_WORDS <= ends, LONG_PASSAGE - RUN_WORDS + 1, ends - RUN_WORDS + 1)
+
+    start, end = np.concatenate((first[whole], chosen)), np.concatenate((end[whole], chosen + RUN_WORDS))
+    order = np.argsort(start, kind="stable")
+    return words, begins, start[order], end[order], range_hashes(words.hash, start[order], end[order])
 
 
-def _without(text: bytes, found: dict[int, int], span: int, least_words: int) -> tuple[bytes, int]:
-    """The text without the spans found, given as sentence number and hash, and how many sentences went."""
-    texts = Texts(0, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-    starts, _, hashes, whole = sentence_spans(texts, span, least_words)
-    gone = np.zeros(len(starts), bool)
-    for at, value in found.items():
-        if at < len(starts) and whole[at] and hashes[at].astype(np.int64) == value:
-            gone[at : at + span] = True
-    ends = np.concatenate((starts[1:], [len(text)]))
-    return b"".join(text[a:b] for a, b in zip(starts[~gone], ends[~gone])).rstrip() if gone.any() else text, int(gone.sum())
+def _without(text: bytes, found: set[tuple[int, int]], span: int, least_words: int) -> tuple[bytes, int]:
+    """The text without the spans found, given as first word and hash, and how many sentences lost words."""
+    data = np.frombuffer(text, np.uint8)
+    words, begins, start, end, hashes = passage_spans(Texts(0, data, np.array([0, len(text)])), span, least_words)
+    gone = np.zeros(len(words.start), bool)
+    for a, b, value in zip(start.tolist(), end.tolist(), hashes.view(np.int64).tolist()):
+        if (a, value) in found:
+            gone[a:b] = True
+    if not gone.any():
+        return text, 0
+    kept = np.repeat(~gone, np.diff(words.start, append=len(text)))
+    return data[words.start[0] :][kept].tobytes().rstrip(), len(np.unique(np.cumsum(begins)[gone]))
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", column: str = "text",
@@ -67,20 +82,21 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", column:
     """All documents with `column` rid of repeated passages, and `n_sentences_removed`.
 
     The occurrence in the document with the smallest key stays, the earliest
-    within it. Texts of fewer sentences than a span, empty and null texts stay
-    as they are. Rows repeated with key and text count as one document; of
-    several texts with one key, none loses a sentence that isn't in a repeated
-    span. A null key comes first. An existing `n_sentences_removed` is replaced.
+    within it. A passage is `span` sentences with `least_words` words, or
+    LONG_PASSAGE words with any sentences; `n_sentences_removed` counts sentences
+    removed in whole or in part. Texts without such a passage, empty and null
+    texts stay as they are. Rows repeated with key and text count as one
+    document; of several texts with one key, none loses a word that isn't in a
+    repeated span. A null key comes first. An existing `n_sentences_removed` is
+    replaced.
     """
     def spans_of(column: pa.Array) -> list[pa.Array]:
         places, hashes = [], []
         for block in blocks(column):
-            _, bounds, values, whole = sentence_spans(block, span, least_words)
-            at = np.flatnonzero(whole)
-            text = np.searchsorted(bounds, at, "right") - 1
-            ends = np.searchsorted(at, bounds)
-            places.append(lists((at - bounds[text]).astype(np.int32), ends))
-            hashes.append(lists(values[at].view(np.int64), ends))
+            words, _, start, _, values = passage_spans(block, span, least_words)
+            ends = np.searchsorted(start, words.bounds)
+            places.append(lists((start - words.bounds[words.text[start]]).astype(np.int32), ends))
+            hashes.append(lists(values.view(np.int64), ends))
         return [stacked(places, pa.list_(pa.int32())), stacked(hashes, pa.list_(pa.int64()))]
 
     spans = (map_column(documents.withColumnRenamed(key, "_key"), ["_key"], column, spans_of, "at array<int>, hash array<bigint>")
@@ -97,7 +113,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", column:
             text, found = row["text"], row["gone"]
             new, n = text.as_py(), 0
             if found.is_valid and new is not None:
-                new, n = _without(new, {x["at"]: x["hash"] for x in found.as_py()}, span, least_words)
+                new, n = _without(new, {(x["at"], x["hash"]) for x in found.as_py()}, span, least_words)
             texts.append(new)
             counts.append(n)
         return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int32())]

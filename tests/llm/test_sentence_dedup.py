@@ -1,24 +1,42 @@
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from cartwheel.llm.sentence_dedup import remove_repeated_passages
+from cartwheel.llm.words import Texts, range_hashes, words_of
+
+
+def runs_of_words(text, run=40, passage=50):
+    """First words of the runs with the least hash among those of some passage."""
+    data = text.encode()
+    words = words_of(Texts(0, np.frombuffer(data, np.uint8), np.array([0, len(data)])))
+    starts = np.arange(max(len(words.hash) - run + 1, 0))
+    hashes = range_hashes(words.hash, starts, starts + run).tolist()
+    width = passage - run + 1
+    least = [min(hashes[i:i + width]) for i in range(len(hashes) - width + 1)]
+    return sorted({j for i, value in enumerate(least) for j in range(i, i + width) if hashes[j] == value})
 
 
-def expected(documents, span=3, least_words=12):
-    """Sentences kept in each document, from a table of all runs of sentences."""
-    split, runs = {}, defaultdict(list)
+def expected(documents, span=3, least_words=12, run=40):
+    """What is left of each changed document, from a table of all runs of sentences and the chosen runs of words."""
+    split, spans = {}, defaultdict(list)
     for key, text in documents:
         parts = re.findall(r"\S.*?(?:[.!?](?=[ \n])|(?=\n)|$)\s*", text or "")
-        split[key] = parts
-        for i in range(len(parts) - span + 1):
-            words = "".join(parts[i:i + span]).lower().split()
-            if len(words) >= least_words:
-                runs[tuple(words)].append((key, i))
+        split[key] = re.findall(r"[^ \t-\r]+[ \t-\r]*", text or "")
+        words = [word.strip().lower() for word in split[key]]
+        first = [0]
+        for part in parts:
+            first.append(first[-1] + len(part.split()))
+        ranges = [(a, b) for a, b in zip(first, first[span:]) if b - a >= least_words]
+        for a, b in ranges + [(a, a + run) for a in runs_of_words(text or "")]:
+            spans[tuple(words[a:b])].append((key, a))
     gone = defaultdict(set)
-    for places in runs.values():
-        for key, i in sorted(places)[1:]:
-            gone[key].update(range(i, i + span))
-    return {key: "".join(s for i, s in enumerate(parts) if i not in gone[key]).rstrip() for key, parts in split.items() if gone[key]}
+    for words, places in spans.items():
+        for key, a in sorted(places)[1:]:
+            if (key, a) != min(places):
+                gone[key].update(range(a, a + len(words)))
+    return {key: "".join(w for i, w in enumerate(words) if i not in gone[key]).rstrip() for key, words in split.items() if gone[key]}
 
 
 def check(spark, documents):
@@ -39,6 +57,20 @@ def test_first_occurrence_stays(spark):
     assert changed[2] == "Other start. End of two." and changed[3] == "Between them."
 
 
+def test_long_passage_of_few_sentences(spark):
+    def prose(name, n, stops=()):
+        return " ".join(f"{name}{i}" + "." * (i in stops) for i in range(n))
+
+    passages = [prose("one", 50), prose("two", 64, (13, 42))]
+    documents = [(10 * i + j, f"{prose(f'a{i}{j}x', 30)} {passage} {prose(f'b{i}{j}x', 30)}.")
+                 for i, passage in enumerate(passages) for j in range(2)]
+    changed = check(spark, documents)
+    assert sorted(changed) == [1, 11]
+    for key, name in ((1, "one"), (11, "two")):
+        left = changed[key].split()
+        assert sum(word.startswith(name) for word in left) <= 20 and sum(word[0] in "ab" for word in left) == 60
+
+
 def test_stored_tables(spark, small_tables_dir):
     documents = [tuple(r) for r in spark.read.parquet(f"{small_tables_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert check(spark, documents)
