@@ -2,8 +2,9 @@
 
 Markup is stripped into lines, one for each block of the page. Lines within
 menus, headers, footers, sidebars, notices, adverts, forms and reader comments
-are emptied. The text lengths of a few neighbouring lines are then summed: the
-article begins where that sum surges and ends where it dives to zero.
+are emptied. What <article> or <main> holds is the article. On pages without
+them, the text lengths of a few neighbouring lines are summed, leaving out empty
+ones: the article begins where that sum surges and ends with the page's text.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ share sharing social related recommended recommendations popup modal widget widg
 copyright complementary contentinfo search""".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
+_COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b)\W*(?:\(c\)\s*)?\d{4}|all rights reserved", re.I)
 _HIDDEN = re.compile(r"\shidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
 
@@ -63,12 +65,12 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(word in _ASIDE_NAMES for names in _NAMES.findall(attributes) for word in _WORDS.findall(names.lower()))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page: text, number of characters within links, and whether <article> or <main> holds it.
+def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """Lines of a page: text, number of characters within links, and whether <article> or <main>, and <h1>, hold it.
 
-    Lines between the article's own parts that belong to menus and the like are empty.
+    Lines of menus and the like are empty.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, bool, bool]] = []
     line: list[str] = []
     linked = 0
     open_tags: list[str] = []
@@ -77,7 +79,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 
     def end_line() -> None:
         nonlocal linked
-        lines.append((" ".join(html.unescape("".join(line)).split()), linked, articles > 0))
+        lines.append((" ".join(html.unescape("".join(line)).split()), linked, articles > 0, "h1" in open_tags))
         line.clear()
         linked = 0
 
@@ -106,8 +108,6 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 links -= closed == "a"
                 if len(open_tags) < aside:
                     aside = 0
-                    if not articles:
-                        lines.extend([("", 0, False)] * WINDOW)
                 if closed == tag:
                     break
         elif tag not in _VOID and not attributes.endswith("/"):
@@ -125,25 +125,24 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in page order, joined by blank lines; empty for null or a page without text."""
+    """The article of a page: its blocks in page order, joined by blank lines; empty for null or a page without text.
+
+    Without <article> or <main>, it begins where a few lines together hold
+    enough text, or at the <h1> before, and ends with the last line that is
+    neither a menu nor a copyright notice.
+    """
     if not page:
         return ""
-    lines = page_lines(page)
-    marked = any(text and inside for text, _, inside in lines)
-    if marked:
-        lines = [(text if inside else "", 0, inside) for text, _, inside in lines]
-    else:
-        lines = [("" if linked > LINKED * len(text) else text, 0, False) for text, linked, _ in lines]
-    lengths = [len(text) for text, _, _ in lines]
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    kept: list[str] = []
-    surge = 0 if marked else min(SURGE, max(sums) - 1)
-    inside = False
-    for (text, _, _), total in zip(lines, sums):
-        inside = total > 0 and (inside or total > surge)
-        if inside and text:
-            kept.append(text)
-    return "\n\n".join(kept)
+    lines = [line for line in page_lines(page) if line[0]]
+    if any(inside for _, _, inside, _ in lines):
+        return "\n\n".join(text for text, _, inside, _ in lines if inside)
+    lines = [line for line in lines if line[1] <= LINKED * len(line[0])]
+    texts = [text for text, _, _, _ in lines]
+    while len(texts) > 1 and len(texts[-1]) <= SURGE and _COPYRIGHT.match(texts[-1]):
+        texts.pop()
+    surge = next((i for i in range(len(texts)) if sum(map(len, texts[i : i + WINDOW])) > SURGE), 0)
+    begin = max((i for i in range(surge) if lines[i][3]), default=surge)
+    return "\n\n".join(texts[begin:])
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), column: str = "html") -> DataFrame:

@@ -16,6 +16,14 @@ def test_article_found_by_text_lengths_alone():
     assert main_text(page) == "Title\n\n" + ("Long text. " * 12).strip() + "\n\nShort."
 
 
+def test_short_blocks_around_long_text():
+    long = ("Long text. " * 12).strip()
+    page = (f"<div><h1>Title</h1></div><div><div>By Ann</div></div><div>3 May</div><div>Leeds</div><p>{long}</p>"
+            "<div class=ad>Buy</div><div><div><div><p>Short end.</p></div></div></div><div></div><div></div><p>Last.</p><div>&copy; 2020 Site</div>")
+    assert main_text(page) == f"Title\n\nBy Ann\n\n3 May\n\nLeeds\n\n{long}\n\nShort end.\n\nLast."
+    assert main_text("<p>One.</p><p>Two.</p><p>Three, longer.</p><p>Four.</p>") == "One.\n\nTwo.\n\nThree, longer.\n\nFour."
+
+
 def test_cut_and_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<!-- open") == ""
     assert main_text("plain text") == "plain text"
