@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,9 @@ SURGE = 80
 #: Share of link text from which a line of such a page counts as a menu.
 LINKED = 0.5
 
+#: Share of the page's text from which a form, sidebar or the like counts as a wrapper of the page.
+WRAPPED = 2 / 3
+
 # Comments and raw text elements, then tags, then a tag or comment cut off by the end of the page.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -49,20 +53,70 @@ banner cookie cookies consent gdpr notice notices alert newsletter subscribe sub
 navbar navigation breadcrumb breadcrumbs sidebar aside footer masthead comment comments disqus respond replies
 share sharing social related recommended recommendations popup modal widget widgets toolbar pagination pager
 copyright complementary contentinfo search""".split())
+# Words that don't change what a name with one of those says, as in site-footer.
+_PLAIN_NAMES = frozenset("""site page global main top bottom left right box bar block area section container wrapper
+wrap inner outer list item form header title links link buttons button icons text message slot unit module primary
+secondary post""".split())
+_COMMENTS = frozenset("comment comments disqus respond replies".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b)\W*(?:\(c\)\s*)?\d{4}|all rights reserved", re.I)
 _HIDDEN = re.compile(r"\shidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _ASIDE or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    return any(word in _ASIDE_NAMES for names in _NAMES.findall(attributes) for word in _WORDS.findall(names.lower()))
+def _aside_names(attributes: str) -> set[str]:
+    """Words for parts around an article, from names made of such and plain words alone: site-footer, not has-sidebar."""
+    found = set()
+    for names in _NAMES.findall(attributes):
+        for name in names.strip("\"'").lower().split():
+            words = set(_WORDS.findall(name))
+            if words <= _ASIDE_NAMES | _PLAIN_NAMES:
+                found |= words & _ASIDE_NAMES
+    return found
+
+
+@dataclass
+class _Part:
+    """A part of the page that may be left out, and what it holds: characters outside links, <article> and <main>."""
+
+    outer: int = 0
+    never: bool = False
+    comments: bool = False
+    own: int = 0
+    own_marks: set[str] = field(default_factory=set)
+    size: int = 0
+    marks: set[str] = field(default_factory=set)
+
+
+def _part_of(tag: str, attributes: str, in_article: bool, outer: int) -> _Part | None:
+    """The part that a tag begins, if it is of a kind that belongs around an article."""
+    names = set()
+    if attributes and not (tag in ("html", "body", "article", "main") and "comment" not in attributes.lower()):
+        if _HIDDEN.search(attributes):
+            return _Part(outer, never=True)
+        names = _aside_names(attributes)
+    if names or tag in _ASIDE or tag == "header" and not in_article:
+        return _Part(outer, never=tag == "head", comments=bool(names & _COMMENTS))
+    return None
+
+
+def _left_out(parts: list[_Part]) -> list[bool]:
+    """Which parts to leave out: all but those that wrap the article or most of the page's text."""
+    for part in parts:
+        part.size, part.marks = part.own, set(part.own_marks)
+    for part in reversed(parts[1:]):
+        parts[part.outer].size += part.size
+        parts[part.outer].marks |= part.marks
+    left = [False]
+    around = [(parts[0].own, parts[0].own_marks)]  # text and marks of a part and those around it, without parts inside
+    for part in parts[1:]:
+        text, marks = around[part.outer]
+        wraps = "main" in part.marks or not part.comments and (
+            "article" in part.marks and "article" not in marks and part.size > text
+            or not marks and part.size > WRAPPED * parts[0].size)
+        left.append(left[part.outer] or part.never or not wraps)
+        around.append((text + part.own, marks | part.own_marks))
+    return left
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
@@ -70,24 +124,25 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
 
     Lines of menus and the like are empty.
     """
-    lines: list[tuple[str, int, bool, bool]] = []
-    line: list[str] = []
-    linked = 0
+    lines: list[tuple[list[tuple[int, str, bool]], bool, bool]] = []
+    line: list[tuple[int, str, bool]] = []
     open_tags: list[str] = []
-    aside = 0  # number of open tags at the one that began a part to leave out
+    parts = [_Part()]
+    inside = [(0, 0)]  # open parts, each with the number of open tags at the one that began it
     articles = links = at = 0
 
     def end_line() -> None:
-        nonlocal linked
-        lines.append((" ".join(html.unescape("".join(line)).split()), linked, articles > 0, "h1" in open_tags))
-        line.clear()
-        linked = 0
+        nonlocal line
+        if line:
+            lines.append((line, articles > 0, "h1" in open_tags))
+            line = []
 
     def text(piece: str) -> None:
-        nonlocal linked
-        if piece and not aside:
-            line.append(piece)
-            linked += len(piece) * (links > 0)
+        if piece:
+            part = inside[-1][1]
+            line.append((part, piece, links > 0))
+            if not links:
+                parts[part].own += len(piece.strip())
 
     for token in _TOKEN.finditer(page):
         text(page[at : token.start()])
@@ -106,22 +161,31 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
                 closed = open_tags.pop()
                 articles -= closed in ("article", "main")
                 links -= closed == "a"
-                if len(open_tags) < aside:
-                    aside = 0
+                if len(open_tags) < inside[-1][0]:
+                    inside.pop()
                 if closed == tag:
                     break
         elif tag not in _VOID and not attributes.endswith("/"):
             if tag in _LEFT_OPEN:
                 continue
-            leave_out = not aside and _is_aside(tag, attributes, articles > 0)
+            part = _part_of(tag, attributes, articles > 0, inside[-1][1])
             open_tags.append(tag)
             articles += tag in ("article", "main")
             links += tag == "a"
-            if leave_out:
-                aside = len(open_tags)
+            if part:
+                inside.append((len(open_tags), len(parts)))
+                parts.append(part)
+            elif tag in ("article", "main"):
+                parts[inside[-1][1]].own_marks.add(tag)
     text(page[at:])
     end_line()
-    return lines
+    left = _left_out(parts)
+    result = []
+    for pieces, marked, heading in lines:
+        kept = [(piece, linked) for part, piece, linked in pieces if not left[part]]
+        result.append((" ".join(html.unescape("".join(piece for piece, _ in kept)).split()),
+                       sum(len(piece) for piece, linked in kept if linked), marked, heading))
+    return result
 
 
 def main_text(page: str | None) -> str:

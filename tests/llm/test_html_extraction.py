@@ -16,6 +16,23 @@ def test_article_found_by_text_lengths_alone():
     assert main_text(page) == "Title\n\n" + ("Long text. " * 12).strip() + "\n\nShort."
 
 
+def test_wrappers_named_like_parts_to_leave_out():
+    story = "<nav>Menu</nav><h1>Title</h1><p>The story.</p><div class=site-footer>Foot</div>"
+    for wrapper in ("div class='content has-sidebar'", "div class=widget", "form action=/", "div id=sidebar"):
+        tag = wrapper.split()[0]
+        assert main_text(f"<{wrapper}><article>{story}</article></{tag}>") == "Title\n\nThe story.", wrapper
+        assert main_text(f"<{wrapper}><main>{story}</main></{tag}><footer>Foot</footer>") == "Title\n\nThe story.", wrapper
+        assert main_text(f"<{wrapper}>{story}</{tag}><p>End.</p>") == "Title\n\nThe story.\n\nEnd.", wrapper
+
+
+def test_articles_in_parts_around_the_main_one():
+    text = "<p>" + "Long text. " * 12 + "</p>"
+    for around in ("<section id=comments><article>I disagree</article></section>", "<div class='related'><article>Teaser</article></div>"):
+        for page in (f"<article>{text}</article>{around}", f"<main>{text}{around}</main>", f"<div>{text}</div>{around}",
+                     f"<form><article>{text}</article>{around}</form>"):
+            assert main_text(page) == ("Long text. " * 12).strip(), page
+
+
 def test_short_blocks_around_long_text():
     long = ("Long text. " * 12).strip()
     page = (f"<div><h1>Title</h1></div><div><div>By Ann</div></div><div>3 May</div><div>Leeds</div><p>{long}</p>"
