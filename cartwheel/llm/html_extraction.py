@@ -1,4 +1,4 @@
-"""Main text of web pages by line-block distribution.
+"""Main text of web pages by <article> and <main>, or else by line-block distribution.
 
 Markup is stripped into lines, one for each block of the page. Lines within
 menus, headers, footers, sidebars, notices, adverts, forms and reader comments
