@@ -38,6 +38,9 @@ FEED_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Landed text files up to this size are read whole, by one task each.
+WHOLE_FILE_BYTES = 32 << 20
+
 
 def _stream_path(path: str) -> str:
     """Spark's file stream source wants a folder or a glob; a single landed
@@ -112,19 +115,30 @@ def read_feed_lines(spark: SparkSession, source: str, streaming: bool = False,
 
 
 def read_event_lines(spark: SparkSession, path: str, streaming: bool = False,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Lines of landed text files: their file (``feed_file``) and their bytes
     without the line ending (``value``), empty lines included.
 
-    Bytes pass unchanged, a byte-order mark at the start of a file too, which
-    Spark's own text reader would drop.  For that each file is read whole, by
-    one task; landed feed files are small.  Streaming reads pick up new files.
+    Files of up to ``whole_file_bytes`` are read whole, so that their bytes
+    pass unchanged.  Larger ones are split over tasks by Spark's text reader,
+    which drops a byte-order mark at the start of a file; all other bytes pass
+    unchanged too.  Streaming reads pick up new files.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary")
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    def reader(fmt: str):
+        source = (spark.readStream if streaming else spark.read).format(fmt)
+        if streaming and max_files_per_trigger:
+            source = source.option("maxFilesPerTrigger", max_files_per_trigger)
+        return source
+
+    files = reader("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary").load(path)
     # In Latin-1 every byte is one character, so any bytes survive the split.
     text = F.regexp_replace(F.decode("content", "ISO-8859-1"), "(\r\n|\r|\n)\\z", "")
-    lines = reader.load(path).select(F.col("path").alias("feed_file"), F.explode(F.split(text, "\r\n|\r|\n")).alias("value"))
-    return lines.select("feed_file", F.encode("value", "ISO-8859-1").alias("value"))
+    small = (files.where(F.col("length") <= whole_file_bytes)
+             .select(F.col("path").alias("feed_file"), F.explode(F.split(text, "\r\n|\r|\n")).alias("value"))
+             .select("feed_file", F.encode("value", "ISO-8859-1").alias("value")))
+    # This path is percent-encoded, and a plus sign in it is one.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    large = (reader("text").schema("value string").load(path).where(F.col("_metadata.file_size") > whole_file_bytes)
+             .select(name.alias("feed_file"), F.col("value").cast("binary").alias("value")))
+    return small.unionByName(large)

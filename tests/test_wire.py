@@ -184,6 +184,32 @@ def test_read_event_lines(spark, scratch):
     assert lines.where(F.col("feed_file").endswith("app-00.jsonl")).count() == 3
 
 
+def test_large_feed_files_are_split_over_tasks(spark, tmp_path):
+    from cartwheel.sources.topic import read_event_lines
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up feed files; the second holds bytes that aren't UTF-8.
+    (landing / "small.jsonl").write_bytes(b"\xef\xbb\xbf{}\r\n\n x\xff\rhalf")
+    lines = [b'{"n": %d}\xff' % i if i % 5 else b"" for i in range(20_000)]
+    (landing / "large file+%20.jsonl").write_bytes(b"".join(line + (b"\n", b"\r\n", b"\n")[i % 3] for i, line in enumerate(lines)))
+    expected = sorted([("small.jsonl", x) for x in (b"\xef\xbb\xbf{}", b"", b" x\xff", b"half")] + [("large file+%20.jsonl", x) for x in lines])
+    # Spark refuses to read files beyond the second size whole.
+    settings = {"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.sources.binaryFile.maxLength": "1000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        split = read_event_lines(spark, str(landing), whole_file_bytes=1000)
+        assert split.where(F.col("feed_file").contains("large")).select(F.spark_partition_id()).distinct().count() > 3
+        stream = read_event_lines(spark, str(landing), streaming=True, whole_file_bytes=1000)
+        stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start(f"{tmp_path}/lines").awaitTermination()
+        for result in (split, spark.read.parquet(f"{tmp_path}/lines")):
+            assert sorted((r.feed_file.rsplit("/", 1)[1], bytes(r.value)) for r in result.collect()) == expected
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_last_value_of_a_repeated_key_counts(spark):
     # Made-up records.
     good = ('{"user_id": "u000000001", "session_id": "session_000000001_1001", "campaign_code": null, "action_type": "view", '
