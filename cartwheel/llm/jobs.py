@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import (
-    decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, language_model, mixing,
-    quality, sentence_dedup, substring_dedup)
+    decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, language_model, lexical_search,
+    mixing, quality, sentence_dedup, substring_dedup)
 from cartwheel.sources.tables import load_table
 
 
@@ -77,3 +77,8 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how much of it repeated strings cover, and the hash of the rest."""
     found = substring_dedup.remove_repeated_strings(load_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.best_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
