@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import (
     decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, language_model, lexical_search,
-    mixing, quality, sentence_dedup, substring_dedup)
+    mixing, quality, sentence_dedup, substring_dedup, whitening)
 from cartwheel.sources.tables import load_table
 
 
@@ -82,3 +82,8 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item's words best."""
     return lexical_search.best_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates in the main directions of all, at equal variance."""
+    return whitening.whiten(load_table(spark, tables_dir, "embeddings"))
