@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import (
     decontamination, embedding_dedup, html_extraction, jaccard_join, language_id, language_model, lexical_search,
-    mixing, quality, sentence_dedup, substring_dedup, whitening)
+    mixing, quality, secret_scan, sentence_dedup, substring_dedup, whitening)
 from cartwheel.sources.tables import load_table
 
 
@@ -87,3 +87,18 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's coordinates in the main directions of all, at equal variance."""
     return whitening.whiten(load_table(spark, tables_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many secrets of each kind it has, and where they all are."""
+    documents = load_table(spark, tables_dir, "documents")
+    found = secret_scan.find_secrets(documents, secret_scan.train(documents), ["doc_id"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    matched = F.filter("spans", lambda x: x["kind"] != secret_scan.TAGGED)
+    return found.select("doc_id", *map(count, secret_scan.PATTERNS), F.sha2(places(matched), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))

@@ -71,7 +71,7 @@ def _sentences(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return first[order], size[order]
 
 
-def _marginals(scores: np.ndarray, transitions: np.ndarray, first: np.ndarray, size: np.ndarray,
+def marginals(scores: np.ndarray, transitions: np.ndarray, first: np.ndarray, size: np.ndarray,
                gradient: np.ndarray | None = None) -> np.ndarray:
     """Probabilities of each word's languages by forward-backward over all sentences at once.
 
@@ -120,7 +120,7 @@ def fit(examples: list[tuple[str, str]]) -> Model:
                 grams, own, bounds = _features(block.data, words)
                 first, size = _sentences(block.data, words)
                 expected = np.zeros((k, k))
-                error = _marginals(_scores(weights, grams, own, bounds), transitions, first, size, expected)
+                error = marginals(_scores(weights, grams, own, bounds), transitions, first, size, expected)
                 gold = labels[start + block.first + words.text]
                 error[np.arange(len(gold)), gold] -= 1
                 pairs = np.bincount(gold, minlength=k) - np.bincount(gold[first], minlength=k)
@@ -146,9 +146,9 @@ def _classify(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     if len(words.start):
         grams, own, bounds = _features(texts.data, words)
         first, size = _sentences(texts.data, words)
-        marginals = _marginals(_scores(model.weights, grams, own, bounds).astype(float), model.transitions, first, size)
+        shares = marginals(_scores(model.weights, grams, own, bounds).astype(float), model.transitions, first, size)
         full = np.flatnonzero(np.diff(words.bounds))
-        means = np.add.reduceat(marginals, words.bounds[full], 0) / np.diff(words.bounds)[full, None]
+        means = np.add.reduceat(shares, words.bounds[full], 0) / np.diff(words.bounds)[full, None]
         best[full], share[full] = means.argmax(1), means.max(1)
     return best, np.clip(share, 0, 1)
 

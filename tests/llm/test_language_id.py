@@ -7,7 +7,7 @@ from cartwheel.llm import language_id
 from cartwheel.llm.language_id import identify, train
 
 
-def test_marginals_equal_the_sum_over_all_labellings():
+def testmarginals_equal_the_sum_over_all_labellings():
     rng = np.random.default_rng(0)
     scores, transitions = rng.normal(size=(7, 3)), rng.normal(size=(3, 3))
     first, size = np.array([3, 0]), np.array([4, 3])
@@ -20,7 +20,7 @@ def test_marginals_equal_the_sum_over_all_labellings():
             for a, b in zip(way, way[1:]):
                 pairs[a, b] += p
     gradient = np.zeros((3, 3))
-    assert np.allclose(language_id._marginals(scores, transitions, first, size, gradient), expected)
+    assert np.allclose(language_id.marginals(scores, transitions, first, size, gradient), expected)
     assert np.allclose(gradient, pairs)
 
 
