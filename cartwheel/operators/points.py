@@ -150,6 +150,17 @@ def upsert_points(events: DataFrame, order: str = "event_id") -> DataFrame:
             .groupBy(*IDENTITY, "event_timestamp").agg(*aggs))
 
 
+def latest_points(pts: DataFrame, order: list[str]) -> DataFrame:
+    """One point per tags and time, each field with its latest non-null value
+    by the ``order`` columns; points without any field are left out.
+
+    Sending these leaves a store as if every point had been sent in order.
+    """
+    events = points_to_events(pts, order).withColumn("_order", F.struct(*order))
+    latest = upsert_points(events, order="_order")
+    return to_points(latest.where(F.coalesce(*(F.col(c).cast("string") for c in VALUE_COLUMNS)).isNotNull()), [])
+
+
 def _escape(c: Column, chars: str) -> Column:
     return F.regexp_replace(c, f"([{chars}])", r"\\$1")
 

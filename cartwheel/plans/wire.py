@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.operators import points
-from cartwheel.sources import sinks, tables, topic
+from cartwheel.sources import sinks, store, tables, topic
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +82,24 @@ def publish_events(spark: SparkSession, tables_dir: str, sink: str | None = None
     return spark.read.format(fmt).load(sink)
 
 
+def send_points(spark: SparkSession, tables_dir: str, connect: Callable[[], store.PointWriter]) -> int:
+    """Send the latest values of the topic's points to a store; returns the
+    number of points sent.  Later means a later broker time, then a larger
+    partition and offset."""
+    arrival = ["timestamp", *points.RECORD_ID]
+    events = points.decode_valid(points.judged_records(topic_records(spark, tables_dir)), keep=["timestamp"])
+    return store.deliver(points.latest_points(points.to_points(events, arrival), arrival), connect)
+
+
+def deliver_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send the topic's points to a store of files in the shared folder;
+    returns what the store holds then."""
+    folder = f"{config.new_run_dir(spark, 'deliver_points')}/store"
+    store.FolderWriter(folder).close()
+    send_points(spark, tables_dir, lambda: store.FolderWriter(folder))
+    return store.held_points(spark, folder)
+
+
 UPSERT_POINTS_SQL = """
 WITH e AS (SELECT nullif(user_id, '') AS user_id, nullif(campaign_code, '') AS campaign_code,
                   nullif(event_type, '') AS event_type, nullif(category, '') AS category,
