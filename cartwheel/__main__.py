@@ -36,10 +36,10 @@ JOBS = {
                    "bought_together"]),
         (wire, ["validate_topic_records", "rejection_summary", "decode_events", "to_points",
                 "points_to_events", "export_line_protocol", "arrival_lag_hourly",
-                "late_arrivals_by_run", "upsert_points", "publish_events"]),
+                "late_arrivals_by_run", "upsert_points", "deliver_points", "publish_events"]),
         (streams, ["ingest_events", "drain_ingest", "ingest_batch_log", "backfill_points",
-                   "relay_events", "feed_to_points", "topic_to_flat_events", "enrich_stream",
-                   "live_activity_stream"]),
+                   "relay_events", "feed_to_points", "topic_to_flat_events", "repair_flat_dates",
+                   "enrich_stream", "live_activity_stream"]),
     ]
     for name in names
 }

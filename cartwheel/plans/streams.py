@@ -21,6 +21,9 @@ from cartwheel.sources import sinks, tables, topic
 from cartwheel.streaming import ingest, live, relay
 
 
+REPAIRED_TABLE = "flat_customer_events_by_run"
+
+
 def _topic_path(tables_dir: str) -> str:
     return tables.table_path(tables_dir, "topic_records")
 
@@ -59,9 +62,12 @@ def backfill_points(spark: SparkSession, tables_dir: str, out_dir: str | None =
         pts, bad = ingest.shape_judged(judged, points.RECORD_ID)
         sinks.write_partitioned(pts, f"{out_dir}/points", ["event_date"], gather=True)
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        dates = [row.event_date for row in pts.select("event_date").distinct().collect()]
     finally:
         judged.unpersist()
-    return spark.read.schema(pts.schema).parquet(f"{out_dir}/points").select("event_date", *ingest.POINT_OUTPUT)
+    # The folder may hold more dates, from an earlier run over other records.
+    stored = spark.read.schema(pts.schema).parquet(f"{out_dir}/points").where(F.col("event_date").isin(dates))
+    return stored.select("event_date", *ingest.POINT_OUTPUT)
 
 
 def relay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +117,35 @@ def topic_to_flat_events(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(folder).select(*points.RECORD_ID, *flat.FLAT_COLUMNS)
 
 
+def repair_flat_dates(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      table: str | None = REPAIRED_TABLE) -> DataFrame:
+    """Rebuild the daily flat table of every run date that misses late events.
+
+    A run takes the events of the day up to its midnight, and an event is late
+    if its record arrived after that.  Run dates with a late event are built
+    again from all their events, and replace their folder in
+    ``<out_dir>/flat_events`` and their partition in the warehouse table; other
+    dates stay as they are.  Returns the repaired dates' rows.
+    """
+    out_dir = out_dir or config.job_dir(spark, "repair_flat_dates", tables_dir)
+    labels = [*points.RECORD_ID, "timestamp"]
+    judged = points.judged_records(topic.read_topic(spark, _topic_path(tables_dir)))
+    sent = points.to_points(points.decode_valid(judged, keep=["timestamp"]), labels)
+    run_date = daily.run_date_of(F.col("event_timestamp"))
+    late = F.unix_micros("timestamp") > F.unix_date("run_date").cast("bigint") * 86_400_000_000
+    events = (points.points_to_events(sent, labels).withColumn("run_date", run_date)
+              .withColumn("late", F.coalesce(late, F.lit(False))).drop("timestamp").transform(config.stored))
+    dates = [row.run_date for row in events.where("late").select("run_date").distinct().collect()]
+    result = daily.build_flat_events(spark, tables_dir, events.where(F.col("run_date").isin(dates)),
+                                     id_columns=[*points.RECORD_ID, "late"], run_columns=["run_date"])
+    sinks.write_flat_parquet(result, f"{out_dir}/flat_events")
+    repaired = spark.read.schema(result.schema).parquet(f"{out_dir}/flat_events").where(F.col("run_date").isin(dates))
+    repaired = repaired.select("run_date", *points.RECORD_ID, "late", *flat.FLAT_COLUMNS)
+    if table and dates:
+        sinks.replace_run_dates(repaired, table, config.warehouse_table_dir(spark, table))
+    return repaired
+
+
 def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live topic events enriched with snapshots of the current dimensions."""
     run = config.new_run_dir(spark, "enrich_stream")

@@ -63,6 +63,19 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet",
     writer.saveAsTable(table)
 
 
+def replace_run_dates(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> None:
+    """Replace the run dates of ``df`` in the warehouse table stored at
+    ``path``, which keeps each ``run_date`` in a folder of its own; other dates
+    stay.  A table that the catalog doesn't know is registered over its folder.
+    """
+    write_partitioned(df, path, ["run_date"], fmt)
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({df.schema.toDDL()}) USING {fmt} PARTITIONED BY (run_date) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
 def publish_records(df: DataFrame, sink: str, fmt: str = "parquet",
                     options: dict | None = None) -> None:
     """Publish keyed records (``key``, ``value`` binary columns plus any

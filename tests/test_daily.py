@@ -1,6 +1,7 @@
 """The daily flat table on a hand-built case with every null, tie and
 boundary rule, plus laws of the dimension views."""
 
+import inspect
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from decimal import Decimal
@@ -213,8 +214,12 @@ def test_hot_product_join_can_be_split(spark, small_tables_dir):
 
 def test_command_line_runner_knows_every_job():
     from cartwheel.__main__ import JOBS
-    assert len(JOBS) == 59
-    assert all(callable(job) for job in JOBS.values())
+    from cartwheel.plans import daily, reports, streams, wire
+    for module in (daily, reports, streams, wire):
+        jobs = {name: f for name, f in vars(module).items()
+                if not name.startswith("_") and name != "topic_records" and getattr(f, "__module__", None) == module.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
+                and not inspect.signature(f).parameters.keys() & {"events", "connect"}}
+        assert {name: JOBS.get(name) for name in jobs} == jobs
 
 
 def test_warehouse_append_gets_the_same_rows(spark, small_tables_dir, scratch):

@@ -123,3 +123,59 @@ def test_backfill_points_rerun_replaces_dates(spark, small_tables_dir, scratch):
     first = streams.backfill_points(spark, small_tables_dir, out_dir=scratch).count()
     again = streams.backfill_points(spark, small_tables_dir, out_dir=scratch).count()
     assert first == again
+
+
+def test_backfill_points_returns_the_dates_of_its_run(spark, small_tables_dir, tmp_path):
+    records = spark.read.parquet(f"{small_tables_dir}/topic_records.parquet")
+    counts = []
+    for name, kept in (("all", "true"), ("few", "timestamp < '2024-10-10'")):
+        records.where(kept).write.parquet(f"{tmp_path}/{name}/topic_records.parquet")
+        accepted = wire.validate_topic_records(spark, f"{tmp_path}/{name}").where("reason is null").count()
+        assert streams.backfill_points(spark, f"{tmp_path}/{name}", out_dir=f"{tmp_path}/out").count() == accepted
+        counts.append(accepted)
+    assert counts[0] > counts[1]
+
+
+def test_repair_replaces_only_dates_with_late_events(spark, small_tables_dir, tmp_path):
+    import uuid
+    from collections import Counter
+    from datetime import datetime, timedelta, timezone
+
+    from cartwheel import config
+    from cartwheel.plans import daily
+    from cartwheel.sources import sinks
+    table = f"repaired_{uuid.uuid4().hex[:8]}"
+    out = str(tmp_path)
+    rows = lambda df: Counter(map(str, df.collect()))
+    repair = lambda: streams.repair_flat_dates(spark, small_tables_dir, out_dir=out, table=table)
+    first = repair()
+    before = rows(first)
+
+    # Which run each event belongs to, and whether its record came after it.
+    arrivals = {(r.partition, r.offset): r.timestamp for r in wire.topic_records(spark, small_tables_dir).collect()}
+    runs = {}
+    for r in wire.decode_events(spark, small_tables_dir).collect():
+        midnight = r.event_timestamp.replace(hour=0, minute=0, second=0)
+        midnight += timedelta(days=r.event_timestamp != midnight)
+        runs.setdefault(midnight.date(), {})[r.partition, r.offset] = arrivals[r.partition, r.offset] > midnight
+    expected = {(day, *key): late for day, events in runs.items() if any(events.values()) for key, late in events.items()}
+    assert {(r.run_date, r.partition, r.offset): r.late for r in first.collect()} == expected
+    assert 0 < len({day for day, *_ in expected}) < len(runs)
+
+    # One repaired date equals the daily job over its events.
+    day = max(day for day, *_ in expected)
+    as_of = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    events = wire.points_to_events(spark, small_tables_dir).where(
+        (F.col("event_timestamp") > F.lit(as_of - timedelta(days=1))) & (F.col("event_timestamp") <= F.lit(as_of)))
+    daily_rows = daily.build_flat_events(spark, small_tables_dir, events, id_columns=points.RECORD_ID)
+    assert rows(first.where(F.col("run_date") == F.lit(day)).drop("run_date", "late")) == rows(daily_rows)
+
+    # Rows of another date, made up for the test, stay in both outputs, and repairing again changes nothing.
+    other = min(runs) - timedelta(days=30)
+    kept = first.limit(3).withColumn("run_date", F.lit(other)).checkpoint()
+    sinks.write_flat_parquet(kept, f"{out}/flat_events")
+    sinks.replace_run_dates(kept, table, config.warehouse_table_dir(spark, table))
+    assert rows(repair()) == before
+    for stored in (spark.read.parquet(f"{out}/flat_events"), spark.table(table)):
+        assert rows(stored.select(*first.columns)) == before + rows(kept)
+    spark.sql(f"DROP TABLE {table}")
