@@ -45,7 +45,7 @@ PAIR_LEVEL = 6
 ROUNDS = 2
 
 #: Largest groups of a document that are then compared as a whole, and documents in a block of them.
-WHOLE_GROUPS, BLOCK = 8, 1024
+WHOLE_GROUPS, BLOCK = 4, 1024
 
 #: Shingles that a task gathers before it passes their counts on.
 GATHERED = 8_000_000
@@ -168,16 +168,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Only the sets needed for b are shuffled, in a join whose hot keys Spark can split.
     """
-    for_b = sets.join(pairs.select(F.col("b").alias("set")).distinct(), "set").select(F.col("set").alias("b"), F.col("shingles").alias("set_b"))
-    for_a = sets.select(F.col("set").alias("a"), F.col("shingles").alias("set_a"))
+    for_b = (sets.join(pairs.select(F.col("b").alias("set")).distinct(), "set")
+             .select(F.col("set").alias("b"), F.col("n_shingles").alias("n_b"), F.col("shingles").alias("set_b")))
+    for_a = sets.select(F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("shingles").alias("set_a"))
     pairs = pairs.join(for_b, "b").join(for_a, "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    return pairs.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
 def _met_at_centre(groups: DataFrame, turn: int) -> DataFrame:
-    """Each set of a group with one chosen set of that group: first one that many groups share, then any."""
-    order = F.xxhash64("set", *(["entry", F.lit(turn)] if turn else [])).alias("order")
+    """Each set of a group with one chosen set of that group, which many groups share; another one each turn."""
+    order = F.xxhash64("set", F.lit(turn)).alias("order")
     centre = groups.groupBy("entry").agg(F.min(F.struct(order, "set", "n_shingles", "component")).alias("centre"))
     return groups.join(centre, "entry").select(
         "set", "n_shingles", "component", F.col("centre.set").alias("other"),
@@ -212,7 +213,7 @@ def _compare_all(percent: int):
         """Ties each set of the group to the first one that similar pairs reach."""
         node = group["set"].to_numpy()
         sets = [x.values.to_numpy() for x in group["shingles"]]
-        sizes = np.array([len(x) for x in sets])
+        sizes = group["n_shingles"].to_numpy()
         common = _common(sets)
         a, b = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common))
         root = node[local_roots(len(node), a, b)]
@@ -237,7 +238,7 @@ def _compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     own, other = F.pmod(F.xxhash64("set"), parts).cast("int"), F.explode(F.sequence(F.lit(0), parts - 1))
     dealt = (chosen.select("set", "entry", own.alias("own"), other.alias("other"))
              .select("set", "entry", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
-    found = (dealt.join(sets.select("set", "shingles"), "set").groupBy("entry", "row", "column")
+    found = (dealt.join(sets.select("set", "n_shingles", "shingles"), "set").groupBy("entry", "row", "column")
              .applyInArrow(_compare_all(percent), "a bigint, b bigint"))
 
     # In every group, most sets have been compared within one of the chosen groups. The others still meet everyone.
@@ -256,8 +257,10 @@ def _compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[D
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Components of the distinct sets (set, n_shingles, entries, shingles), as (id, component)."""
     entries = sets.select("set", "n_shingles", F.explode("entries").alias("entry"))
-    several = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
-    entries = entries.join(several, "entry", "left_semi").transform(stored)
+    # Similar documents share many entries. Of groups with the same members, one is enough.
+    members = entries.groupBy("entry").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("members")).where("n > 1")
+    different = members.groupBy("n", "members").agg(F.min("entry").alias("entry")).select("entry")
+    entries = entries.join(different, "entry", "left_semi").transform(stored)
     groups, links = entries.withColumn("component", F.col("set")), None
     for turn in range(ROUNDS):
         met = _met_at_centre(groups, turn)
@@ -298,7 +301,9 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "
             counts.append(pa.array(n))
             names.append(pa.array(mixed(sums[bounds[1:]] - sums[bounds[:-1]] + n.astype(np.uint64)).view(np.int64)))
             entries.append(lists(np.concatenate(found).view(np.int64), np.concatenate(([0], np.cumsum([len(x) for x in found])))))
-            sets.append(lists(values[np.repeat(indexed, n)].view(np.int64), np.concatenate(([0], np.cumsum(n * indexed)))))
+            # Shingles that no other document has can't be in common.
+            compared = shared & np.repeat(indexed, n)
+            sets.append(lists(values[compared].view(np.int64), np.concatenate(([0], np.cumsum(compared)))[bounds]))
         return [stacked(counts, pa.int64()), stacked(names, pa.int64()),
                 stacked(entries, pa.list_(pa.int64())), stacked(sets, pa.list_(pa.int64()))]
 
