@@ -3,7 +3,7 @@
 Each stage is a function of (spark, documents, tables_dir) and returns what it
 keeps, with the columns of the documents; the last one adds the order of the
 mix. Document ids should be unique. Rows without an id are never dropped as
-near duplicates of each other.
+near duplicates.
 """
 
 from __future__ import annotations
@@ -29,12 +29,13 @@ def in_known_language(spark: SparkSession, documents: DataFrame, tables_dir: str
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once."""
+    """The document with the smallest id of each group of near duplicates, once; and all rows without an id."""
     groups = jaccard_join.similar_documents(documents)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = documents.join(first, documents["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    # The join and the window need the same partitioning, so texts are shuffled once.
     again = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return kept.withColumn("_again", F.row_number().over(again)).where("_again = 1 or doc_id is null").select(*documents.columns)
+    kept = documents.join(first, "doc_id", "left_semi").withColumn("_again", F.row_number().over(again)).where("_again = 1")
+    return kept.select(*documents.columns).unionByName(documents.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
