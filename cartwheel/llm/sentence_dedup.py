@@ -122,6 +122,6 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", column:
     rest = [name for name in names if name != column]
     joined = documents.select(*names).alias("d").join(gone.alias("g"), F.col(f"d.{key}").eqNullSafe(F.col("g._key")), "left")
     pair = joined.select(*(F.col(f"d.{name}") for name in rest),
-                         F.struct(F.col(f"d.{column}").cast("binary").alias("text"), F.col("_gone").alias("gone")).alias("_pair"))
+                         F.struct(F.col(f"d.{column}").cast("binary").alias("text"), F.col("g._gone").alias("gone")).alias("_pair"))
     return (map_column(pair, rest, "_pair", remove, "_text string, n_sentences_removed int")
             .withColumnRenamed("_text", column).select(*names, "n_sentences_removed"))

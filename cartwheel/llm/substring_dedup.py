@@ -198,7 +198,7 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
                     lists(names[block.first + text[order]], bounds), lists((first - block.offsets[text])[order], bounds),
                 ], names=["lead", "gram", "piece", "hash", "suffixes", "names", "starts"])
 
-    named = documents.withColumn("_name", F.xxhash64(key, column))
+    named = documents.select(key, column).withColumn("_name", F.xxhash64(key, column))
     spans = (named.select("_name", column)
              .mapInArrow(cut, "lead bigint, gram bigint, piece binary, hash bigint, suffixes bigint, names array<bigint>, starts array<bigint>")
              .repartitionByRange("lead", "gram").sortWithinPartitions("lead", "gram")

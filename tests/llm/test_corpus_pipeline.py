@@ -11,13 +11,13 @@ def test_stages_on_stored_tables(spark, small_tables_dir):
 
 def test_what_each_stage_drops(spark, tmp_path):
     # Texts made up for the test.
-    spark.createDataFrame([(1, "which of these ten words of the test are secret ones now")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, "which of these ten words of the test are secret ones now"), (2, "the"), (3, "Own text"), (4, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     body = " ".join(f"word{i}" for i in range(80))
     passage = "A passage that comes again and again. It has more than two sentences. This is the third of them. "
     rows = [(1, body + " end."), (2, body + " end!"), (3, passage + "Own text of three" + " goes on here" * 9), (4, passage + "Own text of four" + " has other words" * 9), (5, passage),
             (6, "So which of these ten words of the test are secret ones now?"), (7, " 12 | 34"), (8, None), (9, ""), (10, "A short clean text.")]
-    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-    documents = spark.createDataFrame([(i, t, "en", "a" if i % 2 else None, len(t or "")) for i, t in rows], schema)
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, score int, lang_pred int, spans int, _gone int"
+    documents = spark.createDataFrame([(i, t, "en", "a" if i % 2 else None, len(t or ""), 0, 0, 0, 0) for i, t in rows], schema)
     left = []
     for _, stage in corpus_pipeline.STAGES:
         documents = stage(spark, documents, str(tmp_path)).cache()

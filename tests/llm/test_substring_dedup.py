@@ -49,3 +49,8 @@ def test_stored_tables(spark, small_tables_dir):
 
 def test_no_documents(spark):
     assert found(spark, []) == []
+
+
+def test_other_columns_with_the_same_names(spark):
+    rows = spark.createDataFrame([(1, "ab" * 200, 0, 0, 0)], "doc_id bigint, text string, spans int, name int, kept int")
+    assert [(r.doc_id, r.n_removed) for r in remove_repeated_strings(rows).collect()] == [(1, 400)]
