@@ -24,8 +24,11 @@ def in_known_language(spark: SparkSession, documents: DataFrame, tables_dir: str
     model = language_id.train(documents)
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    judged = language_id.identify(documents, model, documents.columns)
-    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*documents.columns)
+    # Columns are numbered meanwhile, as documents may have a score of their own.
+    names = {name: f"c{i}" for i, name in enumerate(documents.columns)}
+    judged = language_id.identify(documents.withColumnsRenamed(names), model, list(names.values()), names["text"])
+    known = judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return known.select(*(F.col(number).alias(name) for name, number in names.items()))
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,8 +48,13 @@ def without_repeated_passages(spark: SparkSession, documents: DataFrame, tables_
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that share no window of words with a benchmark item."""
-    found = decontamination.benchmark_overlaps(documents, load_table(spark, tables_dir, "benchmark"))
+    """Documents that share no window of words with a benchmark item.
+
+    Items of fewer words than a window say too little: any text may hold them by chance.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
+    telling = load_table(spark, tables_dir, "benchmark").where(F.size(words) >= decontamination.WINDOW)
+    found = decontamination.benchmark_overlaps(documents, telling)
     leaks = found.where(F.size("spans") > 0).select("doc_id")
     return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
 
