@@ -41,8 +41,8 @@ PART_BITS = 14
 #: Documents with fewer shingles than two to this power index frequent shingles one by one.
 PAIR_LEVEL = 6
 
-#: Times that groups are compared with one of their documents before all pairs are.
-ROUNDS = 2
+#: Times that groups are compared with one of their documents, each time another, before all pairs are.
+ROUNDS = 1
 
 #: Largest groups of a document that are then compared as a whole, and documents in a block of them.
 WHOLE_GROUPS, BLOCK = 8, 1024
