@@ -25,7 +25,7 @@ JOBS = {
                  "warehouse_products", "warehouse_query"]),
         (reports, ["live_activity", "live_activity_sliding", "active_users_approx",
                    "campaign_revenue", "payment_method_mix", "category_daily_revenue",
-                   "region_revenue", "profile_events", "session_conversion_by_hour",
+                   "region_revenue", "category_tree_revenue", "profile_events", "session_conversion_by_hour",
                    "session_facts", "journey_state",
                    "purchase_path", "purchase_path_counts", "event_gaps", "audit_sessions",
                    "funnel", "funnel_by_campaign", "funnel_by_device", "segment_users",

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
+
 USER_COLUMNS = ["user_id", "user_name", "email", "region_id", "updated_at", "version_id"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category_id", "price", "brand",
                    "updated_at", "version_id"]
@@ -98,3 +100,23 @@ def versions_as_of(events: DataFrame, dimension: DataFrame, key: str, columns: l
                   .where(F.col(order).isNull() | (F.col(order) <= F.col(at))))
     chosen = F.max_by(F.struct(*columns), F.struct(order, tie_break)).alias("_v")
     return candidates.groupBy(*ids).agg(chosen).select(*ids, "_v.*")
+
+
+def categories_above(category: DataFrame) -> DataFrame:
+    """Every category with itself and each category above it, as
+    ``category_id`` and ``above``, once however many ways lead there.
+
+    Parents without a row of their own are ignored, and a cycle puts each of
+    its categories above the others.  Each round doubles the length of the ways
+    that are covered, until no new pair turns up.
+    """
+    own = category.select("category_id").distinct()
+    parents = category.select("category_id", F.col("parent_category_id").alias("above"))
+    known = parents.join(own.select(F.col("category_id").alias("above")), "above", "left_semi").select("category_id", "above")
+    ways = own.select("category_id", F.col("category_id").alias("above")).union(known).distinct().transform(stored)
+    found, before = ways.count(), 0
+    while found > before:
+        onward = ways.select(F.col("category_id").alias("above"), F.col("above").alias("further"))
+        ways = ways.join(onward, "above").select("category_id", F.col("further").alias("above")).distinct().transform(stored)
+        found, before = ways.count(), found
+    return ways

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.config import stored
+from cartwheel.operators.dimensions import categories_above
+
 
 def abandoned_carts(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Per user and product, the last time in the cart if no purchase followed.
@@ -61,3 +64,30 @@ def bought_together(events: DataFrame) -> DataFrame:
     either = F.col("buyers_a") + F.col("buyers_b") - F.col("shared_buyers")
     return shared.select("product_a", "product_b", "shared_buyers", "buyers_a", "buyers_b",
                          (F.col("shared_buyers") / either).alias("similarity"))
+
+
+def category_tree_revenue(events: DataFrame, products: DataFrame, category: DataFrame) -> DataFrame:
+    """Purchases and revenue of every category with all below it.
+
+    ``products`` are the current product rows.  Purchases are summed by product
+    before they meet the tree, so a hot product costs one row per task.  A
+    purchase counts once in each category.  Purchases whose product has no
+    known category form a row without an id.
+    """
+    sold = (events.where(F.col("event_type") == "purchase").groupBy("product_id")
+            .agg(F.count("*").alias("purchases"), F.sum("total_price").alias("revenue")))
+    names = category.groupBy("category_id").agg(F.min("category_name").alias("category_name"))
+    own = (sold.join(products.select("product_id", "category_id"), "product_id", "left")
+           .join(names.select("category_id", F.col("category_id").alias("own")), "category_id", "left")
+           .groupBy("own").agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")).transform(stored))
+    above = categories_above(category)
+    itself = F.when(F.col("own") == F.col("above"), F.col("purchases"))
+    totals = (above.join(own, F.col("category_id") == F.col("own"), "left").groupBy("above")
+              .agg(F.coalesce(F.sum(itself), F.lit(0)).alias("own_purchases"),
+                   F.coalesce(F.sum("purchases"), F.lit(0)).alias("purchases"), F.sum("revenue").alias("revenue"))
+              .withColumnRenamed("above", "category_id").join(names, "category_id"))
+    unknown = own.where("own is null").select(F.col("own").alias("category_id"), F.lit(None).cast("string").alias("category_name"),
+                                              F.col("purchases").alias("own_purchases"), "purchases", "revenue")
+    columns = ["category_id", "category_name", "own_purchases", "purchases"]
+    return (totals.select(*columns, "revenue").unionByName(unknown)
+            .select(*columns, F.col("revenue").cast("decimal(22,2)").alias("revenue")))

@@ -113,6 +113,31 @@ WHERE e.event_type = 'purchase' GROUP BY 1, 2, 3
 """
 
 
+def category_tree_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue of every category with all categories below it."""
+    return purchases.category_tree_revenue(_events(spark, tables_dir), daily.current_products(spark, tables_dir),
+                                           tables.dim(spark, tables_dir, "category"))
+
+
+CATEGORY_TREE_REVENUE_SQL = f"""
+WITH RECURSIVE latest AS ({daily.LATEST_PRODUCT_SQL}),
+names AS (SELECT category_id, min(category_name) AS category_name FROM dim_category GROUP BY 1),
+above(category_id, above) AS (
+  SELECT category_id, category_id FROM names
+  UNION
+  SELECT a.category_id, d.parent_category_id FROM above a
+  JOIN dim_category d ON d.category_id = a.above JOIN names n ON n.category_id = d.parent_category_id),
+sold AS (SELECT n.category_id AS own, e.total_price FROM customer_events e
+  LEFT JOIN latest p ON p.product_id = e.product_id LEFT JOIN names n ON n.category_id = p.category_id
+  WHERE e.event_type = 'purchase')
+SELECT n.category_id, n.category_name, count(*) FILTER (WHERE s.own = n.category_id) AS own_purchases,
+       count(s.own) AS purchases, sum(s.total_price) AS revenue
+FROM names n JOIN above a ON a.above = n.category_id LEFT JOIN sold s ON s.own = a.category_id GROUP BY 1, 2
+UNION ALL
+SELECT NULL, NULL, count(*), count(*), sum(total_price) FROM sold WHERE own IS NULL HAVING count(*) > 0
+"""
+
+
 def region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, buyers and revenue per region of the buyer's current row."""
     return activity.region_revenue(_events(spark, tables_dir),

@@ -25,6 +25,7 @@ CASES = [
     ("campaign_revenue", reports.campaign_revenue, reports.CAMPAIGN_REVENUE_SQL),
     ("payment_method_mix", reports.payment_method_mix, reports.PAYMENT_METHOD_MIX_SQL),
     ("category_daily_revenue", reports.category_daily_revenue, reports.CATEGORY_DAILY_REVENUE_SQL),
+    ("category_tree_revenue", reports.category_tree_revenue, reports.CATEGORY_TREE_REVENUE_SQL),
     ("region_revenue", reports.region_revenue, reports.REGION_REVENUE_SQL),
     ("profile_events", reports.profile_events, reports.PROFILE_EVENTS_SQL),
     ("session_conversion_by_hour", reports.session_conversion_by_hour,
