@@ -29,7 +29,7 @@ JOBS = {
                    "session_facts", "journey_state",
                    "purchase_path", "purchase_path_counts", "event_gaps", "audit_sessions",
                    "funnel", "funnel_by_campaign", "funnel_by_device", "segment_users",
-                   "retention_cohorts", "retention_weekly_visits", "churn_features",
+                   "retention_cohorts", "retention_weekly_visits", "returning_users", "churn_features",
                    "churn_scores", "churn_model_evaluation", "duplicate_events",
                    "malformed_ids", "unmatched_dimension_keys", "purchase_price_check",
                    "stamp_event_categories", "daily_kpis", "abandoned_carts", "attribute_purchases",

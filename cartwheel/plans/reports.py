@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import config
-from cartwheel.operators import activity, customers, funnels, purchases, quality, sessions
+from cartwheel.operators import activity, customers, funnels, purchases, quality, returning, sessions
 from cartwheel.plans import daily
 from cartwheel.sources import tables
 
@@ -420,6 +420,14 @@ FROM a JOIN c USING (user_id) JOIN n USING (cohort) GROUP BY 1, 2, 3
 """
 
 
+def returning_users(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Users who come back between any two dates, about, from one stored
+    summary per date; the events are added to those in ``folder``."""
+    folder = folder or f"{config.new_run_dir(spark, 'returning_users')}/users_by_date"
+    returning.add_events(_events(spark, tables_dir), folder)
+    return returning.returning_users(returning.stored_summaries(spark, folder))
+
+
 def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behaviour before the cutoff and the next week's churn label per user."""
     return customers.churn_features(_events(spark, tables_dir), config.CHURN_CUTOFF,
