@@ -55,21 +55,21 @@ def build_case(spark):
     sessions = sessions.select("session_id", "user_id", F.lit(None).cast("timestamp").alias("start_time"),
                                "device_type", "updated_at", "version_id")
     category = spark.createDataFrame([
-        (1, "Electronics", 101), (2, "Books", 102), (3, "Clothing", 102), (4, "Home & Kitchen", 101),
-        (5, "Sports", 102), (6, "Toys", 999), (101, "Durables", None), (102, "Leisure", None),
+        (1, "Lanterns", 101), (2, "Maps", 102), (3, "Raincoats", 102), (4, "Teapots", 101),
+        (5, "Skates", 102), (6, "Kites", 999), (101, "Durables", None), (102, "Leisure", None),
     ], "category_id int, category_name string, parent_category_id int")
     return events, users, products, sessions, category
 
 
 EXPECTED = {
-    1: ("new", "mobile", "Electronics", "Durables", Decimal("90.000"), 1, "Unknown", Decimal("199.98"), 0),
-    2: ("new", "mobile", "Electronics", "Durables", Decimal("90.000"), 2, "Unknown", Decimal("199.98"), 0),
-    3: ("new", "mobile", "Electronics", "Durables", Decimal("90.000"), 3, "Unknown", Decimal("199.98"), 0),
+    1: ("new", "mobile", "Lanterns", "Durables", Decimal("90.000"), 1, "Unknown", Decimal("199.98"), 0),
+    2: ("new", "mobile", "Lanterns", "Durables", Decimal("90.000"), 2, "Unknown", Decimal("199.98"), 0),
+    3: ("new", "mobile", "Lanterns", "Durables", Decimal("90.000"), 3, "Unknown", Decimal("199.98"), 0),
     4: ("tie_high", "tablet", "Leisure", None, Decimal("20.000"), 1, "Unknown", Decimal("20.00"), 0),
     5: ("tie_high", "tablet", "Leisure", None, Decimal("20.000"), 3, "PayPal", Decimal("20.00"), 0),
-    6: ("dated", None, "Toys", None, Decimal("15.550"), 2, "Unknown", None, 3),
+    6: ("dated", None, "Kites", None, Decimal("15.550"), 2, "Unknown", None, 3),
     7: ("dated", None, None, None, None, 0, "Unknown", None, 3),
-    8: (None, None, "Electronics", "Durables", Decimal("100.000"), 2, "Unknown", None, None),
+    8: (None, None, "Lanterns", "Durables", Decimal("100.000"), 2, "Unknown", None, None),
     9: ("tie_high", None, "Leisure", None, Decimal("18.000"), 3, "Unknown", None, None),
 }
 
