@@ -33,10 +33,12 @@ JOBS = {
                    "churn_scores", "churn_model_evaluation", "duplicate_events",
                    "malformed_ids", "unmatched_dimension_keys", "purchase_price_check",
                    "stamp_event_categories", "daily_kpis", "abandoned_carts", "attribute_purchases",
-                   "bought_together"]),
+                   "bought_together", "watch_data_drift", "merge_customer_accounts", "purchase_journeys",
+                   "predict_next_purchase"]),
         (wire, ["validate_topic_records", "rejection_summary", "decode_events", "to_points",
                 "points_to_events", "export_line_protocol", "arrival_lag_hourly",
-                "late_arrivals_by_run", "upsert_points", "deliver_points", "publish_events"]),
+                "late_arrivals_by_run", "upsert_points", "deliver_points", "publish_events",
+                "reconcile_event_store"]),
         (streams, ["ingest_events", "drain_ingest", "ingest_batch_log", "backfill_points",
                    "relay_events", "feed_to_points", "topic_to_flat_events", "repair_flat_dates",
                    "enrich_stream", "live_activity_stream"]),

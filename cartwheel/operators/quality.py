@@ -120,3 +120,24 @@ def late_arrivals_by_run(events: DataFrame, run_delay_seconds: int = 3600) -> Da
                  F.sum(F.when(late & is_type("event_type", "purchase"), F.col("total_price")))
                  .cast("decimal(22,2)").alias("late_revenue"))
             .withColumn("late_share", F.col("late_records") / F.col("records")))
+
+
+EVENT_IDENTITY = ["user_id", "session_id", "product_id", "event_type", "event_timestamp"]
+
+
+def missing_events(arrived: DataFrame, events: DataFrame) -> DataFrame:
+    """Arrived events that the store doesn't hold, ready to be stored.
+
+    ``arrived`` are decoded topic events with their broker time ``arrived_at``.
+    An event is known by ``EVENT_IDENTITY``, where nulls equal each other, so
+    retried records are one event: it has its first record's columns and the
+    number of its records (``copies``).
+    """
+    order = ["arrived_at", "partition", "offset"]
+    rest = [name for name in arrived.columns if name not in {*order, *EVENT_IDENTITY}]
+    first = (arrived.groupBy(*EVENT_IDENTITY)
+             .agg(F.min(F.struct(*order, *rest)).alias("first"), F.count("*").alias("copies"))
+             .select(*EVENT_IDENTITY, "copies", "first.*"))
+    kept = events.select(*(F.col(name).alias(f"_{name}") for name in EVENT_IDENTITY)).distinct()
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in EVENT_IDENTITY]
+    return first.join(kept, reduce(lambda a, b: a & b, same), "left_anti")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import config
-from cartwheel.operators import activity, customers, funnels, purchases, quality, returning, sessions
+from cartwheel.operators import (accounts, activity, customers, drift, funnels, journeys, next_purchase, purchases, quality,
+                                 returning, sessions)
 from cartwheel.plans import daily
 from cartwheel.sources import tables
 
@@ -625,3 +626,24 @@ SELECT product_a, product_b, shared_buyers, i.buyers AS buyers_a, j.buyers AS bu
        shared_buyers / (i.buyers + j.buyers - shared_buyers) AS similarity
 FROM s JOIN n i ON i.product_id = product_a JOIN n j ON j.product_id = product_b
 """
+
+
+def watch_data_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each date's event mix and prices differ from the week before."""
+    return drift.event_drift(_events(spark, tables_dir))
+
+
+def merge_customer_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that belong to the same customer, by like ids and emails."""
+    return accounts.merge_accounts(tables.dim(spark, tables_dir, "user"))
+
+
+def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ways through the categories that at least 1% of buying sessions take before they buy."""
+    return journeys.frequent_paths(journeys.buying_journeys(
+        _events(spark, tables_dir), daily.current_products(spark, tables_dir).transform(config.stored)))
+
+
+def predict_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each customer buys again within 1 to 7 days."""
+    return next_purchase.predict_next_purchase(_events(spark, tables_dir), config.CHURN_CUTOFF)

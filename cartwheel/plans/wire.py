@@ -121,3 +121,14 @@ def late_arrivals_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = points.judged_records(topic_records(spark, tables_dir))
     events = points.decode_valid(judged, keep=["timestamp"]).withColumnRenamed("timestamp", "arrival")
     return quality.late_arrivals_by_run(events)
+
+
+def reconcile_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid topic events that never reached the event store, each with its
+    first record's columns and the number of its records."""
+    from cartwheel.operators import quality
+    judged = points.judged_records(topic_records(spark, tables_dir))
+    arrived = points.decode_valid(judged, keep=["timestamp"]).withColumnRenamed("timestamp", "arrived_at")
+    missing = quality.missing_events(arrived, tables.customer_events(spark, tables_dir))
+    return missing.select("partition", "offset", "arrived_at", "copies", "user_id", "session_id", "campaign_code", "event_type",
+                          "product_id", "category", "event_timestamp", "quantity", "total_price", "payment_method_id")
