@@ -3,7 +3,8 @@
 Of all suffixes, only those can share `length` bytes with another one whose
 neighbourhood is repeated: each stretch of that length contains the gram with
 its smallest hash, and equal stretches contain the same one. Suffixes around a
-gram that occurs once are left out.
+gram that occurs once are left out, and so are those of which a longer stretch
+around the gram occurs once.
 
 The others are range-partitioned by their leading bytes, counted from that
 gram, with splitters that Spark samples. All suffixes around one gram meet in
@@ -32,6 +33,9 @@ from cartwheel.llm.words import Texts, blocks, range_hashes, sliding
 #: Bytes of a repeated string, and of the grams by which suffixes are picked.
 LENGTH, GRAM = 200, 100
 
+#: Sections of a piece that are kept or dropped apart.
+SECTIONS = 4
+
 #: Bytes of text that a task looks through at once, unless one text has more, and that it sorts at once, unless one gram has.
 SEARCHED, SORTED = 512 << 10, 4 << 20
 
@@ -66,6 +70,20 @@ def pieces(texts: Texts, length: int, gram: int) -> tuple[np.ndarray, np.ndarray
     return begins[first], np.diff(np.append(first, len(begins))), grams[first]
 
 
+def sections(first: np.ndarray, count: np.ndarray, place: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Pieces cut into sections, each with a longer stretch of text that all its suffixes contain.
+
+    Returns each section's piece, first suffix and number of suffixes, and the
+    stretch's bounds. Where a stretch lies depends on the gram's place only, so
+    repeated suffixes have equal stretches.
+    """
+    cuts = (length - gram) * np.arange(SECTIONS, -1, -1) // SECTIONS
+    low = np.maximum(place[:, None] - cuts[:-1] + np.minimum(np.arange(SECTIONS), 1), first[:, None])
+    size = np.minimum(place[:, None] - cuts[1:] + 1, (first + count)[:, None]) - low
+    piece, section = np.nonzero(size > 0)
+    return piece, low[piece, section], size[piece, section], place[piece] - cuts[1:][section], place[piece] - cuts[:-1][section] + length
+
+
 def _minima(values: np.ndarray, least: np.ndarray, width: int) -> np.ndarray:
     """Which values are the smallest of some window."""
     padded = np.zeros(len(values) + width - 1, np.uint64)
@@ -173,6 +191,33 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
     several, differing = (documents.sparkSession.sparkContext.broadcast(bit_table(rows, "gram", TABLE_BITS))
                           for rows in (repeats, repeats.where("differ")))
 
+    def longer(column: pa.Array) -> list[pa.Array]:
+        made = []
+        for block in blocks(column, SEARCHED):
+            first, count, place = pieces(block, length, gram)
+            kept = is_set(differing.value, range_hashes(block.data, place, place + gram))
+            _, begins, _, start, end = sections(first[kept], count[kept], place[kept], length, gram)
+            made.append(lists(range_hashes(block.data, start, end).view(np.int64), np.searchsorted(begins, block.offsets)))
+        return [stacked(made, pa.list_(pa.int64()))]
+
+    # Amid different text, a gram that repeats may stand in strings that don't.
+    stretches = map_column(documents, [], column, longer, "stretch array<bigint>").select(F.explode("stretch").alias("stretch"))
+    common = documents.sparkSession.sparkContext.broadcast(
+        bit_table(stretches.groupBy("stretch").agg(F.count("*").alias("n")).where("n > 1"), "stretch", TABLE_BITS))
+
+    def repeating(block: Texts, first: np.ndarray, count: np.ndarray, place: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pieces without the sections that can't repeat; pieces that are equal everywhere stay as they are."""
+        differ = is_set(differing.value, values)
+        piece, begins, size, start, end = sections(first, count, place, length, gram)
+        kept = ~differ[piece] | is_set(common.value, range_hashes(block.data, start, end))
+        piece, begins, size = piece[kept], begins[kept], size[kept]
+        # Neighbouring sections of a piece become one again.
+        new = np.ones(len(piece), bool)
+        new[1:] = (piece[1:] != piece[:-1]) | (begins[1:] != begins[:-1] + size[:-1])
+        at = np.flatnonzero(new)
+        total = np.add.reduceat(size, at) if len(at) else size
+        return begins[at], total, place[piece[at]], values[piece[at]]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).to_numpy()
@@ -180,7 +225,7 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
                 first, count, place = pieces(block, length, gram)
                 values = range_hashes(block.data, place, place + gram)
                 kept = is_set(several.value, values)
-                first, count, place, values = first[kept], count[kept], place[kept], values[kept]
+                first, count, place, values = repeating(block, first[kept], count[kept], place[kept], values[kept])
                 if not len(first):
                     continue
                 text = np.searchsorted(block.offsets, first, "right") - 1
