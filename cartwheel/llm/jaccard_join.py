@@ -8,9 +8,11 @@ pairs, from a prefix long enough that similar documents share a pair: frequent
 shingles are dealt into classes, and a class of which one document has e in its
 prefix shares a pair unless e - 1 of them are missing.
 
-Documents that share an index entry are compared by their whole sets. In a
-group around one entry, all are first compared with one of them. Groups that
-this leaves in several parts are then compared in full.
+Documents that share an index entry are candidates. In a group around one
+entry, all are first compared with one of them. In groups that this leaves in
+several parts, all pairs are compared by sketches: bit maps of a tenth of the
+size that can't differ in more bits than the sets in shingles. Only pairs whose
+sketches are close enough are then compared by their whole sets.
 """
 
 from __future__ import annotations
@@ -19,14 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.config import stored
 from cartwheel.llm.batches import lists, map_column, stacked
-from cartwheel.llm.bits import TABLE_BITS, is_set
-from cartwheel.llm.components import connected_components, local_roots
+from cartwheel.llm.bits import TABLE_BITS, bit_table, is_set
+from cartwheel.llm.components import connected_components
 from cartwheel.llm.words import SPACED, Texts, blocks, mixed, shingles, words_of
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
@@ -45,7 +47,10 @@ PAIR_LEVEL = 6
 ROUNDS = 1
 
 #: Largest groups of a document that are then compared as a whole, and documents in a block of them.
-WHOLE_GROUPS, BLOCK = 8, 1024
+WHOLE_GROUPS, BLOCK = 8, 2048
+
+#: Bytes of sketches that are unpacked at once.
+SKETCH_BYTES = 256
 
 #: Shingles that a task gathers before it passes their counts on.
 GATHERED = 8_000_000
@@ -72,8 +77,11 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
 
 
-def _count_shingles(documents: DataFrame, column: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit tables of the shingles that two documents have at least, and of those that `FREQUENT` have at least."""
+def _count_shingles(texts: DataFrame, first: Broadcast, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the shingles that two different texts have at least, and of those that `FREQUENT` have at least.
+
+    `texts` has each text and its row's hash, which `first` knows if the row stands for all copies of the text.
+    """
     low = 64 - PART_BITS - 24
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +98,8 @@ def _count_shingles(documents: DataFrame, column: str, size: int) -> tuple[np.nd
 
         held: list[np.ndarray] = []
         for batch in batches:
-            for block in blocks(batch.column(0)):
+            chosen = is_set(first.value, batch.column(1).to_numpy().view(np.uint64))
+            for block in blocks(batch.column(0).filter(pa.array(chosen))):
                 held.append(shingle_sets(block, size)[0])
                 if sum(map(len, held)) >= GATHERED:
                     yield counted()
@@ -112,7 +121,7 @@ def _count_shingles(documents: DataFrame, column: str, size: int) -> tuple[np.nd
             tables.append(np.packbits(table, bitorder="little").tobytes())
         return pa.table({"part": group["part"].slice(0, 1), "shared": [tables[0]], "frequent": [tables[1]]})
 
-    parts = (documents.select(column).mapInArrow(gather, "part int, ids binary")
+    parts = (texts.mapInArrow(gather, "part int, ids binary")
              .groupBy("part").applyInArrow(mark, "part int, shared binary, frequent binary"))
     shared, frequent = (np.zeros((1 << TABLE_BITS) // 8, np.uint8) for _ in range(2))
     # At most two tables of fixed size.
@@ -168,6 +177,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Only the sets needed for b are shuffled, in a join whose hot keys Spark can split.
     """
+    pairs = pairs.transform(stored)
     for_b = (sets.join(pairs.select(F.col("b").alias("set")).distinct(), "set")
              .select(F.col("set").alias("b"), F.col("n_shingles").alias("n_b"), F.col("shingles").alias("set_b")))
     for_a = sets.select(F.col("set").alias("a"), F.col("n_shingles").alias("n_a"), F.col("shingles").alias("set_a"))
@@ -185,65 +195,74 @@ def _met_at_centre(groups: DataFrame, turn: int) -> DataFrame:
         F.col("centre.n_shingles").alias("other_n"), F.col("centre.component").alias("other_component"))
 
 
-def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets."""
-    n = len(sets)
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    values = values[counts > 1]
-    owner = np.repeat(np.arange(n), [len(x) for x in sets])
-    all_values = np.concatenate(sets)
-    place = np.searchsorted(values, all_values)
-    known = place < len(values)
-    known[known] = values[place[known]] == all_values[known]
-    owner, place = owner[known], place[known]
-    order = np.argsort(place, kind="stable")
-    owner, place = owner[order], place[order]
-    common = np.zeros((n, n), np.float32)
-    for start in range(0, len(values), 1024):
-        a, b = np.searchsorted(place, (start, start + 1024))
-        rows, inverse = np.unique(owner[a:b], return_inverse=True)
-        held = np.zeros((len(rows), 1024), np.float32)
-        held[inverse, place[a:b] - start] = 1
-        common[np.ix_(rows, rows)] += held @ held.T
-    return common
-
-
-def _compare_all(percent: int):
-    def link(group: pa.Table) -> pa.Table:
-        """Ties each set of the group to the first one that similar pairs reach."""
-        node = group["set"].to_numpy()
-        sets = [x.values.to_numpy() for x in group["shingles"]]
-        sizes = group["n_shingles"].to_numpy()
-        common = _common(sets)
-        a, b = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common))
-        root = node[local_roots(len(node), a, b)]
-        return pa.table({"a": node[root != node], "b": root[root != node]})
-    return link
-
-
-def _compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compares the pairs of all groups that still hold several components.
-
-    Each set's largest groups are compared as a whole, within tasks. That leaves
-    pairs of sets without such a group in common, which are few. Returns the
-    links found in groups, and those pairs.
-    """
-    sizes = groups.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
-    apart = groups.join(sizes.where("x < y").select("entry", "size"), "entry").transform(stored)
-    largest = Window.partitionBy("set").orderBy(F.desc("size"), "entry")
-    chosen = apart.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= WHOLE_GROUPS).select("set", "entry", "size").transform(stored)
+def sketch(values: np.ndarray) -> bytes:
+    """Which slots an odd number of a set's shingles fall into, as bits.
 
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    There are four to eight slots for each shingle, a power of two.
+    """
+    slots = 4 << max(int(len(values) - 1).bit_length(), 1)
+    return np.packbits(np.bincount((mixed(values) & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).tobytes()
+
+
+def _differing_bits(sketches: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Numbers of bits in which the chosen rows differ from each row."""
+    differing = np.zeros((len(rows), len(sketches)), np.float32)
+    for start in range(0, sketches.shape[1], SKETCH_BYTES):
+        bits = np.unpackbits(sketches[:, start : start + SKETCH_BYTES], axis=1).astype(np.float32)
+        ones = bits.sum(1)
+        differing += ones[rows, None] + ones - 2 * (bits[rows] @ bits.T)
+    return differing
+
+
+def _close_pairs(percent: int, nearest: bool):
+    def compare(group: pa.Table) -> pa.Table:
+        """Pairs of different components that may be similar by their sketches; for each set only the nearest, if so chosen."""
+        node, component, n = (group[name].to_numpy() for name in ("set", "component", "n_shingles"))
+        sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in group["sketch"]]
+        length = np.array([len(x) for x in sketches])
+        names, inverse, counts = np.unique(component, return_inverse=True, return_counts=True)
+        outside = inverse != counts.argmax()
+        found = []
+        for size in np.unique(length) if len(names) > 1 else ():
+            # Larger sketches are folded to this size, up to those of the largest sets that can be similar.
+            at = np.flatnonzero((length >= size) & (length * percent <= 200 * size))
+            rows = np.flatnonzero(outside[at])
+            folded = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, size)) for i in at])
+            differing, total = _differing_bits(folded, rows), n[at][rows, None] + n[at]
+            close = (100 + percent) * differing <= (100 - percent) * total
+            close &= component[at][rows, None] != component[at]
+            close &= (length[at][rows, None] == size) | (length[at] == size)
+            a, b = np.nonzero(close)
+            found.append((at[rows[a]], at[b], differing[a, b] / total[a, b]))
+        a, b, distance = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
+        if nearest:
+            order = np.lexsort((node[b], distance, a))
+            a, b = a[order], b[order]
+            first = np.diff(a, prepend=-1) != 0
+            a, b = a[first], b[first]
+        return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+    return compare
+
+
+def _close_in_groups(chosen: DataFrame, components: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of sets in different components that share a chosen group and may be similar."""
+    now = chosen.join(components, chosen["set"] == components["id"], "left").select(chosen["*"], F.coalesce("component", "set").alias("component"))
     # A group is split into blocks, and each task compares two of them.
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     own, other = F.pmod(F.xxhash64("set"), parts).cast("int"), F.explode(F.sequence(F.lit(0), parts - 1))
-    dealt = (chosen.select("set", "entry", own.alias("own"), other.alias("other"))
-             .select("set", "entry", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
-    found = (dealt.join(sets.select("set", "n_shingles", "shingles"), "set").groupBy("entry", "row", "column")
-             .applyInArrow(_compare_all(percent), "a bigint, b bigint"))
+    dealt = (now.select("set", "component", "entry", own.alias("own"), other.alias("other"))
+             .select("set", "component", "entry", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
+    return (dealt.join(sets.select("set", "n_shingles", "sketch"), "set").groupBy("entry", "row", "column")
+            .applyInArrow(_close_pairs(percent, nearest), "a bigint, b bigint").distinct())
+
 
+def _strangers(apart: DataFrame, chosen: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that share a group, but none of those chosen. They are few."""
     # In every group, most sets have been compared within one of the chosen groups. The others still meet everyone.
     compared = chosen.groupBy("set").agg(F.collect_set("entry").alias("compared"))
-    members = apart.drop("size").join(compared, "set")
+    members = apart.join(compared, "set").join(components, F.col("set") == F.col("id"), "left")
+    members = members.select("set", "entry", "n_shingles", "compared", F.coalesce("component", "set").alias("component"))
     usual = (members.select("entry", F.explode("compared").alias("usual")).groupBy("entry", "usual").count()
              .groupBy("entry").agg(F.max_by("usual", F.struct("count", "usual")).alias("usual")))
     strangers = members.join(usual, "entry").where(~F.array_contains("compared", F.col("usual"))).drop("usual")
@@ -251,7 +270,7 @@ def _compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     size = F.col("n_shingles"), F.col("other_n_shingles")
     pairs = members.join(strangers, (F.col("entry") == F.col("other_entry")) & (F.col("component") != F.col("other_component"))
                          & (100 * F.least(*size) >= percent * F.greatest(*size)) & ~F.arrays_overlap("compared", "other_compared"))
-    return found, pairs.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b")).distinct()
+    return pairs.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b")).distinct()
 
 
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -272,8 +291,16 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         components = connected_components(links)
         groups = (entries.join(components, entries["set"] == components["id"], "left")
                   .select(entries["*"], F.coalesce("component", "set").alias("component")))
-    found, pairs = _compare_groups(groups, sets, percent)
-    return connected_components(links.unionByName(found).unionByName(_similar(pairs, sets, percent)))
+    # Of the groups that still hold several components, each set's largest are compared as a whole.
+    sizes = groups.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    apart = groups.drop("component").join(sizes.where("x < y").select("entry", "size"), "entry").transform(stored)
+    largest = Window.partitionBy("set").orderBy(F.desc("size"), "entry")
+    chosen = apart.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= WHOLE_GROUPS).select("set", "entry", "size").transform(stored)
+    # Links to the nearest sets join most of what belongs together, which leaves few pairs.
+    links = links.unionByName(_similar(_close_in_groups(chosen, components, sets, percent, True), sets, percent)).transform(stored)
+    components = connected_components(links)
+    pairs = _close_in_groups(chosen, components, sets, percent, False).unionByName(_strangers(apart, chosen, components, percent)).distinct()
+    return connected_components(links.unionByName(_similar(pairs, sets, percent)))
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "text",
@@ -287,16 +314,23 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "
     a key are compared each by its own text. Null keys are left out of the
     smallest key, so a component of null keys alone is null.
     """
-    tables = documents.sparkSession.sparkContext.broadcast(_count_shingles(documents, column, size))
-
-    def describe(column: pa.Array) -> list[pa.Array]:
-        counts, names, entries, sets = [], [], [], []
+    context = documents.sparkSession.sparkContext
+    row = F.xxhash64(key, column)
+    # One row stands for all copies of a text; the others only get its set's name.
+    first = context.broadcast(bit_table(documents.groupBy(F.xxhash64(column)).agg(F.min(row).alias("first")), "first"))
+    tables = context.broadcast(_count_shingles(documents.select(column, row), first, size))
+
+    def describe(rows: pa.StructArray) -> list[pa.Array]:
+        column, row = rows.flatten()
+        chosen = is_set(first.value, row.to_numpy().view(np.uint64))
+        counts, names, entries, sets, sketches = [], [], [], [], []
         for block in blocks(column):
             values, bounds = shingle_sets(block, size)
             shared, frequent = (is_set(table, values) for table in tables.value)
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(values))))
             n = np.diff(bounds)
-            found = [index_entries(values[a:b], shared[a:b], frequent[a:b], percent) for a, b in zip(bounds[:-1], bounds[1:])]
+            found = [index_entries(values[a:b], shared[a:b], frequent[a:b], percent) if x else values[:0]
+                     for a, b, x in zip(bounds[:-1], bounds[1:], chosen[block.first :])]
             indexed = np.array([len(x) > 0 for x in found])
             counts.append(pa.array(n))
             names.append(pa.array(mixed(sums[bounds[1:]] - sums[bounds[:-1]] + n.astype(np.uint64)).view(np.int64)))
@@ -304,11 +338,12 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", column: str = "
             # Shingles that no other document has can't be in common.
             compared = shared & np.repeat(indexed, n)
             sets.append(lists(values[compared].view(np.int64), np.concatenate(([0], np.cumsum(compared)))[bounds]))
+            sketches.append(pa.array([sketch(values[a:b]) if x else None for a, b, x in zip(bounds[:-1], bounds[1:], indexed)], pa.binary()))
         return [stacked(counts, pa.int64()), stacked(names, pa.int64()),
-                stacked(entries, pa.list_(pa.int64())), stacked(sets, pa.list_(pa.int64()))]
+                stacked(entries, pa.list_(pa.int64())), stacked(sets, pa.list_(pa.int64())), stacked(sketches, pa.binary())]
 
-    described = map_column(documents.select(F.col(key).alias("key"), F.col(column).alias("text")), ["key"], "text", describe,
-                           "n_shingles bigint, set bigint, entries array<bigint>, shingles array<bigint>")
+    described = map_column(documents.select(F.col(key).alias("key"), F.struct(F.col(column).alias("text"), row.alias("row")).alias("row")), ["key"], "row", describe,
+                           "n_shingles bigint, set bigint, entries array<bigint>, shingles array<bigint>, sketch binary")
     # Equal sets are compared once. The sets stay where they are, dealt out by their name, for all joins; lost ones are made again.
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = (described.where("size(entries) > 0").drop("key").repartition(parts, "set").dropDuplicates(["set"])

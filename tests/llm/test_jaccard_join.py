@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from cartwheel.llm import jaccard_join
@@ -65,3 +66,33 @@ def test_odd_rows(spark):
     rows = sorted((tuple(r) for r in similar_documents(df).collect()), key=str)
     assert rows == sorted([(3, 46, 3), (3, 46, 3), (None, 46, 3), (3, 1, 3), (None, 0, None)], key=str)
     assert similar_documents(df.limit(0)).count() == 0
+
+
+def test_groups_are_told_apart_by_sketches(spark, monkeypatch):
+    """Documents around a common half are unlike each other, so their whole sets must not be compared pair by pair."""
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(150)]
+    documents = [(i, " ".join(common + [f"w{i % 60}_{k}" for k in range(150 + i // 60)])) for i in range(120)]
+    documents += [(1000 + i, " ".join(edited(rng, [f"n{k}" for k in range(300)], 0.02))) for i in range(60)]
+    compared, similar = [], jaccard_join._similar
+    monkeypatch.setattr(jaccard_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    assert found(spark, documents) == expected(documents)
+    assert sum(compared) < 5 * len(documents)
+
+
+def test_sketches_differ_no_more_than_sets():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 5, 64, 65, 700):
+        a = rng.integers(0, 2**63, n).astype(np.uint64)
+        b = np.concatenate((a[n // 5 :], rng.integers(0, 2**63, n // 5).astype(np.uint64)))
+        x, y = (np.frombuffer(jaccard_join.sketch(v), np.uint8) for v in (a, b))
+        assert np.unpackbits(x ^ y).sum() <= 2 * (n // 5)
+
+
+def test_exact_copies_are_not_indexed(spark, monkeypatch):
+    """Texts that only their own copies share shingles with are alike by name, so their sets need not be shuffled."""
+    documents = [(i, " ".join(f"t{i % 20}_{k}" for k in range(40))) for i in range(100)]
+    indexed, linked = [], jaccard_join._linked_sets
+    monkeypatch.setattr(jaccard_join, "_linked_sets", lambda sets, percent: indexed.append(sets.count()) or linked(sets, percent))
+    assert found(spark, documents) == expected(documents)
+    assert indexed == [0]
