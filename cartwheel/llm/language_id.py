@@ -26,6 +26,9 @@ SAMPLE = 400
 #: Slots of the feature weights; features share a slot if their hashes do.
 SLOTS = 1 << 17
 
+#: Bytes of text that a task looks at together; features take some 70 times as much memory.
+TEXT_BYTES = 512 << 10
+
 EPOCHS, RATE, RIDGE = 3, 0.3, 1e-4
 
 #: Language of texts without a letter.
@@ -153,6 +156,16 @@ def _classify(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return best, np.clip(share, 0, 1)
 
 
+def languages_of(model: Model, column: pa.Array) -> list[pa.Array]:
+    """The likeliest language of each text and its mean probability."""
+    names, scores = [], []
+    for block in blocks(column, TEXT_BYTES):
+        best, score = _classify(model, block) if model.languages else (np.full(len(block.offsets) - 1, -1), np.zeros(len(block.offsets) - 1))
+        names.append(pa.array([model.languages[i] if i >= 0 else UNKNOWN for i in best], pa.string()))
+        scores.append(pa.array(score))
+    return [stacked(names, pa.string()), stacked(scores, pa.float64())]
+
+
 def train(documents: DataFrame, key: str = "doc_id", column: str = "text", language: str = "lang", sample: int = SAMPLE) -> Model:
     """A model of the labelled documents, from about `sample` whole ones of each language, drawn by their key and text.
 
@@ -183,15 +196,6 @@ def identify(documents: DataFrame, model: Model, keep: list[str], column: str =
     every text if the model has learned no language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def apply(column: pa.Array) -> list[pa.Array]:
-        model = shared.value
-        names, scores = [], []
-        for block in blocks(column):
-            best, score = _classify(model, block) if model.languages else (np.full(len(block.offsets) - 1, -1), np.zeros(len(block.offsets) - 1))
-            names.append(pa.array([model.languages[i] if i >= 0 else UNKNOWN for i in best], pa.string()))
-            scores.append(pa.array(score))
-        return [stacked(names, pa.string()), stacked(scores, pa.float64())]
-
     lettered: Column = F.when(F.col(column).rlike(r"\p{L}"), F.col(column))
-    return map_column(documents.withColumn("_lettered", lettered), keep, "_lettered", apply, "lang_pred string, score double")
+    return map_column(documents.withColumn("_lettered", lettered), keep, "_lettered",
+                      lambda texts: languages_of(shared.value, texts), "lang_pred string, score double")

@@ -1,6 +1,8 @@
 import itertools
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cartwheel.llm import language_id
@@ -49,3 +51,14 @@ def test_switched_text_and_odd_rows(spark):
     nothing = train(labelled.limit(0))
     assert {r.lang_pred for r in identify(texts, nothing, ["doc_id"]).collect()} == {"und"}
     assert identify(texts.limit(0), model, ["doc_id"]).count() == 0
+
+
+def test_memory_does_not_follow_the_size_of_a_batch():
+    model = language_id.Model(["de", "en"], np.zeros((language_id.SLOTS, 2), np.float32), np.zeros((2, 2)))
+    texts = pa.array(["some words of a text. " * 100] * 1500)
+    language_id.languages_of(model, texts[:1])
+    tracemalloc.start()
+    names, _ = language_id.languages_of(model, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(names) == 1500 and peak < 60_000_000
