@@ -42,14 +42,15 @@ def record_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_record(text: Column) -> Column:
-    """The record's JSON object as a VARIANT, or null when the text is not
-    exactly one JSON object.
+def parse_wrapped(text: Column) -> Column:
+    """The text parsed inside a one-element array, so that garbage after an
+    object makes the parse fail and a second value shows."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
-    The text is parsed inside a one-element array so that trailing values or
-    garbage after the object make the parse fail.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+def single_object(text: Column, wrapped: Column) -> Column:
+    """The record's JSON object as a VARIANT, or null when the text is not
+    exactly one JSON object.  ``wrapped`` is its :func:`parse_wrapped`."""
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
     return F.when(shaped & single, F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -88,37 +89,43 @@ def _is_number_or_null(t: Column) -> Column:
             | t.startswith("DECIMAL"))
 
 
-def rejection_reason(text: Column, doc: Column) -> Column:
+def checked_keys(doc: Column) -> Column:
+    """What the checks need to know of a record: the JSON type of every key
+    they look at (null when absent), its action and its event time."""
+    return F.struct(*(json_type(doc, key).alias(key) for key in REQUIRED_KEYS + PURCHASE_KEYS),
+                    json_string(doc, "action_type").alias("action"),
+                    parse_event_time(json_string(doc, "timestamp")).alias("time"))
+
+
+def rejection_reason(text: Column, doc: Column, keys: Column) -> Column:
     """First reason a record would break the consumer, else null.
 
-    ``text`` is :func:`record_text` of the value and ``doc`` its
-    :func:`parse_record`; callers project both once so the JSON is parsed a
-    single time per record.
+    ``text`` is :func:`record_text` of the value, ``doc`` its
+    :func:`single_object` and ``keys`` the :func:`checked_keys` of that;
+    callers project each once, so no key is looked up again for every check.
     """
-    action = json_string(doc, "action_type")
     # action_type must be the JSON string "purchase" exactly.
-    purchase = F.coalesce((json_type(doc, "action_type") == "STRING") & (action == "purchase"),
+    purchase = F.coalesce((keys["action_type"] == "STRING") & (keys["action"] == "purchase"),
                           F.lit(False))
     missing = None
     for key in REQUIRED_KEYS:
-        absent = json_key(doc, key).isNull()
+        absent = keys[key].isNull()
         missing = absent if missing is None else missing | absent
     purchase_missing = None
     for key in PURCHASE_KEYS:
-        absent = json_key(doc, key).isNull()
+        absent = keys[key].isNull()
         purchase_missing = absent if purchase_missing is None else purchase_missing | absent
     missing = missing | (purchase & purchase_missing)
 
-    ts_type = json_type(doc, "timestamp")
-    ts_ok = (ts_type == "STRING") & parse_event_time(json_string(doc, "timestamp")).isNotNull()
+    ts_ok = (keys["timestamp"] == "STRING") & keys["time"].isNotNull()
 
     type_ok = None
     for key in TEXT_KEYS:
-        ok = _is_text_or_null(json_type(doc, key))
+        ok = _is_text_or_null(keys[key])
         type_ok = ok if type_ok is None else type_ok & ok
-    purchase_ok = (_is_text_or_null(json_type(doc, "payment_method_id"))
-                   & _is_integer_or_null(text, json_type(doc, "quantity"), "quantity")
-                   & _is_number_or_null(json_type(doc, "total_price")))
+    purchase_ok = (_is_text_or_null(keys["payment_method_id"])
+                   & _is_integer_or_null(text, keys["quantity"], "quantity")
+                   & _is_number_or_null(keys["total_price"]))
     type_ok = type_ok & (~purchase | purchase_ok)
 
     return (F.when(doc.isNull(), F.lit(BAD_JSON))

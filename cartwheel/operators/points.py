@@ -30,28 +30,33 @@ POINT_COLUMNS = ["measurement", "tags", "fields", "time"]
 RECORD_ID = ["partition", "offset"]
 
 
+def _with_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
+    """``rows`` with a column that is computed exactly once for each row.
+
+    It comes from a generator (``inline`` of a one-row array): Catalyst may
+    otherwise copy the column into every expression and filter that uses it,
+    and so parse the same record many times.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(column.alias(name)))))
+
+
 def parsed_records(records: DataFrame) -> DataFrame:
     """Records with their text (``_text``) and parsed JSON (``_doc``) added.
 
-    The parse is produced by a generator (``inline`` of a one-row array), so
-    it runs exactly once per record: Catalyst may otherwise push filters on
-    derived columns through the projection and inline the parse into every
-    key lookup, parsing the same record many times.
-
     Of a key that an object repeats, the last value counts; the session is set
     to parse such objects instead of rejecting them.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = wire.record_text(F.col("value"))
-    parsed = F.struct(text.alias("_text"), wire.parse_record(text).alias("_doc"))
-    return records.select("*", F.inline(F.array(parsed)))
+    texts = _with_once(records, "_text", wire.record_text(F.col("value")))
+    wrapped = _with_once(texts, "_wrapped", wire.parse_wrapped(F.col("_text")))
+    return _with_once(wrapped, "_doc", wire.single_object(F.col("_text"), F.col("_wrapped"))).drop("_wrapped")
 
 
 def judged_records(records: DataFrame) -> DataFrame:
     """Every record with its rejection ``reason`` (null when valid) and the
     parsed JSON kept for decoding."""
-    parsed = parsed_records(records)
-    return parsed.withColumn("reason", wire.rejection_reason(F.col("_text"), F.col("_doc")))
+    checked = _with_once(parsed_records(records), "_keys", wire.checked_keys(F.col("_doc")))
+    return checked.withColumn("reason", wire.rejection_reason(F.col("_text"), F.col("_doc"), F.col("_keys"))).drop("_keys")
 
 
 def validate_records(records: DataFrame, labels: list[str] | None = None) -> DataFrame:

@@ -51,15 +51,16 @@ def _stream_path(path: str) -> str:
 
 
 def spread_for_parsing(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread records over the cluster before CPU-heavy parsing when they
-    arrive in fewer partitions than the cluster runs tasks (a few large
-    landed files, or one hot topic partition).  Inputs that are already
-    split that finely are returned unchanged, so large landings pay no
-    extra shuffle."""
+    """Spread records evenly over the cluster before CPU-heavy parsing.
+
+    Partitions don't tell how they are spread: a large Parquet file is cut into
+    many, of which only those where a row group starts hold records, and a hot
+    topic partition holds most records.  Landings of as many files as the
+    cluster runs tasks are returned unchanged, so they pay no extra shuffle."""
     target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < target:
-        return records.repartition(target)
-    return records
+    if len(records.inputFiles()) >= target:
+        return records
+    return records.repartition(max(target, records.rdd.getNumPartitions()))
 
 
 def read_topic(spark: SparkSession, source: str, streaming: bool = False,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import points
 from cartwheel.plans import wire
+from cartwheel.sources import topic
 from tests import wire_model
 
 # Hand-made wire records (made up for the test), covering each rule.
@@ -210,6 +211,23 @@ def test_large_feed_files_are_split_over_tasks(spark, tmp_path):
             spark.conf.set(name, value)
 
 
+def test_records_of_one_large_file_are_parsed_by_all_tasks(spark, scratch):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.range(0, 8000, 1, 1).write.parquet(f"{scratch}/landed")
+    try:
+        # The file is cut into many partitions, but its only row group is in one of them.
+        spark.conf.set(name, "1000")
+        landed = spark.read.parquet(f"{scratch}/landed")
+        assert landed.rdd.getNumPartitions() >= 4
+        spread = topic.spread_for_parsing(landed, 4)
+        tasks = spread.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) >= 4 and max(row["count"] for row in tasks) <= 2500
+        assert sorted(row.id for row in spread.collect()) == list(range(8000))
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_last_value_of_a_repeated_key_counts(spark):
     # Made-up records.
     good = ('{"user_id": "u000000001", "session_id": "session_000000001_1001", "campaign_code": null, "action_type": "view", '
