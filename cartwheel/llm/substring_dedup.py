@@ -5,13 +5,14 @@ neighbourhood is repeated: each stretch of that length contains the gram with
 its smallest hash, and equal stretches contain the same one. Suffixes around a
 gram that occurs once are left out.
 
-The others are range-partitioned by their leading bytes, counted from that
-gram, with splitters that Spark samples. All suffixes around one gram meet in
-one partition, so nothing has to be compared across partitions. There they are
+The others are dealt out by that gram. All suffixes around one gram meet in one
+partition, so nothing has to be compared across partitions. There they are
 sorted by multikey quicksort, one machine word after another, in which only
 suffixes that are still equal to a neighbour take part. What is left after
 `length` bytes is repeated. Neighbouring suffixes travel as one piece of text,
-and equal pieces as one. Around a gram whose pieces are all equal, every suffix
+and equal pieces as one. The gram itself stays behind, as all pieces that are
+compared have the same one: equal suffixes have it at the same distance, and the
+same bytes on both sides. Around a gram whose pieces are all equal, every suffix
 is repeated, and only the pieces' places travel.
 """
 
@@ -73,21 +74,23 @@ def _minima(values: np.ndarray, least: np.ndarray, width: int) -> np.ndarray:
     return sliding(padded, width, np.maximum) == values
 
 
-def _slices(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices of the data one after another, and their bounds."""
+def around(data: np.ndarray, first: np.ndarray, place: np.ndarray, end: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces from `first` to `end` one after another, each without the gram at its place, and their bounds."""
+    start = np.stack((first, place + gram), 1).ravel()
+    size = np.stack((place, end), 1).ravel() - start
     bounds = np.concatenate(([0], np.cumsum(size)))
-    return data[np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], size)], bounds
+    return data[np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], size)], bounds[::2]
 
 
-def repeated(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Which of the suffixes have their first `length` bytes in common with another one, by multikey quicksort."""
+def repeated(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
+    """Which of the suffixes have their first `length` bytes in common with another one of their group, by multikey quicksort."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     words = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
     left = np.arange(len(suffixes))
-    group = np.zeros(len(suffixes), np.int64)
-    for depth in range(0, length, 8):
-        # The last word may overlap the one before.
-        key = words[suffixes[left] + min(depth, length - 8)].astype(np.uint64)
+    for depth in range(0, max(length, 1), 8):
+        # Bytes behind the first `length` don't count.
+        behind = 8 * max(depth + 8 - length, 0)
+        key = words[suffixes[left] + depth].astype(np.uint64) >> np.uint64(behind) if behind < 64 else np.zeros(len(left), np.uint64)
         order = np.lexsort((key, group))
         left, key, group = left[order], key[order], group[order]
         new = np.ones(len(left) + 1, bool)
@@ -102,7 +105,7 @@ def repeated(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
     return result
 
 
-def _sort_suffixes(length: int):
+def _sort_suffixes(length: int, gram: int):
     def spans(rows: pa.Table) -> pa.RecordBatch:
         """Repeated stretches of the texts that the pieces come from."""
         texts = rows["piece"].combine_chunks()
@@ -118,8 +121,11 @@ def _sort_suffixes(length: int):
         owner = np.repeat(np.arange(len(first)), count)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
         found = copies[owner] > 1
-        sorted_here = (np.diff(ends)[first] > 0)[owner]
-        found[sorted_here] |= repeated(data, (ends[first][owner] + offset)[sorted_here], length)
+        sorted_here = (rows["differ"].to_numpy()[first])[owner]
+        _, number = np.unique(rows["gram"].to_numpy()[first], return_inverse=True)
+        distance = rows["before"].to_numpy()[first][owner] - offset
+        found[sorted_here] |= repeated(data, (ends[first][owner] + offset)[sorted_here],
+                                       (number[owner] * length + distance)[sorted_here], length - gram)
         # Runs of repeated suffixes of a piece, then of every place where it stands.
         begins = found & ~(np.concatenate(([False], found[:-1])) & (offset > 0))
         stops = found & ~(np.concatenate((found[1:], [False])) & (np.concatenate((offset[1:], [0])) > 0))
@@ -188,21 +194,24 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", column: s
                 hashes = range_hashes(block.data, first[order], (first + count + length - 1)[order])
                 bounds = np.append(np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])), len(order))
                 one = order[bounds[:-1]]
-                # Pieces that are equal wherever their gram stands need no sorting, so their text stays behind.
-                data, ends = _slices(block.data, first[one], np.where(is_set(differing.value, values[one]), count[one] + length - 1, 0))
-                lead = np.ndarray(len(block.data) - 7, ">u8", np.ascontiguousarray(block.data), strides=(1,))[place[one]].astype(np.uint64)
+                # Pieces that are equal wherever their gram stands need no sorting: the gram names them, and their text stays behind.
+                differ = is_set(differing.value, values[one])
+                sent = one[differ]
+                data, bytes_to = around(block.data, first[sent], place[sent], (first + count + length - 1)[sent], gram)
+                ends = bytes_to[np.concatenate(([0], np.cumsum(differ)))]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array((lead ^ np.uint64(1 << 63)).view(np.int64)), pa.array(values[one].view(np.int64)),
+                    pa.array(values[one].view(np.int64)),
                     pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)]),
-                    pa.array(hashes[bounds[:-1]].view(np.int64)), pa.array(count[one]),
+                    pa.array(differ), pa.array((place - first)[one].astype(np.int32)),
+                    pa.array(np.where(differ, hashes[bounds[:-1]], values[one]).view(np.int64)), pa.array(count[one]),
                     lists(names[block.first + text[order]], bounds), lists((first - block.offsets[text])[order], bounds),
-                ], names=["lead", "gram", "piece", "hash", "suffixes", "names", "starts"])
+                ], names=["gram", "piece", "differ", "before", "hash", "suffixes", "names", "starts"])
 
     named = documents.select(key, column).withColumn("_name", F.xxhash64(key, column))
     spans = (named.select("_name", column)
-             .mapInArrow(cut, "lead bigint, gram bigint, piece binary, hash bigint, suffixes bigint, names array<bigint>, starts array<bigint>")
-             .repartitionByRange("lead", "gram").sortWithinPartitions("lead", "gram")
-             .mapInArrow(_sort_suffixes(length), "name bigint, first bigint, end bigint")
+             .mapInArrow(cut, "gram bigint, piece binary, differ boolean, before int, hash bigint, suffixes bigint, names array<bigint>, starts array<bigint>")
+             .repartition("gram").sortWithinPartitions("gram")
+             .mapInArrow(_sort_suffixes(length, gram), "name bigint, first bigint, end bigint")
              .groupBy("name").agg(F.collect_set(F.struct("first", "end")).alias("spans")))
 
     def remove(column: pa.Array) -> list[pa.Array]:

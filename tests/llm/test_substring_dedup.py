@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
-from cartwheel.llm.substring_dedup import remove_repeated_strings
+import numpy as np
+
+from cartwheel.llm.substring_dedup import around, remove_repeated_strings, repeated
 
 
 def expected(documents, length=200):
@@ -54,3 +56,26 @@ def test_no_documents(spark):
 def test_other_columns_with_the_same_names(spark):
     rows = spark.createDataFrame([(1, "ab" * 200, 0, 0, 0)], "doc_id bigint, text string, spans int, name int, kept int")
     assert [(r.doc_id, r.n_removed) for r in remove_repeated_strings(rows).collect()] == [(1, 400)]
+
+
+def test_grams_stay_behind():
+    data = np.frombuffer(b"..abGRAMcd...eGRAMfgh", np.uint8)
+    text, bounds = around(data, np.array([2, 13]), np.array([4, 14]), np.array([10, 21]), 4)
+    assert (text.tobytes(), bounds.tolist()) == (b"abcdefgh", [0, 4, 8])
+
+
+def test_bytes_around_a_gram_at_another_distance(spark):
+    """The same 100 bytes, parted by the same gram at different places, are different strings."""
+    rng = random.Random(7)
+    gram, rest = ("".join(rng.choice("abcdefgh") for _ in range(100)) for _ in range(2))
+    documents = [(i, rest[:cut] + gram + rest[cut:]) for i, cut in enumerate([0, 20, 50, 50, 99, 100])]
+    assert found(spark, documents) == expected(documents)
+    assert [r[2] for r in found(spark, documents)] == [0, 0, 200, 200, 0, 0]
+
+
+def test_groups_of_suffixes():
+    data = np.frombuffer(b"abcdefghijabcdefghik", np.uint8)
+    assert repeated(data, np.array([0, 10]), np.array([1, 1]), 9).tolist() == [True, True]
+    assert repeated(data, np.array([0, 10]), np.array([1, 1]), 10).tolist() == [False, False]
+    assert repeated(data, np.array([0, 10]), np.array([1, 2]), 9).tolist() == [False, False]
+    assert repeated(data, np.array([0, 11]), np.array([1, 1]), 0).tolist() == [True, True]
