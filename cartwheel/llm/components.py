@@ -1,45 +1,8 @@
-"""Connected components of a graph whose edges are rows."""
+"""Connected components of a few pairs within a task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cartwheel.config import stored
-
-
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first())
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id reaches, as (id, component).
-
-    `links` has two bigint columns, `a` and `b`; direction, order, repeats and
-    loops don't matter. Ids without a link to another id are left out. Each
-    round ties all neighbours of an id to the smallest of them, first the
-    larger ones and then the smaller ones, until every id hangs on the smallest
-    of its component. Rounds are kept in the checkpoint folder.
-    """
-    edges = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().transform(stored))
-    state = _state(edges)
-    while state[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.where("a != b").distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
-        smaller = (smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                   .unionByName(least.select("a", F.col("least").alias("b"))))
-        edges = smaller.where("a != b").distinct().transform(stored)
-        if (now := _state(edges)) == state:
-            break
-        state = now
-    return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-            .unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct())
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.config import stored
 from cartwheel.llm.batches import map_column
-from cartwheel.llm.components import connected_components, local_roots
+from cartwheel.llm.components import local_roots
+from cartwheel.operators.components import connected_components
 
 COSINE = 0.93
 

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from cartwheel.config import stored
 from cartwheel.llm.batches import lists, map_column, stacked
 from cartwheel.llm.bits import TABLE_BITS, bit_table, is_set
-from cartwheel.llm.components import connected_components
 from cartwheel.llm.words import SPACED, Texts, blocks, mixed, shingles, words_of
+from cartwheel.operators.components import connected_components
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE, PERCENT = 5, 75
@@ -287,8 +287,9 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         pairs = (met.where((F.col("component") != F.col("other_component")) & near)
                  .select(F.col("set").alias("a"), F.col("other").alias("b")).distinct())
         found = _similar(pairs, sets, percent)
-        links = (links.unionByName(found) if links else found).transform(stored)
-        components = connected_components(links)
+        components = connected_components(links.unionByName(found) if links else found)
+        # Each set's link to its component says as much as all links so far.
+        links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = (entries.join(components, entries["set"] == components["id"], "left")
                   .select(entries["*"], F.coalesce("component", "set").alias("component")))
     # Of the groups that still hold several components, each set's largest are compared as a whole.
@@ -297,8 +298,8 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     largest = Window.partitionBy("set").orderBy(F.desc("size"), "entry")
     chosen = apart.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= WHOLE_GROUPS).select("set", "entry", "size").transform(stored)
     # Links to the nearest sets join most of what belongs together, which leaves few pairs.
-    links = links.unionByName(_similar(_close_in_groups(chosen, components, sets, percent, True), sets, percent)).transform(stored)
-    components = connected_components(links)
+    components = connected_components(links.unionByName(_similar(_close_in_groups(chosen, components, sets, percent, True), sets, percent)))
+    links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
     pairs = _close_in_groups(chosen, components, sets, percent, False).unionByName(_strangers(apart, chosen, components, percent)).distinct()
     return connected_components(links.unionByName(_similar(pairs, sets, percent)))
 

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.config import stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first())
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches, as (id, component).
 
@@ -20,22 +16,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     left out. Each round ties all neighbours of an id to the smallest of them,
     first the larger ones and then the smaller ones, until every id hangs on
     the smallest of its component. Rounds are kept in the checkpoint folder.
+
+    A round shuffles the edges three times and never adds any. Edges of known
+    components, each id's to its component, need no further round.
     """
-    edges = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().transform(stored))
-    state = _state(edges)
-    while state[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.where("a != b").distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
-        smaller = (smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                   .unionByName(least.select("a", F.col("least").alias("b"))))
-        edges = smaller.where("a != b").distinct().transform(stored)
-        if (now := _state(edges)) == state:
-            break
-        state = now
-    return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-            .unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct())
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).transform(stored)
+    ordered = Window.partitionBy("a").orderBy("b")
+    while True:
+        ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")), F.struct(F.col("b").alias("id"), F.col("a").alias("other")))
+        ids = (edges.select(F.explode(ends).alias("end")).groupBy("end.id")
+               .agg(F.min("end.other").alias("least"), F.max("end.other").alias("most")))
+        # An id is settled if it is smaller than all its neighbours, or has only one.
+        if ids.where("least < id and least < most").isEmpty():
+            return ids.select("id", F.least("id", "least").alias("component"))
+        larger = edges.join(ids, F.col("b") == F.col("id")).select("a", F.least("id", "least").alias("b"))
+        smaller = larger.select("a", "b", F.min("b").over(ordered).alias("least"), F.lag("b").over(ordered).alias("before"))
+        edges = (smaller.where("before is null or before < b")
+                 .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
+                 .transform(stored))
